@@ -22,13 +22,24 @@ over its whole range, so the result is exact in every case.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ACCURACY = 10_000
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating null as a key value of its own (``<=>``)."""
+    renamed = right.select(
+        *[F.col(k).alias(f"_rk_{k}") for k in keys], *[c for c in right.columns if c not in keys]
+    )
+    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(renamed[f"_rk_{k}"]) for k in keys])
+    out = left.join(renamed, cond, how)
+    return out if how in ("left_anti", "left_semi") else out.drop(*[f"_rk_{k}" for k in keys])
+
+
 def _target_rank(n_name: str, q: float):
     """ceil(q * n) in exact integer arithmetic (q is taken to 1e-6)."""
     scale = 1_000_000
@@ -42,12 +53,19 @@ def exact_quantiles(
     value: str,
     quantiles: dict[str, float],
     accuracy: int = ACCURACY,
+    aggregates: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Per group of ``keys``: one column per name in ``quantiles`` holding the
-    exact discrete quantile of ``value`` (null values are ignored)."""
+    exact discrete quantile of ``value`` (null values are ignored). Groups
+    are keyed null-safely: a null key is a group of its own.
+
+    ``aggregates`` adds ordinary aggregate columns (over the rows with a
+    non-null value), computed in the same first pass as the sketch.
+    """
+    aggregates = aggregates or {}
     keys = list(keys)
     names = list(quantiles)
-    base = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    base = df.where(F.col(value).isNotNull()).withColumn("_v", F.col(value).cast("double"))
     eps = 2.0 / accuracy
     probes = []
     for n in names:
@@ -57,6 +75,7 @@ def exact_quantiles(
     sketch = base.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", probes, accuracy).alias("_b"),
+        *[agg.alias(name) for name, agg in aggregates.items()],
     )
     per_q = F.array(
         *[
@@ -72,7 +91,7 @@ def exact_quantiles(
     bounds = sketch.select(*keys, F.inline(per_q))
 
     def band_answer(bounds_df: DataFrame) -> DataFrame:
-        j = base.join(bounds_df, keys, "inner")
+        j = null_safe_join(base.select(*keys, "_v"), bounds_df, keys)
         lo_ok = F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo"))
         hi_ok = F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi"))
         in_band = lo_ok & hi_ok
@@ -97,9 +116,10 @@ def exact_quantiles(
 
     first = band_answer(bounds)
     # Brackets that missed: redo those groups over their whole range.
-    missed = bounds.join(first, keys + ["_q"], "left_anti").select(
+    missed = null_safe_join(bounds, first, keys + ["_q"], "left_anti").select(
         *keys, "_q", "_t", F.lit(None).cast("double").alias("_lo"), F.lit(None).cast("double").alias("_hi")
     )
     answers = first.unionByName(band_answer(missed))
     pivot = answers.groupBy(*keys).agg(*[F.max(F.when(F.col("_q") == n, F.col("_ans"))).alias(n) for n in names])
-    return sketch.select(*keys, "_n").join(pivot, keys, "left").withColumnRenamed("_n", "n")
+    out = null_safe_join(sketch.select(*keys, "_n", *aggregates), pivot, keys, "left")
+    return out.withColumnRenamed("_n", "n")

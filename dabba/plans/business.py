@@ -16,7 +16,17 @@ from pyspark.sql import functions as F
 from dabba.functions import city_key, is_blank, upper_trim
 from dabba.operators.dedupe import placements
 from dabba.operators.quantiles import exact_quantiles
-from dabba.plans.landed import events, minutes_between, placed, steps, valid_rating
+from dabba.plans.landed import (
+    EVENTS_SQL,
+    ORDER_STEPS_SQL,
+    PLACEMENTS_SQL,
+    events,
+    minutes_between,
+    placed,
+    quantile_sql,
+    steps,
+    valid_rating,
+)
 
 
 def _decimal(x):
@@ -208,12 +218,15 @@ def step_latency_stats(spark: SparkSession, base_dir: str) -> DataFrame:
         .where(F.col("_us").isNotNull())
         .select("city_key", "transition", (F.col("_us") / F.lit(1_000_000.0)).alias("seconds"))
     )
-    basic = vals.groupBy("city_key", "transition").agg(
-        F.count(F.lit(1)).alias("orders"), F.avg("seconds").alias("mean_seconds"), F.max("seconds").alias("max_seconds")
+    q = exact_quantiles(
+        vals,
+        ["city_key", "transition"],
+        "seconds",
+        {"p50_seconds": 0.5, "p90_seconds": 0.9},
+        aggregates={"mean_seconds": F.avg("seconds"), "max_seconds": F.max("seconds")},
     )
-    q = exact_quantiles(vals, ["city_key", "transition"], "seconds", {"p50_seconds": 0.5, "p90_seconds": 0.9})
-    return basic.join(q.drop("n"), ["city_key", "transition"], "left").select(
-        "city_key", "transition", "orders", "mean_seconds", "p50_seconds", "p90_seconds", "max_seconds"
+    return q.select(
+        "city_key", "transition", F.col("n").alias("orders"), "mean_seconds", "p50_seconds", "p90_seconds", "max_seconds"
     )
 
 
@@ -262,14 +275,18 @@ def delivery_duration_stats(spark: SparkSession, base_dir: str, sla_minutes: flo
     """Placement-to-delivery minutes per city: count, mean, median, 90th and
     99th percentile and the share over the SLA."""
     d = _deliveries(spark, base_dir)
-    basic = d.groupBy("city_key").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.avg("minutes").alias("mean_minutes"),
-        F.avg((F.col("minutes") > F.lit(sla_minutes)).cast("double")).alias("over_45_share"),
+    q = exact_quantiles(
+        d,
+        ["city_key"],
+        "minutes",
+        {"p50_minutes": 0.5, "p90_minutes": 0.9, "p99_minutes": 0.99},
+        aggregates={
+            "mean_minutes": F.avg("minutes"),
+            "over_45_share": F.avg((F.col("minutes") > F.lit(sla_minutes)).cast("double")),
+        },
     )
-    q = exact_quantiles(d, ["city_key"], "minutes", {"p50_minutes": 0.5, "p90_minutes": 0.9, "p99_minutes": 0.99})
-    return basic.join(q.drop("n"), ["city_key"], "left").select(
-        "city_key", "orders", "mean_minutes", "p50_minutes", "p90_minutes", "p99_minutes", "over_45_share"
+    return q.select(
+        "city_key", F.col("n").alias("orders"), "mean_minutes", "p50_minutes", "p90_minutes", "p99_minutes", "over_45_share"
     )
 
 
@@ -434,3 +451,200 @@ def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     return active.join(sizes, "cohort_week").select(
         "cohort_week", "week_offset", "active", "cohort_size", (F.col("active") / F.col("cohort_size")).alias("retention")
     )
+
+
+# --------------------------------------------------------------------------- DuckDB SQL of the same reports
+
+REVENUE_BY_CITY_DAY_SQL = f"""
+SELECT city_key, CAST(timezone('UTC', placed_at) AS DATE) AS day, count(*) AS orders, sum(price) AS gross,
+  sum(amount) AS paid, avg(price) AS avg_price
+FROM ({ORDER_STEPS_SQL}) WHERE has_placed = 1 GROUP BY ALL
+"""
+
+REVENUE_BY_RESTAURANT_SQL = f"""
+SELECT restaurant_id, count(*) AS orders, sum(price) AS gross, count(has_paid) AS paid_orders,
+  avg(CASE WHEN rating BETWEEN 1 AND 5 THEN rating END) AS avg_rating,
+  count(CASE WHEN rating BETWEEN 1 AND 5 THEN rating END) AS rated_orders
+FROM ({ORDER_STEPS_SQL}) WHERE has_placed = 1 GROUP BY restaurant_id
+"""
+
+TOP_RESTAURANTS_BY_CITY_SQL = f"""
+SELECT city_key, CAST(rank AS INTEGER) AS rank, restaurant_id, orders, gross FROM (
+  SELECT *, row_number() OVER (PARTITION BY city_key ORDER BY orders DESC, gross DESC NULLS LAST, restaurant_id) AS rank
+  FROM (SELECT city_key, restaurant_id, count(*) AS orders, sum(price) AS gross
+        FROM ({PLACEMENTS_SQL}) WHERE restaurant_id IS NOT NULL GROUP BY ALL))
+WHERE rank <= 5
+"""
+
+PAYMENT_RECONCILIATION_SQL = f"""
+WITH o AS ({ORDER_STEPS_SQL}),
+n AS (SELECT order_id, count(*) AS payments FROM ({EVENTS_SQL})
+      WHERE event_type = 'payment_done' AND order_id IS NOT NULL GROUP BY order_id)
+SELECT o.order_id, o.price, o.amount AS paid_amount, coalesce(n.payments, 0) AS payments,
+  o.amount - o.price AS difference,
+  CASE WHEN o.has_placed IS NULL THEN 'orphan_payment'
+       WHEN coalesce(n.payments, 0) = 0 THEN 'missing_payment'
+       WHEN n.payments > 1 THEN 'repeated_payment'
+       WHEN o.price IS NULL OR o.amount IS NULL THEN 'unverifiable'
+       WHEN abs(CAST(o.amount AS DECIMAL(38, 9)) - CAST(o.price AS DECIMAL(38, 9))) >= 0.005 THEN 'amount_mismatch'
+       ELSE 'matched' END AS status
+FROM o LEFT JOIN n USING (order_id)
+WHERE o.has_placed = 1 OR o.has_paid = 1
+"""
+
+PAYMENT_METHOD_MIX_SQL = f"""
+WITH p AS (SELECT order_id, city_key FROM ({PLACEMENTS_SQL})),
+pay AS (SELECT e.order_id, upper(trim(e.payment_method)) AS method, e.amount, p.city_key
+        FROM ({EVENTS_SQL}) e LEFT JOIN p ON e.order_id = p.order_id WHERE e.event_type = 'payment_done'),
+per AS (SELECT city_key, method, count(*) AS payments, sum(amount) AS amount FROM pay GROUP BY ALL)
+SELECT city_key, method, payments, amount, payments / sum(payments) OVER (PARTITION BY city_key) AS share FROM per
+"""
+
+_DISH_ENTRIES = f"""
+SELECT order_id, regexp_replace(dish, '^\\s+|\\s+$', '', 'g') AS dish
+FROM (SELECT order_id, unnest(items) AS dish FROM ({PLACEMENTS_SQL}) WHERE items IS NOT NULL)
+WHERE dish IS NOT NULL
+"""
+
+DISH_POPULARITY_SQL = f"""
+SELECT dish, count(*) AS quantity, count(DISTINCT order_id) AS orders FROM ({_DISH_ENTRIES}) GROUP BY dish
+"""
+
+DISH_PAIRS_SQL = f"""
+WITH d AS (SELECT DISTINCT order_id, dish FROM ({_DISH_ENTRIES})),
+total AS (SELECT count(DISTINCT order_id) AS n FROM d)
+SELECT a.dish AS dish_a, b.dish AS dish_b, count(*) AS orders, count(*) / any_value(total.n) AS support
+FROM d a JOIN d b ON a.order_id = b.order_id AND a.dish < b.dish, total
+GROUP BY a.dish, b.dish
+"""
+
+FUNNEL_BY_CITY_DAY_SQL = f"""
+WITH c AS (SELECT DISTINCT order_id FROM ({EVENTS_SQL}) WHERE event_type = 'order_cancelled')
+SELECT city_key, CAST(timezone('UTC', placed_at) AS DATE) AS day, count(*) AS placed, count(has_paid) AS paid,
+  count(has_assigned) AS assigned, count(has_delivered) AS delivered, count(has_rated) AS rated,
+  count(c.order_id) AS cancelled
+FROM ({ORDER_STEPS_SQL}) o LEFT JOIN c USING (order_id) WHERE has_placed = 1 GROUP BY ALL
+"""
+
+_TRANSITION_ROWS = f"""
+SELECT city_key, t.transition, t.seconds FROM ({ORDER_STEPS_SQL}),
+  (SELECT unnest([
+    {{'transition': 'placed_paid', 'seconds': (epoch_us(paid_at) - epoch_us(placed_at)) / 1000000.0}},
+    {{'transition': 'paid_assigned', 'seconds': (epoch_us(assigned_at) - epoch_us(paid_at)) / 1000000.0}},
+    {{'transition': 'assigned_delivered', 'seconds': (epoch_us(delivered_at) - epoch_us(assigned_at)) / 1000000.0}},
+    {{'transition': 'placed_delivered', 'seconds': (epoch_us(delivered_at) - epoch_us(placed_at)) / 1000000.0}},
+    {{'transition': 'delivered_rated', 'seconds': (epoch_us(rated_at) - epoch_us(delivered_at)) / 1000000.0}}
+  ]) AS t)
+WHERE t.seconds IS NOT NULL
+"""
+
+STEP_LATENCY_STATS_SQL = f"""
+SELECT b.city_key, b.transition, b.orders, b.mean_seconds, q.p50_seconds, q.p90_seconds, b.max_seconds
+FROM (SELECT city_key, transition, count(*) AS orders, avg(seconds) AS mean_seconds, max(seconds) AS max_seconds
+      FROM ({_TRANSITION_ROWS}) GROUP BY ALL) b
+JOIN ({quantile_sql(_TRANSITION_ROWS, "city_key, transition", "seconds", {"p50_seconds": 0.5, "p90_seconds": 0.9})}) q
+  ON b.city_key IS NOT DISTINCT FROM q.city_key AND b.transition = q.transition
+"""
+
+ROLLING_REVENUE_7D_SQL = f"""
+WITH d AS (SELECT city_key, day, count(*) AS orders, sum(price) AS gross FROM ({PLACEMENTS_SQL}) GROUP BY ALL)
+SELECT a.city_key, a.day, sum(b.orders) AS orders_7d, sum(b.gross) AS gross_7d
+FROM d a JOIN d b ON a.city_key IS NOT DISTINCT FROM b.city_key AND b.day BETWEEN a.day - 6 AND a.day
+GROUP BY a.city_key, a.day
+"""
+
+HOURLY_ORDER_VOLUME_SQL = f"""
+SELECT city_key, timezone('UTC', date_trunc('hour', timezone('UTC', "timestamp"))) AS hour_start,
+  count(*) AS orders, sum(price) AS gross, count(DISTINCT user_id) AS customers
+FROM ({PLACEMENTS_SQL}) GROUP BY ALL
+"""
+
+_DELIVERIES = f"""
+SELECT order_id, city_key, restaurant_id, delivered_driver AS driver_id, placed_at, delivered_at,
+  (epoch_us(delivered_at) - epoch_us(placed_at)) / 60000000.0 AS minutes
+FROM ({ORDER_STEPS_SQL}) WHERE has_placed = 1 AND has_delivered = 1
+"""
+
+DELIVERY_DURATION_STATS_SQL = f"""
+SELECT b.city_key, b.orders, b.mean_minutes, q.p50_minutes, q.p90_minutes, q.p99_minutes, b.over_45_share
+FROM (SELECT city_key, count(*) AS orders, avg(minutes) AS mean_minutes,
+        avg(CASE WHEN minutes > 45 THEN 1.0 ELSE 0.0 END) AS over_45_share
+      FROM ({_DELIVERIES}) GROUP BY city_key) b
+JOIN ({quantile_sql(_DELIVERIES, "city_key", "minutes", {"p50_minutes": 0.5, "p90_minutes": 0.9, "p99_minutes": 0.99})}) q
+  ON b.city_key IS NOT DISTINCT FROM q.city_key
+"""
+
+DELIVERY_SLA_BREACHES_SQL = f"""
+SELECT order_id, city_key, restaurant_id, driver_id, placed_at, delivered_at, minutes
+FROM ({_DELIVERIES}) WHERE minutes > 45
+"""
+
+_DRIVER_DELIVERIES = f"""
+SELECT delivered_driver AS driver_id, city_key, delivered_at,
+  (epoch_us(delivered_at) - epoch_us(assigned_at)) / 60000000.0 AS minutes,
+  CASE WHEN rating BETWEEN 1 AND 5 THEN rating END AS rating
+FROM ({ORDER_STEPS_SQL}) WHERE delivered_driver IS NOT NULL
+"""
+
+DRIVER_PERFORMANCE_SQL = f"""
+SELECT driver_id, count(*) AS deliveries, avg(minutes) AS mean_minutes, count(rating) AS rated,
+  avg(rating) AS avg_rating, min(delivered_at) AS first_delivery, max(delivered_at) AS last_delivery
+FROM ({_DRIVER_DELIVERIES}) GROUP BY driver_id
+"""
+
+DRIVER_RANK_BY_CITY_SQL = f"""
+SELECT city_key, CAST(row_number() OVER (PARTITION BY city_key ORDER BY avg_rating DESC, rated DESC, driver_id) AS INTEGER) AS rank,
+  driver_id, rated, avg_rating
+FROM (SELECT city_key, driver_id, count(rating) AS rated, avg(rating) AS avg_rating
+      FROM ({_DRIVER_DELIVERIES}) GROUP BY ALL HAVING count(rating) >= 5)
+"""
+
+DRIVER_PEAK_CONCURRENCY_SQL = f"""
+WITH iv AS (SELECT assigned_driver AS driver_id, assigned_at AS s, delivered_at AS e FROM ({ORDER_STEPS_SQL})
+            WHERE assigned_driver IS NOT NULL AND has_delivered = 1 AND delivered_at > assigned_at),
+lv AS (SELECT a.driver_id, a.s AS t, count(*) AS level FROM iv a JOIN iv b
+       ON a.driver_id = b.driver_id AND b.s <= a.s AND a.s < b.e GROUP BY a.driver_id, a.s)
+SELECT driver_id, CAST(max(level) AS INTEGER) AS peak, arg_min(t, (-level, t)) AS peak_at FROM lv GROUP BY driver_id
+"""
+
+RESTAURANT_RATING_STATS_SQL = f"""
+SELECT restaurant_id, count(CASE WHEN rating BETWEEN 1 AND 5 THEN 1 END) AS rated,
+  avg(CASE WHEN rating BETWEEN 1 AND 5 THEN rating END) AS avg_rating,
+  count(CASE WHEN rating BETWEEN 1 AND 2 THEN 1 END) / nullif(count(CASE WHEN rating BETWEEN 1 AND 5 THEN 1 END), 0) AS low_share,
+  count(CASE WHEN rating IS NULL OR rating NOT BETWEEN 1 AND 5 THEN 1 END) AS invalid
+FROM ({ORDER_STEPS_SQL}) WHERE has_placed = 1 AND restaurant_id IS NOT NULL AND has_rated = 1
+GROUP BY restaurant_id
+"""
+
+RATING_DISTRIBUTION_SQL = f"""
+WITH p AS (SELECT order_id, city_key FROM ({PLACEMENTS_SQL})),
+r AS (SELECT p.city_key, e.rating FROM ({EVENTS_SQL}) e LEFT JOIN p ON e.order_id = p.order_id
+      WHERE e.event_type = 'rating_given'),
+per AS (SELECT city_key, rating, count(*) AS ratings FROM r GROUP BY ALL)
+SELECT city_key, rating, ratings, ratings / sum(ratings) OVER (PARTITION BY city_key) AS share FROM per
+"""
+
+_CUSTOMER_ORDERS = f"""
+SELECT user_id, placed_at, restaurant_id, price, CASE WHEN rating BETWEEN 1 AND 5 THEN rating END AS rating
+FROM ({ORDER_STEPS_SQL}) WHERE has_placed = 1
+"""
+
+CUSTOMER_LIFETIME_STATS_SQL = f"""
+WITH o AS ({_CUSTOMER_ORDERS}),
+latest AS (SELECT max(CAST(timezone('UTC', placed_at) AS DATE)) AS d FROM o)
+SELECT user_id, count(*) AS orders, sum(price) AS gross, min(placed_at) AS first_order, max(placed_at) AS last_order,
+  count(DISTINCT restaurant_id) AS restaurants, avg(rating) AS avg_rating,
+  CAST(any_value(latest.d) - max(CAST(timezone('UTC', placed_at) AS DATE)) AS INTEGER) AS recency_days
+FROM o, latest WHERE user_id IS NOT NULL AND NOT regexp_matches(user_id, '^\\s*$')
+GROUP BY user_id
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', timezone('UTC', placed_at)) AS DATE) AS week
+           FROM ({_CUSTOMER_ORDERS}) WHERE user_id IS NOT NULL AND NOT regexp_matches(user_id, '^\\s*$')),
+f AS (SELECT user_id, min(week) AS cohort_week FROM w GROUP BY user_id),
+a AS (SELECT f.cohort_week, CAST((w.week - f.cohort_week) / 7 AS INTEGER) AS week_offset, count(*) AS active
+      FROM w JOIN f USING (user_id) GROUP BY ALL)
+SELECT a.cohort_week, a.week_offset, a.active, s.active AS cohort_size, a.active / s.active AS retention
+FROM a JOIN a s ON s.cohort_week = a.cohort_week AND s.week_offset = 0
+"""

@@ -6,9 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dabba.functions import city_key, is_blank, seconds_between
-from dabba.operators.dedupe import STEP_NAMES, dedupe_events, first_per_key
+from dabba.operators.dedupe import STEP_NAMES, dedupe_events
 from dabba.operators.quantiles import exact_quantiles
-from dabba.plans.landed import event_log, events, minutes_between, steps
+from dabba.plans.landed import (
+    EVENTS_SQL,
+    ORDER_STEPS_SQL,
+    STEP_EVENTS_SQL,
+    event_log,
+    events,
+    minutes_between,
+    quantile_sql,
+    steps,
+)
 from dabba.schema import CANCELLED, EVENT_TYPES
 
 
@@ -85,11 +94,14 @@ def ingest_lag_stats(spark: SparkSession, base_dir: str) -> DataFrame:
         .dropDuplicates(["topic", "partition", "offset"])
         .select("topic", F.to_date("ingested_at").alias("day"), seconds_between(F.col("ingested_at"), F.col("timestamp")).alias("lag"))
     )
-    basic = rows.groupBy("topic", "day").agg(
-        F.count(F.lit(1)).alias("rows"), F.avg("lag").alias("mean_lag"), F.max("lag").alias("max_lag")
+    q = exact_quantiles(
+        rows,
+        ["topic", "day"],
+        "lag",
+        {"p50_lag": 0.5, "p95_lag": 0.95},
+        aggregates={"mean_lag": F.avg("lag"), "max_lag": F.max("lag")},
     )
-    q = exact_quantiles(rows, ["topic", "day"], "lag", {"p50_lag": 0.5, "p95_lag": 0.95})
-    return basic.join(q.drop("n"), ["topic", "day"]).select("topic", "day", "rows", "mean_lag", "p50_lag", "p95_lag", "max_lag")
+    return q.select("topic", "day", F.col("n").alias("rows"), "mean_lag", "p50_lag", "p95_lag", "max_lag")
 
 
 def backfill_user_ids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -193,3 +205,141 @@ def order_id_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max("timestamp").alias("last_time"),
     )
     return per.where(F.col("placements") >= 2)
+
+
+# --------------------------------------------------------------------------- DuckDB SQL of the same reports
+
+WIDE_AND_POSITION = (
+    'event_id, event_type, "timestamp", user_id, order_id, restaurant_id, city, items, price, payment_id, '
+    'amount, payment_method, driver_id, delivery_time, rating, topic, "partition", "offset", ingested_at'
+)
+
+DEDUPED_EVENTS_SQL = f"SELECT {WIDE_AND_POSITION} FROM ({EVENTS_SQL})"
+
+LIFECYCLE_COMPLETENESS_SQL = f"""
+SELECT order_id, has_placed, has_paid, has_assigned, has_delivered, has_rated,
+  list_filter([
+    CASE WHEN NOT has_placed THEN 'order_placed' END,
+    CASE WHEN NOT has_paid THEN 'payment_done' END,
+    CASE WHEN NOT has_assigned THEN 'driver_assigned' END,
+    CASE WHEN NOT has_delivered THEN 'order_delivered' END,
+    CASE WHEN NOT has_rated THEN 'rating_given' END], lambda x: x IS NOT NULL) AS missing,
+  cancelled
+FROM (
+  SELECT order_id,
+    bool_or(event_type = 'order_placed') AS has_placed,
+    bool_or(event_type = 'payment_done') AS has_paid,
+    bool_or(event_type = 'driver_assigned') AS has_assigned,
+    bool_or(event_type = 'order_delivered') AS has_delivered,
+    bool_or(event_type = 'rating_given') AS has_rated,
+    bool_or(event_type = 'order_cancelled') AS cancelled
+  FROM ({EVENTS_SQL}) WHERE order_id IS NOT NULL GROUP BY order_id)
+"""
+
+LIFECYCLE_INVARIANT_VIOLATIONS_SQL = f"""
+WITH st AS (
+  SELECT *, CASE event_type WHEN 'order_placed' THEN 0 WHEN 'payment_done' THEN 1
+    WHEN 'driver_assigned' THEN 2 WHEN 'order_delivered' THEN 3 WHEN 'rating_given' THEN 4 END AS step
+  FROM ({STEP_EVENTS_SQL})
+  WHERE event_type IN ('order_placed', 'payment_done', 'driver_assigned', 'order_delivered', 'rating_given')),
+o AS ({ORDER_STEPS_SQL}),
+rules AS (
+  SELECT order_id, 'user_mismatch' AS rule FROM st GROUP BY order_id HAVING count(DISTINCT user_id) > 1
+  UNION ALL
+  SELECT order_id, 'amount_mismatch' FROM o
+  WHERE price IS NOT NULL AND amount IS NOT NULL
+    AND abs(CAST(amount AS DECIMAL(38, 9)) - CAST(price AS DECIMAL(38, 9))) >= 0.01
+  UNION ALL
+  SELECT order_id, 'driver_mismatch' FROM o
+  WHERE assigned_driver IS NOT NULL AND delivered_driver IS NOT NULL AND assigned_driver <> delivered_driver
+  UNION ALL
+  SELECT DISTINCT order_id, 'time_order' FROM (
+    SELECT order_id, "timestamp" AS t, lag("timestamp") OVER (PARTITION BY order_id ORDER BY step) AS prev FROM st)
+  WHERE t < prev
+  UNION ALL
+  SELECT order_id, 'delivery_after_event' FROM st
+  WHERE event_type = 'order_delivered' AND delivery_time > "timestamp"
+  UNION ALL
+  SELECT DISTINCT order_id, 'repeated_step' FROM (
+    SELECT order_id, event_type, count(*) AS c FROM ({EVENTS_SQL})
+    WHERE order_id IS NOT NULL
+      AND event_type IN ('order_placed', 'payment_done', 'driver_assigned', 'order_delivered', 'rating_given')
+    GROUP BY order_id, event_type) WHERE c > 1
+  UNION ALL
+  SELECT order_id, 'bad_rating' FROM st
+  WHERE event_type = 'rating_given' AND (rating IS NULL OR rating < 1 OR rating > 5))
+SELECT order_id, rule FROM rules
+"""
+
+LAG_SQL = """(epoch_us(ingested_at) - epoch_us("timestamp")) / 1000000.0"""
+
+LATE_EVENT_REPORT_SQL = f"""
+SELECT DISTINCT ON (topic, "partition", "offset")
+  topic, "partition", "offset", event_id, event_type, "timestamp", ingested_at, {LAG_SQL} AS lag_seconds
+FROM event_log WHERE {LAG_SQL} > 3600
+"""
+
+_LAG_ROWS = f"""
+SELECT topic, CAST(timezone('UTC', ingested_at) AS DATE) AS day, {LAG_SQL} AS lag
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM event_log)
+"""
+
+INGEST_LAG_STATS_SQL = f"""
+SELECT b.topic, b.day, b.rows, b.mean_lag, q.p50_lag, q.p95_lag, b.max_lag
+FROM (SELECT topic, day, count(*) AS rows, avg(lag) AS mean_lag, max(lag) AS max_lag
+      FROM ({_LAG_ROWS}) GROUP BY topic, day) b
+JOIN ({quantile_sql(_LAG_ROWS, "topic, day", "lag", {"p50_lag": 0.5, "p95_lag": 0.95})}) q
+  ON b.topic = q.topic AND b.day = q.day
+"""
+
+BACKFILL_USER_IDS_SQL = f"""
+WITH ev AS (SELECT * FROM ({EVENTS_SQL}) WHERE order_id IS NOT NULL),
+per AS (
+  SELECT order_id,
+    count(DISTINCT CASE WHEN NOT regexp_matches(user_id, '^\\s*$') THEN user_id END) AS users,
+    min(CASE WHEN NOT regexp_matches(user_id, '^\\s*$') THEN user_id END) AS one_user
+  FROM ev GROUP BY order_id)
+SELECT ev.event_id, ev.order_id, ev.user_id AS old_user_id,
+  CASE WHEN per.users = 1 THEN per.one_user END AS new_user_id,
+  coalesce(per.users = 1, false) AS filled
+FROM ev JOIN per USING (order_id)
+WHERE ev.user_id IS NULL OR regexp_matches(ev.user_id, '^\\s*$')
+"""
+
+ORDER_TIMELINE_SQL = f"""
+SELECT order_id,
+  list(event_type ORDER BY "timestamp",
+       CASE event_type WHEN 'order_placed' THEN 1 WHEN 'payment_done' THEN 2 WHEN 'driver_assigned' THEN 3
+         WHEN 'order_delivered' THEN 4 WHEN 'rating_given' THEN 5 ELSE 6 END,
+       event_type, event_id) AS event_types,
+  count(*) AS events, min("timestamp") AS first_time, max("timestamp") AS last_time,
+  (epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) / 1000000.0 AS span_seconds
+FROM ({EVENTS_SQL}) WHERE order_id IS NOT NULL GROUP BY order_id
+"""
+
+ORDER_SUMMARY_SQL = f"""
+SELECT order_id, user_id, restaurant_id, city_key, CAST(item_count AS INTEGER) AS item_count, price, amount,
+  payment_method, assigned_driver AS driver_id, rating, placed_at, paid_at, assigned_at, delivered_at, rated_at,
+  (epoch_us(delivered_at) - epoch_us(placed_at)) / 60000000.0 AS delivery_minutes
+FROM ({ORDER_STEPS_SQL}) WHERE has_placed = 1
+"""
+
+HOT_KEY_REPORT_SQL = f"""
+WITH k AS (
+  SELECT 'user_id' AS key_column, user_id AS key_value FROM ({EVENTS_SQL}) WHERE user_id IS NOT NULL
+  UNION ALL
+  SELECT 'restaurant_id', restaurant_id FROM ({EVENTS_SQL}) WHERE restaurant_id IS NOT NULL
+  UNION ALL
+  SELECT 'driver_id', driver_id FROM ({EVENTS_SQL}) WHERE driver_id IS NOT NULL),
+c AS (SELECT key_column, key_value, count(*) AS events FROM k GROUP BY ALL),
+b AS (SELECT key_column, count(*) AS base FROM k GROUP BY ALL)
+SELECT c.key_column, c.key_value, c.events, c.events / b.base AS share
+FROM c JOIN b USING (key_column) WHERE c.events / b.base >= 0.01
+"""
+
+ORDER_ID_COLLISIONS_SQL = f"""
+SELECT order_id, count(*) AS placements, count(DISTINCT user_id) AS users,
+  count(DISTINCT restaurant_id) AS restaurants, min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM ({EVENTS_SQL}) WHERE event_type = 'order_placed' AND order_id IS NOT NULL
+GROUP BY order_id HAVING count(*) >= 2
+"""
