@@ -157,3 +157,16 @@ def land_topic_events(spark: SparkSession, base_dir: str) -> DataFrame:
     bad.write.parquet(f"{root}/quarantine")
     landed.write.parquet(f"{root}/events")
     return spark.read.parquet(f"{root}/events").select(*LANDED_COLUMNS)
+
+
+# --------------------------------------------------------------------------- DuckDB SQL of the record selections
+
+SUBSCRIBE_TOPICS_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp" FROM topic_records WHERE topic IN ('orders', 'payments')
+"""
+
+REPLAY_TOPIC_TIME_RANGE_SQL = """
+SELECT topic, "partition", "offset", "timestamp", key, value FROM topic_records
+WHERE topic IN ('orders', 'payments')
+  AND "timestamp" >= TIMESTAMPTZ '2026-10-01 00:00:00+00' AND "timestamp" < TIMESTAMPTZ '2026-10-08 00:00:00+00'
+"""

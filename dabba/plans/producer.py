@@ -56,22 +56,24 @@ def _event_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "event_log")
 
 
-SOURCE_POSITION = (
-    F.col("topic").alias("source_topic"),
-    F.col("partition").alias("source_partition"),
-    F.col("offset").alias("source_offset"),
-)
+def source_position():
+    """Where each landed row was read: its topic, partition and offset."""
+    return (
+        F.col("topic").alias("source_topic"),
+        F.col("partition").alias("source_partition"),
+        F.col("offset").alias("source_offset"),
+    )
 
 
 def route_landed_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Topic of each landed event; unknown types go to the dead-letter topic."""
-    events = _event_log(spark, base_dir).select(*SOURCE_POSITION, "event_id", "event_type")
+    events = _event_log(spark, base_dir).select(*source_position(), "event_id", "event_type")
     return route_by_type(events, fallback=DEAD_LETTER)
 
 
 def encode_landed_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each landed event as a wire record (key and JSON value), with its source position."""
-    events = _event_log(spark, base_dir).select(*SOURCE_POSITION, *WIDE_COLUMNS)
+    events = _event_log(spark, base_dir).select(*source_position(), *WIDE_COLUMNS)
     return encode_records(events, keep=("source_topic", "source_partition", "source_offset"))
 
 
@@ -102,7 +104,7 @@ def publish_fixed_topic(spark: SparkSession, base_dir: str, topic: str = "orders
         F.lit(topic).alias("topic"),
         F.col("event_id").cast("binary").alias("key"),
         wide_json().cast("binary").alias("value"),
-        *SOURCE_POSITION,
+        *source_position(),
     )
     write_records(records, out)
     return read_records(spark, out).select("topic", "key", "value", "source_topic", "source_partition", "source_offset")
@@ -110,9 +112,6 @@ def publish_fixed_topic(spark: SparkSession, base_dir: str, topic: str = "orders
 
 # --------------------------------------------------------------------------- order feed to topics
 
-STEP_TYPE = F.element_at(F.array(*[F.lit(t) for t in EVENT_TYPES]), F.col("step") + 1)
-
-
 def first_step_events(feed: DataFrame) -> DataFrame:
     """One wide event per (order id, step) that some feed row has reached.
 
@@ -156,3 +155,71 @@ def publish_order_lifecycles(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_records(spark, f"{root}/topics").select(
         "order_id", "step", "event_id", "event_type", "topic", "key", "value"
     )
+
+
+# --------------------------------------------------------------------------- DuckDB SQL of the same jobs
+
+
+def _event_id_sql(event_type: str) -> str:
+    h = f"md5(order_id || ':{event_type}')"
+    return (
+        f"substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-' || substr({h}, 13, 4) || '-' || "
+        f"substr({h}, 17, 4) || '-' || substr({h}, 21, 12)"
+    )
+
+
+_USER_SQL = "CASE WHEN user_id IS NULL OR user_id = '' THEN 'u_' || substr(md5(order_id), 1, 8) ELSE user_id END"
+_PRICE_SQL = "CAST(round_even(CAST(price AS DECIMAL(38, 9)), 2) AS DOUBLE)"
+
+# Payload of each type as DuckDB expressions over the feed, in wire order.
+_PAYLOAD_SQL = {
+    "order_placed": {"order_id": "order_id", "restaurant_id": "restaurant_id", "city": "city", "items": "items", "price": _PRICE_SQL},
+    "payment_done": {"payment_id": "payment_id", "order_id": "order_id", "amount": _PRICE_SQL, "payment_method": "payment_method"},
+    "driver_assigned": {"driver_id": "driver_id", "order_id": "order_id"},
+    "order_delivered": {"order_id": "order_id", "driver_id": "driver_id", "delivery_time": "delivered_at"},
+    "rating_given": {"order_id": "order_id", "rating": "rating"},
+}
+_TIME_SQL = dict(zip(EVENT_TYPES, ("placed_at", "paid_at", "assigned_at", "delivered_at", "rated_at")))
+
+
+def _events_sql(event_type: str) -> str:
+    payload = ", ".join(f"{expr} AS {name}" for name, expr in _PAYLOAD_SQL[event_type].items())
+    return (
+        f"SELECT {_event_id_sql(event_type)} AS event_id, '{event_type}' AS event_type, "
+        f"{_TIME_SQL[event_type]} AS \"timestamp\", {_USER_SQL} AS user_id, {payload}, updated_at "
+        f"FROM placed_orders WHERE order_id IS NOT NULL AND {_TIME_SQL[event_type]} IS NOT NULL"
+    )
+
+
+STAMP_ENVELOPE_SQL = (
+    f"SELECT order_id, updated_at, {_event_id_sql('order_placed')} AS event_id, 'order_placed' AS event_type, "
+    f"placed_at AS \"timestamp\", {_USER_SQL} AS user_id FROM placed_orders WHERE order_id IS NOT NULL"
+)
+ORDER_PLACED_EVENTS_SQL = _events_sql("order_placed")
+PAYMENT_DONE_EVENTS_SQL = _events_sql("payment_done")
+DRIVER_ASSIGNED_EVENTS_SQL = _events_sql("driver_assigned")
+ORDER_DELIVERED_EVENTS_SQL = _events_sql("order_delivered")
+RATING_GIVEN_EVENTS_SQL = _events_sql("rating_given")
+
+
+def _wide_sql(event_type: str, step: int) -> str:
+    given = {**_PAYLOAD_SQL[event_type]}
+    cols = []
+    for name in WIDE_COLUMNS[4:]:
+        cols.append(f"{given[name]} AS {name}" if name in given else f"NULL AS {name}")
+    return (
+        f"SELECT {step} AS step, updated_at, {_event_id_sql(event_type)} AS event_id, '{event_type}' AS event_type, "
+        f"{_TIME_SQL[event_type]} AS \"timestamp\", {_USER_SQL} AS user_id, {', '.join(cols)} "
+        f"FROM placed_orders WHERE order_id IS NOT NULL AND {_TIME_SQL[event_type]} IS NOT NULL"
+    )
+
+
+ORDER_LIFECYCLE_SQL = "\nUNION ALL\n".join(_wide_sql(t, i) for i, t in enumerate(EVENT_TYPES))
+
+ROUTE_BY_TYPE_SQL = """
+SELECT topic AS source_topic, "partition" AS source_partition, "offset" AS source_offset, event_id, event_type,
+  CASE event_type WHEN 'order_placed' THEN 'orders' WHEN 'payment_done' THEN 'payments'
+    WHEN 'driver_assigned' THEN 'deliveries' WHEN 'order_delivered' THEN 'deliveries'
+    WHEN 'rating_given' THEN 'ratings' ELSE 'dead_letter' END AS topic
+FROM event_log
+"""
