@@ -2,7 +2,7 @@
 
 from dabba.functions.ids import dashed_md5, default_user_id, event_id_for
 from dabba.functions.keys import city_key, is_blank, upper_trim
-from dabba.functions.timefmt import iso_utc, seconds_between
+from dabba.functions.timefmt import iso_utc, minutes_between_cols, seconds_between
 
 __all__ = [
     "city_key",
@@ -11,6 +11,7 @@ __all__ = [
     "event_id_for",
     "is_blank",
     "iso_utc",
+    "minutes_between_cols",
     "seconds_between",
     "upper_trim",
 ]

@@ -20,3 +20,8 @@ def iso_utc(ts: Column) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds, with microsecond fraction."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
+
+
+def minutes_between_cols(later: str, earlier: str) -> Column:
+    """``later - earlier`` in minutes, for two timestamp columns."""
+    return seconds_between(F.col(later), F.col(earlier)) / F.lit(60.0)

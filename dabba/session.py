@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,6 +40,11 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's
     checkpoint directory). Streaming checkpoints and written tables of the jobs
     go below it, so they survive the loss of any executor or of the driver host.
+
+    A session in local mode (one machine) without the setting gets a fresh
+    folder of its own, recorded in the setting so later jobs share it. A
+    cluster session without the setting is an error: no machine-local folder
+    is visible to every executor.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -46,6 +52,10 @@ def shared_dir(spark: SparkSession) -> str:
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return jdir.get().rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        local = tempfile.mkdtemp(prefix="dabba-")
+        spark.conf.set("spark.checkpoint.dir", local)
+        return local
     raise RuntimeError(
         "spark.checkpoint.dir is not set: the jobs need a shared folder for "
         "checkpoints and written tables"
