@@ -1,0 +1,65 @@
+"""Frequent items in one pass with bounded memory (Misra-Gries summaries).
+
+Each partition keeps at most ``k`` counters; when more distinct items show
+up, every counter drops by the (k+1)-th largest count and non-positive
+counters are removed. A summary undercounts any item by at most n / (k + 1),
+n being the items it has seen. Summaries are mergeable: summing two of them
+item by item and applying the same reduction keeps the bound over the union
+(Agarwal et al., "Mergeable Summaries", PODS 2012). Partitions summarise in
+Python over Arrow batches; the merge is a Spark aggregation.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Summaries are computed in Python workers; ship this module's functions by
+# value so workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    counts = counts - cut
+    return counts[counts > 0]
+
+
+def _summarise(k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        seen = 0
+        for b in batches:
+            seen += len(b)
+            batch_counts = b["item"].value_counts()
+            counts = _reduce(counts.add(batch_counts, fill_value=0).astype("int64"), k)
+        out = pd.DataFrame({"item": counts.index.astype(str), "count": counts.values.astype("int64")})
+        yield pd.concat([out, pd.DataFrame({"item": [None], "count": [seen]})], ignore_index=True)
+
+    return run
+
+
+def heavy_hitters(items: DataFrame, column: str, k: int = 1000) -> tuple[DataFrame, DataFrame]:
+    """(summary, total): the merged Misra-Gries summary of ``column`` as
+    ``item, count_estimate`` (at most ``k`` rows; each estimate is at most the
+    true count and short of it by at most total / (k + 1)), and a one-row
+    frame with the total number of items."""
+    parts = items.select(F.col(column).alias("item")).where(F.col("item").isNotNull()).mapInPandas(
+        _summarise(k), "item string, count long"
+    )
+    total = parts.where(F.col("item").isNull()).agg(F.sum("count").alias("n"))
+    merged = parts.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias("count"))
+    # Reduce the merged counters back to k: subtract the (k+1)-th largest.
+    cut_row = merged.orderBy(F.desc("count")).limit(k + 1).agg(
+        F.when(F.count(F.lit(1)) > k, F.min("count")).otherwise(F.lit(0)).alias("cut")
+    )
+    cut = cut_row.scalar()
+    summary = merged.select("item", (F.col("count") - cut).alias("count_estimate")).where(F.col("count_estimate") > 0)
+    return summary, total
