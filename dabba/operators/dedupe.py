@@ -38,14 +38,21 @@ def first_per_key(
     return out.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in payload]).select(*columns)
 
 
-def dedupe_events(event_log: DataFrame) -> DataFrame:
+LANDING_ORDER = ("ingested_at", "topic", "partition", "offset")
+
+
+def dedupe_events(event_log: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per event id: the copy landed first (earliest ``ingested_at``,
     then lowest topic, partition, offset). Exact repeats count once, and the
-    result is a fixed point: deduplicating it again returns the same rows."""
-    cols = [c for c in EVENT_LOG_COLUMNS if c in event_log.columns]
-    return first_per_key(
-        event_log, ["event_id"], ["ingested_at", "topic", "partition", "offset"], columns=cols
-    )
+    result is a fixed point: deduplicating it again returns the same rows.
+
+    ``columns`` limits the output (and so the Parquet scan) to what a job
+    reads; the event id is always kept.
+    """
+    wanted = [c for c in (EVENT_LOG_COLUMNS if columns is None else columns) if c in event_log.columns]
+    wanted = list(dict.fromkeys(["event_id", *wanted]))
+    src = event_log.select(*dict.fromkeys(wanted + list(LANDING_ORDER)))
+    return first_per_key(src, ["event_id"], list(LANDING_ORDER), columns=wanted)
 
 
 def order_events(events: DataFrame) -> DataFrame:
@@ -62,21 +69,32 @@ STEP_FIELDS = {
 }
 
 
-def order_steps(events: DataFrame, counts: bool = False) -> DataFrame:
+def step_columns(which: Sequence[str] = STEP_NAMES) -> list[str]:
+    """Event columns ``order_steps`` reads for the given steps."""
+    cols = ["event_id", "event_type", "order_id", "timestamp"]
+    for step in which:
+        cols += [c for c in STEP_FIELDS[step] if c not in cols]
+    return cols
+
+
+def order_steps(events: DataFrame, counts: bool = False, which: Sequence[str] = STEP_NAMES) -> DataFrame:
     """One row per order id with its step events.
 
-    Each of ``placed``, ``paid``, ``assigned``, ``delivered`` and ``rated`` is a
-    struct holding the earliest event of that type (by timestamp, then event
-    id), or null when the order has none. ``cancelled`` tells whether an
-    ``order_cancelled`` event exists. With ``counts``, ``<step>_events`` counts
-    the events of each type (distinct event ids, as the input is deduplicated).
+    Each of ``placed``, ``paid``, ``assigned``, ``delivered`` and ``rated`` (or
+    the subset ``which``) is a struct holding the earliest event of that type
+    (by timestamp, then event id), or null when the order has none.
+    ``cancelled`` tells whether an ``order_cancelled`` event exists. With
+    ``counts``, ``<step>_events`` counts the events of each type (distinct
+    event ids, as the input is deduplicated).
 
-    Input: deduplicated events (one row per event id). All five steps are
-    chosen in a single aggregation keyed by order id.
+    Input: deduplicated events (one row per event id). All steps are chosen
+    in a single aggregation keyed by order id.
     """
     ev = order_events(events)
     aggs = []
     for etype, step in STEP_OF_TYPE.items():
+        if step not in which:
+            continue
         is_type = F.col("event_type") == F.lit(etype)
         ordering = F.when(is_type, F.struct("timestamp", "event_id"))
         fields = F.struct(*[F.col(c) for c in STEP_FIELDS[step]])
@@ -87,6 +105,9 @@ def order_steps(events: DataFrame, counts: bool = False) -> DataFrame:
     return ev.groupBy("order_id").agg(*aggs)
 
 
+PLACEMENT_COLUMNS = ("order_id", "event_id", "event_type", "timestamp", "user_id", "restaurant_id", "city", "items", "price")
+
+
 def placements(events: DataFrame) -> DataFrame:
     """Each order's placement: its earliest ``order_placed`` event (by
     timestamp, then event id) among events with an order id."""

@@ -109,6 +109,18 @@ def encode_records(events: DataFrame, value: Column | None = None, keep: tuple[s
 # --------------------------------------------------------------------------- decoding
 
 
+def parse_once(parsed: Column, name: str) -> Column:
+    """``parsed`` as column ``name``, evaluated once per row.
+
+    A filter on fields of a projected expression is pushed below the
+    projection with the expression substituted, so a filter on decode errors
+    would re-run the JSON parser for every field it reads. A one-element
+    ``inline`` makes the parse a generator output, which filters cannot be
+    pushed below.
+    """
+    return F.inline(F.array(F.struct(parsed.alias(name))))
+
+
 def decode_schema() -> T.StructType:
     return T.StructType(
         [T.StructField(n, t, True) for n, t in WIDE_FIELDS] + [T.StructField("_corrupt_record", T.StringType(), True)]
@@ -136,7 +148,7 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ("topic", "partit
     error and null event fields.
     """
     parsed = F.from_json(F.col("value").cast("string"), decode_schema(), _DECODE_OPTIONS)
-    staged = records.select(*keep, "value", parsed.alias("_p"))
+    staged = records.select(*keep, "value", parse_once(parsed, "_p"))
     err = decode_error(F.col("value"), F.col("_p"))
     staged = staged.select(*keep, "_p", err.alias("error"))
     ok = F.col("error").isNull()
@@ -189,7 +201,7 @@ def decode_variant(records: DataFrame, keep: tuple[str, ...] = ("topic", "partit
     # Wrapping the text as the only element of an array makes the parser reject
     # text after the first complete value.
     wrapped = F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit("]")))
-    staged = records.select(*keep, "value", text.alias("_t"), wrapped.alias("_w"))
+    staged = records.select(*keep, "value", text.alias("_t"), parse_once(wrapped, "_w"))
     single = F.call_function("json_array_length", F.concat(F.lit("["), F.col("_t"), F.lit("]"))) == F.lit(1)
     err = (
         F.when(F.col("value").isNull(), F.lit("null_value"))

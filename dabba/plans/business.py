@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dabba.functions import city_key, is_blank, upper_trim
-from dabba.operators.dedupe import placements
+from dabba.operators.dedupe import PLACEMENT_COLUMNS, placements
 from dabba.operators.quantiles import exact_quantiles
 from dabba.plans.landed import (
     EVENTS_SQL,
@@ -38,7 +38,7 @@ def _decimal(x):
 
 def revenue_by_city_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily orders, order value and paid value per city."""
-    st = steps(spark, base_dir).where(F.col("placed").isNotNull())
+    st = steps(spark, base_dir, which=("placed", "paid")).where(F.col("placed").isNotNull())
     return (
         st.select(
             city_key(F.col("placed.city")).alias("city_key"),
@@ -58,7 +58,7 @@ def revenue_by_city_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def revenue_by_restaurant(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per restaurant: orders, order value, paid orders and average valid rating."""
-    st = steps(spark, base_dir).where(F.col("placed").isNotNull())
+    st = steps(spark, base_dir, which=("placed", "paid", "rated")).where(F.col("placed").isNotNull())
     rating = F.when(valid_rating(F.col("rated.rating")), F.col("rated.rating"))
     return st.groupBy(F.col("placed.restaurant_id").alias("restaurant_id")).agg(
         F.count(F.lit(1)).alias("orders"),
@@ -88,7 +88,9 @@ def top_restaurants_by_city(spark: SparkSession, base_dir: str, top: int = 5) ->
 def payment_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each order's payment against its placed price: matched, mismatched,
     missing, orphan, repeated or unverifiable."""
-    st = steps(spark, base_dir, counts=True).where(F.col("placed").isNotNull() | F.col("paid").isNotNull())
+    st = steps(spark, base_dir, counts=True, which=("placed", "paid")).where(
+        F.col("placed").isNotNull() | F.col("paid").isNotNull()
+    )
     price, paid = F.col("placed.price"), F.col("paid.amount")
     payments = F.col("paid_events")
     status = (
@@ -111,7 +113,7 @@ def payment_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def payment_method_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of payments and paid value by payment method within each city."""
-    ev = events(spark, base_dir)
+    ev = events(spark, base_dir, ["event_type", "order_id", "payment_method", "amount", *PLACEMENT_COLUMNS])
     pays = ev.where(F.col("event_type") == "payment_done").select("order_id", "payment_method", "amount")
     cities = placements(ev).select("order_id", city_key(F.col("city")).alias("city_key"))
     per = (
@@ -259,7 +261,9 @@ def hourly_order_volume(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
-    st = steps(spark, base_dir).where(F.col("placed").isNotNull() & F.col("delivered").isNotNull())
+    st = steps(spark, base_dir, which=("placed", "delivered")).where(
+        F.col("placed").isNotNull() & F.col("delivered").isNotNull()
+    )
     return st.select(
         "order_id",
         city_key(F.col("placed.city")).alias("city_key"),
@@ -299,7 +303,9 @@ def delivery_sla_breaches(spark: SparkSession, base_dir: str, sla_minutes: float
 
 
 def _driver_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
-    st = steps(spark, base_dir).where(F.col("delivered.driver_id").isNotNull())
+    st = steps(spark, base_dir, which=("placed", "assigned", "delivered", "rated")).where(
+        F.col("delivered.driver_id").isNotNull()
+    )
     return st.select(
         F.col("delivered.driver_id").alias("driver_id"),
         city_key(F.col("placed.city")).alias("city_key"),
@@ -343,7 +349,7 @@ def driver_peak_concurrency(spark: SparkSession, base_dir: str) -> DataFrame:
     day's starting level comes from the per-day totals of earlier days, and the
     running count within a day is computed per (driver, day).
     """
-    st = steps(spark, base_dir)
+    st = steps(spark, base_dir, which=("assigned", "delivered"))
     iv = st.where(
         F.col("assigned.driver_id").isNotNull()
         & F.col("delivered").isNotNull()
@@ -382,7 +388,7 @@ def driver_peak_concurrency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def restaurant_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per restaurant: valid ratings, average, share of low ratings, invalid ratings."""
-    st = steps(spark, base_dir).where(
+    st = steps(spark, base_dir, which=("placed", "rated")).where(
         F.col("placed.restaurant_id").isNotNull() & F.col("rated").isNotNull()
     )
     r = F.col("rated.rating")
@@ -398,7 +404,7 @@ def restaurant_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rating_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """How ratings are distributed per city, out-of-range values included."""
-    ev = events(spark, base_dir)
+    ev = events(spark, base_dir, ["event_type", "order_id", "rating", *PLACEMENT_COLUMNS])
     ratings = ev.where(F.col("event_type") == "rating_given").select("order_id", "rating")
     cities = placements(ev).select("order_id", city_key(F.col("city")).alias("city_key"))
     per = ratings.join(cities, "order_id", "left").groupBy("city_key", "rating").agg(F.count(F.lit(1)).alias("ratings"))
@@ -410,7 +416,7 @@ def rating_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _customer_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    st = steps(spark, base_dir).where(F.col("placed").isNotNull())
+    st = steps(spark, base_dir, which=("placed", "rated")).where(F.col("placed").isNotNull())
     return st.select(
         F.col("placed.user_id").alias("user_id"),
         F.col("placed.timestamp").alias("placed_at"),

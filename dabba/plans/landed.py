@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dabba.functions import city_key, seconds_between
-from dabba.operators.dedupe import dedupe_events, order_steps, placements
+from dabba.operators.dedupe import PLACEMENT_COLUMNS, STEP_NAMES, dedupe_events, order_steps, placements, step_columns
 from dabba.session import use_utc
 from dabba.sources.tables import read_table
 
@@ -16,19 +16,19 @@ def event_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "event_log")
 
 
-def events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The landed events, one row per event id."""
-    return dedupe_events(event_log(spark, base_dir))
+def events(spark: SparkSession, base_dir: str, columns=None) -> DataFrame:
+    """The landed events, one row per event id (only ``columns``, if given)."""
+    return dedupe_events(event_log(spark, base_dir), columns)
 
 
-def steps(spark: SparkSession, base_dir: str, counts: bool = False) -> DataFrame:
+def steps(spark: SparkSession, base_dir: str, counts: bool = False, which=STEP_NAMES) -> DataFrame:
     """One row per order id with its step events (see ``order_steps``)."""
-    return order_steps(events(spark, base_dir), counts=counts)
+    return order_steps(events(spark, base_dir, step_columns(which)), counts=counts, which=which)
 
 
 def placed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each order's earliest placement, with ``city_key`` and UTC ``day``."""
-    p = placements(events(spark, base_dir))
+    p = placements(events(spark, base_dir, PLACEMENT_COLUMNS))
     return p.withColumn("city_key", city_key(F.col("city"))).withColumn("day", F.to_date("timestamp"))
 
 

@@ -30,7 +30,7 @@ def dedupe_landed_events(spark: SparkSession, base_dir: str) -> DataFrame:
 def lifecycle_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per order: which of the five steps have arrived, which are missing, and
     whether it was cancelled."""
-    ev = events(spark, base_dir).where(F.col("order_id").isNotNull())
+    ev = events(spark, base_dir, ["order_id", "event_type"]).where(F.col("order_id").isNotNull())
     flags = [F.max(F.col("event_type") == F.lit(t)).alias(f"has_{s}") for t, s in zip(EVENT_TYPES, STEP_NAMES)]
     per = ev.groupBy("order_id").agg(*flags, F.max(F.col("event_type") == F.lit(CANCELLED)).alias("cancelled"))
     absent = F.array(*[F.when(~F.col(f"has_{s}"), F.lit(t)) for t, s in zip(EVENT_TYPES, STEP_NAMES)])
@@ -107,7 +107,7 @@ def ingest_lag_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 def backfill_user_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fill blank user ids on events from the order's other events when they
     agree on exactly one user."""
-    ev = events(spark, base_dir).where(F.col("order_id").isNotNull()).select("event_id", "order_id", "user_id")
+    ev = events(spark, base_dir, ["order_id", "user_id"]).where(F.col("order_id").isNotNull())
     known = F.when(~is_blank(F.col("user_id")), F.col("user_id"))
     per_order = ev.groupBy("order_id").agg(F.count_distinct(known).alias("_users"), F.min(known).alias("_user"))
     blank = ev.where(is_blank(F.col("user_id")))
@@ -123,7 +123,7 @@ def backfill_user_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def order_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each order's event types in time order, with first and last time and span."""
-    ev = events(spark, base_dir).where(F.col("order_id").isNotNull())
+    ev = events(spark, base_dir, ["order_id", "event_type", "timestamp"]).where(F.col("order_id").isNotNull())
     rank = F.coalesce(
         F.array_position(F.array(*[F.lit(t) for t in EVENT_TYPES]), F.col("event_type")).cast("int"), F.lit(0)
     )
@@ -173,7 +173,7 @@ HOT_KEY_COLUMNS = ("user_id", "restaurant_id", "driver_id")
 def hot_key_report(spark: SparkSession, base_dir: str, min_share: float = 0.01) -> DataFrame:
     """Users, restaurants and drivers holding at least ``min_share`` of the
     events that name a value of that key column."""
-    ev = events(spark, base_dir)
+    ev = events(spark, base_dir, HOT_KEY_COLUMNS)
     keyed = ev.select(
         F.explode(
             F.filter(
@@ -196,7 +196,8 @@ def hot_key_report(spark: SparkSession, base_dir: str, min_share: float = 0.01)
 def order_id_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order ids placed more than once, with how many customers and
     restaurants the placements name."""
-    ev = events(spark, base_dir).where((F.col("event_type") == "order_placed") & F.col("order_id").isNotNull())
+    cols = ["event_type", "order_id", "user_id", "restaurant_id", "timestamp"]
+    ev = events(spark, base_dir, cols).where((F.col("event_type") == "order_placed") & F.col("order_id").isNotNull())
     per = ev.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("placements"),
         F.count_distinct("user_id").alias("users"),
