@@ -3,6 +3,8 @@ their DuckDB SQL at sf0.01."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from dabba.plans import consumer, feed, producer, topics_health
@@ -26,21 +28,37 @@ CASES = {
     "offset_gap_report": (topics_health.offset_gap_report, topics_health.OFFSET_GAP_REPORT_SQL),
     "consumer_lag": (topics_health.consumer_lag, topics_health.CONSUMER_LAG_SQL),
     "resume_consumer_from_commits": (topics_health.resume_consumer_from_commits, topics_health.RESUME_CONSUMER_FROM_COMMITS_SQL),
-    "upsert_order_feed": (feed.upsert_order_feed, feed.UPSERT_ORDER_FEED_SQL),
     "validate_order_feed": (feed.validate_order_feed, feed.VALIDATE_ORDER_FEED_SQL),
 }
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
 @pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+def con(tables):
+    return duck(tables)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_sql(name, spark, sf001, con):
+def test_job_matches_sql(name, spark, tables, con):
     job, sql = CASES[name]
-    df = job(spark, sf001)
+    df = job(spark, tables)
     want = duck_rows(con, sql)
     got = spark_rows(df)
     assert df.columns == [d[0] for d in con.execute(sql).description], "column names or order differ"
     assert_same_rows(got, want, name)
+
+
+def test_upsert_order_feed_picks_a_current_version(spark, tables, con):
+    """Versions tied on every ranking key may differ in other columns, and any
+    of them is correct: compare the ranking keys, and check each chosen row is
+    a real feed row."""
+    got = feed.upsert_order_feed(spark, tables)
+    keys = "order_id, updated_at, price, rating"
+    want = duck_rows(con, f"SELECT {keys} FROM ({feed.UPSERT_ORDER_FEED_SQL})")
+    assert_same_rows(spark_rows(got.select("order_id", "updated_at", "price", "rating")), want, "upsert_order_feed")
+    rows = spark.read.parquet(os.path.join(tables, "placed_orders.parquet"))
+    assert got.exceptAll(rows.select(*got.columns)).count() == 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from dabba.plans import business, quality
@@ -41,15 +43,20 @@ CASES = {
 }
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
 @pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+def con(tables):
+    return duck(tables)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_report_matches_sql(name, spark, sf001, con):
+def test_report_matches_sql(name, spark, tables, con):
     job, sql = CASES[name]
-    df = job(spark, sf001)
+    df = job(spark, tables)
     want = duck_rows(con, sql)
     got = spark_rows(df)
     assert df.columns == [d[0] for d in con.execute(sql).description], "column names or order differ"
