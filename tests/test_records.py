@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,8 +120,9 @@ def brute_decode(value: bytes | None):
     return None, out
 
 
-def test_decode_matches_brute_force(spark, sf001):
-    recs = spark.read.parquet(f"{sf001}/topic_records.parquet")
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_decode_matches_brute_force(spark, tables):
+    recs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], tables, "topic_records.parquet"))
     raw = {(r["topic"], r["partition"], r["offset"]): r["value"] for r in recs.select("topic", "partition", "offset", "value").collect()}
     got = {(r["topic"], r["partition"], r["offset"]): r for r in decode_records(recs).collect()}
     assert len(got) == len(raw)
