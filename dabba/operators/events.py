@@ -107,14 +107,29 @@ def rating_given_events(feed: DataFrame) -> DataFrame:
     return build_events(feed, "rating_given")
 
 
-def wide_event_struct(event_type: str, step: int) -> Column:
-    """One step's event in the wide schema, fields of other types null."""
+def _step_struct_sql(event_type: str, step: int) -> str:
+    """SQL of one step's payload in the wide schema; fields of other types
+    are typed nulls, and the step is null when its time is."""
     time_col = STEP_TIME_COLUMNS[event_type]
-    named = {**envelope_fields(event_type, time_col), **payload_fields(event_type)}
-    fields = [F.lit(step).alias("step")]
-    for name, dtype in WIDE_FIELDS:
-        fields.append((named[name] if name in named else F.lit(None).cast(dtype)).alias(name))
-    return F.when(F.col(time_col).isNotNull(), F.struct(*fields))
+    source = {
+        "order_id": "order_id",
+        "restaurant_id": "restaurant_id",
+        "city": "city",
+        "items": "items",
+        "price": "_price",
+        "payment_id": "payment_id",
+        "amount": "_price",
+        "payment_method": "payment_method",
+        "driver_id": "driver_id",
+        "delivery_time": "delivered_at",
+        "rating": "rating",
+    }
+    carried = set(PAYLOAD_FIELDS[event_type])
+    fields = [f"'step', {step}", f"'event_type', '{event_type}'", f"'timestamp', {time_col}"]
+    for name, dtype in WIDE_FIELDS[4:]:
+        value = source[name] if name in carried else f"CAST(NULL AS {dtype.simpleString()})"
+        fields.append(f"'{name}', {value}")
+    return f"CASE WHEN {time_col} IS NOT NULL THEN named_struct({', '.join(fields)}) END"
 
 
 def order_lifecycle(feed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -124,18 +139,28 @@ def order_lifecycle(feed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     order and user ids, the payment amount equals the placed price and both
     driver events name the same driver. The fan-out is a ``Generate`` over an
     array built per row: no shuffle, and steps without a time are never built.
-    ``carry`` names feed columns to copy onto every event of the row.
+    The user id and rounded price are computed once per row and the event id
+    once per event. ``carry`` names feed columns to copy onto every event of
+    the row (as ``source_<name>``).
     """
-    steps = F.array(*[wide_event_struct(t, i) for i, t in enumerate(EVENT_TYPES)])
-    present = F.filter(steps, lambda e: e.isNotNull())
-    wide = [name for name, _ in WIDE_FIELDS]
-    return (
-        feed.where(F.col("order_id").isNotNull())
-        .select("updated_at", *[F.col(c).alias(f"_src_{c}") for c in carry], F.explode(present).alias("e"))
-        .select(
-            F.col("e.step").alias("step"),
-            "updated_at",
-            *[F.col(f"e.{n}").alias(n) for n in wide],
-            *[F.col(f"_src_{c}").alias(f"source_{c}") for c in carry],
-        )
+    steps = ", ".join(_step_struct_sql(t, i) for i, t in enumerate(EVENT_TYPES))
+    present = F.expr(f"filter(array({steps}), e -> e IS NOT NULL)")
+    rows = feed.where(F.col("order_id").isNotNull()).select(
+        "*",
+        default_user_id(F.col("user_id"), F.col("order_id")).alias("_user"),
+        F.bround(F.col("price"), 2).alias("_price"),
+    )
+    exploded = rows.select(
+        "updated_at", "_user", *[F.col(c).alias(f"source_{c}") for c in carry], F.explode(present).alias("e")
+    )
+    payload = [name for name, _ in WIDE_FIELDS[4:]]
+    return exploded.select(
+        F.col("e.step").alias("step"),
+        "updated_at",
+        event_id_for(F.col("e.order_id"), F.col("e.event_type")).alias("event_id"),
+        F.col("e.event_type").alias("event_type"),
+        F.col("e.timestamp").alias("timestamp"),
+        F.col("_user").alias("user_id"),
+        *[F.col(f"e.{n}").alias(n) for n in payload],
+        *[f"source_{c}" for c in carry],
     )

@@ -27,6 +27,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dabba.operators.joins import join_small_side
+
 ACCURACY = 10_000
 
 
@@ -88,38 +90,49 @@ def exact_quantiles(
             for i, n in enumerate(names)
         ]
     )
+    # One row per group and quantile: counted, then broadcast when small.
+    sketch = sketch.cache()
     bounds = sketch.select(*keys, F.inline(per_q))
+    safe = [f"_k{i}" for i in range(len(keys))]
 
     def band_answer(bounds_df: DataFrame) -> DataFrame:
-        j = null_safe_join(base.select(*keys, "_v"), bounds_df, keys)
+        left = base.select(*[F.col(k).alias(s) for k, s in zip(keys, safe)], "_v")
+        right = bounds_df.select(*[F.col(k).alias(f"_b{s}") for k, s in zip(keys, safe)], "_q", "_t", "_lo", "_hi")
+        cond = reduce(lambda a, b: a & b, [F.col(s).eqNullSafe(F.col(f"_b{s}")) for s in safe])
+        j = join_small_side(left, right, cond)
         lo_ok = F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo"))
         hi_ok = F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi"))
         in_band = lo_ok & hi_ok
         below = F.col("_lo").isNotNull() & (F.col("_v") < F.col("_lo"))
-        agg = j.groupBy(*keys, "_q", "_t", F.when(in_band, F.col("_v")).alias("_bv")).agg(
+        agg = j.groupBy(*safe, "_q", "_t", F.when(in_band, F.col("_v")).alias("_bv")).agg(
             F.count(F.lit(1)).alias("_c"), F.count_if(below).alias("_below")
         )
-        w_all = Window.partitionBy(*keys, "_q")
+        band_count = F.when(F.col("_bv").isNotNull(), F.col("_c")).otherwise(0)
+        w_all = Window.partitionBy(*safe, "_q")
         w_run = w_all.orderBy(F.col("_bv").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ranked = agg.select(
-            *keys,
+            *safe,
             "_q",
             "_t",
             "_bv",
             F.sum("_below").over(w_all).alias("_below_all"),
-            F.sum(F.when(F.col("_bv").isNotNull(), F.col("_c")).otherwise(0)).over(w_run).alias("_cum"),
-            F.sum(F.when(F.col("_bv").isNotNull(), F.col("_c")).otherwise(0)).over(w_all).alias("_band"),
+            F.sum(band_count).over(w_run).alias("_cum"),
+        )
+        hit = ranked.where(
+            F.col("_bv").isNotNull()
+            & (F.col("_below_all") < F.col("_t"))
+            & (F.col("_below_all") + F.col("_cum") >= F.col("_t"))
+        )
+        return hit.groupBy(*safe, "_q").agg(F.min("_bv").alias("_ans")).select(
+            *[F.col(s).alias(k) for k, s in zip(keys, safe)], "_q", "_ans"
         )
-        hit = ranked.where(F.col("_bv").isNotNull() & (F.col("_below_all") + F.col("_cum") >= F.col("_t")))
-        ok = F.col("_below_all") < F.col("_t")
-        return hit.where(ok).groupBy(*keys, "_q").agg(F.min("_bv").alias("_ans"))
 
-    first = band_answer(bounds)
-    # Brackets that missed: redo those groups over their whole range.
+    first = band_answer(bounds).cache()
+    # Brackets that missed the target rank: redo those groups over their whole range.
     missed = null_safe_join(bounds, first, keys + ["_q"], "left_anti").select(
         *keys, "_q", "_t", F.lit(None).cast("double").alias("_lo"), F.lit(None).cast("double").alias("_hi")
     )
-    answers = first.unionByName(band_answer(missed))
+    answers = first.unionByName(band_answer(missed)) if missed.take(1) else first
     pivot = answers.groupBy(*keys).agg(*[F.max(F.when(F.col("_q") == n, F.col("_ans"))).alias(n) for n in names])
     out = null_safe_join(sketch.select(*keys, "_n", *aggregates), pivot, keys, "left")
     return out.withColumnRenamed("_n", "n")
