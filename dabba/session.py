@@ -14,13 +14,21 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(app_name: str = "dabba", master: str | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "dabba",
+    master: str | None = None,
+    shuffle_partitions: int = 4096,
+    partition_bytes: str = "256m",
+) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and shuffles from runtime sizes: it
-    coalesces small shuffle partitions, splits skewed ones (one customer or
-    restaurant may hold a large share of events) and turns a join into a
-    broadcast only when the measured side is below the broadcast threshold.
+    starts from ``shuffle_partitions`` (sized for the largest shuffle) and
+    coalesces them towards ``partition_bytes`` each, splits skewed partitions
+    (one customer or restaurant may hold a large share of events), and turns
+    a join into a broadcast only when the measured side is below the
+    broadcast threshold. Parquet splits of ``partition_bytes`` keep scan tasks
+    large enough to amortise their start-up and small enough to fit memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -29,8 +37,13 @@ def build_session(app_name: str = "dabba", master: str | None = None) -> SparkSe
         builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", partition_bytes)
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.sql.files.maxPartitionBytes", partition_bytes)
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
     )
     return builder.getOrCreate()

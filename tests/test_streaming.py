@@ -122,3 +122,18 @@ def test_consume_orders_topic_equals_received_records(spark, sf0001):
     want = consumer.received_records(spark, sf0001)
     cols = ["partition", "offset", "event_id", "event_type", "timestamp", "order_id", "price", "amount"]
     _same(got, want, cols)
+
+
+def test_join_with_lateness_bound_runs_as_stream(spark, sf0001, scratch):
+    stream = stream_parquet(spark, f"{sf0001}/topic_records.parquet", RECORD_SCHEMA)
+    pairs = jobs.join_orders_payments(
+        jobs.decoded_events(stream, ["orders"]), jobs.decoded_events(stream, ["payments"]), lateness="1 day"
+    )
+    q = pairs.writeStream.format("parquet").option("path", f"{scratch}/pairs").option(
+        "checkpointLocation", f"{scratch}/ck"
+    ).trigger(availableNow=True).start()
+    q.awaitTermination()
+    got = spark.read.parquet(f"{scratch}/pairs")
+    recs = spark.read.parquet(f"{sf0001}/topic_records.parquet")
+    want = jobs.join_orders_payments(jobs.decoded_events(recs, ["orders"]), jobs.decoded_events(recs, ["payments"]))
+    _same(got, want, want.columns)
