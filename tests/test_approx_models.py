@@ -100,3 +100,30 @@ def test_forecast_covers_next_week_for_every_city(spark, sf0001):
     cities = placed(spark, sf0001).select("city_key").distinct().count()
     assert fc.count() == cities * 7 * 24
     assert fc.where(F.col("forecast_orders") < 0).count() == 0
+
+
+def _auc(pairs):
+    pos = [p for p, y in pairs if y]
+    neg = [p for p, y in pairs if not y]
+    wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
+    return wins / (len(pos) * len(neg))
+
+
+def test_rating_model_scores_are_probabilities(spark, sf001):
+    out = models.rating_model(spark, sf001).collect()
+    assert out and all(0.0 <= r["p_low"] <= 1.0 for r in out)
+    assert _auc([(r["p_low"], r["low"]) for r in out]) > 0.5
+
+
+def test_delivery_model_beats_city_median(spark, sf001):
+    from dabba.plans.quality import order_summary
+
+    pred = models.delivery_time_model(spark, sf001)
+    s = order_summary(spark, sf001).where(F.col("delivery_minutes").isNotNull())
+    train = s.where(F.col("placed_at") < F.lit(models.SPLIT_AT).cast("timestamp"))
+    med = train.groupBy("city_key").agg(F.percentile("delivery_minutes", 0.5).alias("m"))
+    overall = train.agg(F.percentile("delivery_minutes", 0.5)).first()[0]
+    scored = s.join(pred.select("order_id"), "order_id").join(med, "city_key", "left")
+    base = scored.agg(F.avg(F.abs(F.col("delivery_minutes") - F.coalesce("m", F.lit(overall))))).first()[0]
+    mae = pred.agg(F.avg(F.abs(F.col("predicted_minutes") - F.col("actual_minutes")))).first()[0]
+    assert mae <= 0.95 * base
