@@ -654,3 +654,61 @@ a AS (SELECT f.cohort_week, CAST((w.week - f.cohort_week) / 7 AS INTEGER) AS wee
 SELECT a.cohort_week, a.week_offset, a.active, s.active AS cohort_size, a.active / s.active AS retention
 FROM a JOIN a s ON s.cohort_week = a.cohort_week AND s.week_offset = 0
 """
+
+
+# --------------------------------------------------------------------------- restaurant operations
+
+
+def restaurant_dispatch_wait(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Minutes from payment to driver assignment per restaurant: orders,
+    mean, median, 90th percentile and maximum. A long wait points at slow
+    kitchens or too few drivers near the restaurant."""
+    st = steps(spark, base_dir, which=("placed", "paid", "assigned")).where(
+        F.col("placed").isNotNull() & F.col("paid").isNotNull() & F.col("assigned").isNotNull()
+    )
+    waits = st.select(
+        F.col("placed.restaurant_id").alias("restaurant_id"),
+        minutes_between(F.col("assigned.timestamp"), F.col("paid.timestamp")).alias("minutes"),
+    )
+    q = exact_quantiles(
+        waits,
+        ["restaurant_id"],
+        "minutes",
+        {"p50_minutes": 0.5, "p90_minutes": 0.9},
+        aggregates={"mean_minutes": F.avg("minutes"), "max_minutes": F.max("minutes")},
+    )
+    return q.select("restaurant_id", F.col("n").alias("orders"), "mean_minutes", "p50_minutes", "p90_minutes", "max_minutes")
+
+
+def restaurant_cancellation_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per restaurant: placed orders, cancelled orders and the cancelled
+    share, and how many cancelled orders had already been assigned a driver."""
+    st = steps(spark, base_dir, which=("placed", "assigned")).where(F.col("placed").isNotNull())
+    return st.groupBy(F.col("placed.restaurant_id").alias("restaurant_id")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("cancelled")).alias("cancelled"),
+        (F.count_if(F.col("cancelled")) / F.count(F.lit(1))).alias("cancel_share"),
+        F.count_if(F.col("cancelled") & F.col("assigned").isNotNull()).alias("cancelled_after_assignment"),
+    )
+
+
+_DISPATCH_WAITS = f"""
+SELECT restaurant_id, (epoch_us(assigned_at) - epoch_us(paid_at)) / 60000000.0 AS minutes
+FROM ({ORDER_STEPS_SQL}) WHERE has_placed = 1 AND has_paid = 1 AND has_assigned = 1
+"""
+
+RESTAURANT_DISPATCH_WAIT_SQL = f"""
+SELECT b.restaurant_id, b.orders, b.mean_minutes, q.p50_minutes, q.p90_minutes, b.max_minutes
+FROM (SELECT restaurant_id, count(*) AS orders, avg(minutes) AS mean_minutes, max(minutes) AS max_minutes
+      FROM ({_DISPATCH_WAITS}) GROUP BY restaurant_id) b
+JOIN ({quantile_sql(_DISPATCH_WAITS, "restaurant_id", "minutes", {"p50_minutes": 0.5, "p90_minutes": 0.9})}) q
+  ON b.restaurant_id IS NOT DISTINCT FROM q.restaurant_id
+"""
+
+RESTAURANT_CANCELLATION_RATE_SQL = f"""
+WITH c AS (SELECT DISTINCT order_id FROM ({EVENTS_SQL}) WHERE event_type = 'order_cancelled' AND order_id IS NOT NULL)
+SELECT o.restaurant_id, count(*) AS orders, count(c.order_id) AS cancelled,
+  count(c.order_id) / count(*) AS cancel_share,
+  count(CASE WHEN c.order_id IS NOT NULL AND o.has_assigned = 1 THEN 1 END) AS cancelled_after_assignment
+FROM ({ORDER_STEPS_SQL}) o LEFT JOIN c USING (order_id) WHERE o.has_placed = 1 GROUP BY o.restaurant_id
+"""

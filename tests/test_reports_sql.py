@@ -40,6 +40,8 @@ CASES = {
     "rating_distribution": (business.rating_distribution, business.RATING_DISTRIBUTION_SQL),
     "customer_lifetime_stats": (business.customer_lifetime_stats, business.CUSTOMER_LIFETIME_STATS_SQL),
     "cohort_retention": (business.cohort_retention, business.COHORT_RETENTION_SQL),
+    "restaurant_dispatch_wait": (business.restaurant_dispatch_wait, business.RESTAURANT_DISPATCH_WAIT_SQL),
+    "restaurant_cancellation_rate": (business.restaurant_cancellation_rate, business.RESTAURANT_CANCELLATION_RATE_SQL),
 }
 
 
