@@ -145,30 +145,53 @@ def dish_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
     return per_order.groupBy("dish").agg(F.sum("n").alias("quantity"), F.count(F.lit(1)).alias("orders"))
 
 
-def dish_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+PAIR_BLOCK = 64
+
+
+def _pairs_in_blocks(d, lo_i, hi_i, lo_j, hi_j):
+    """Pairs (d[i], d[j]) with i < j, i in [lo_i, hi_i], j in [lo_j, hi_j] (1-based)."""
+    rows = F.sequence(lo_i, F.greatest(hi_i, lo_i))
+    return F.flatten(
+        F.transform(
+            rows,
+            lambda i: F.transform(
+                F.filter(F.sequence(lo_j, F.greatest(hi_j, lo_j)), lambda j: (j > i) & (j <= hi_j) & (i <= hi_i)),
+                lambda j: F.struct(F.element_at(d, i).alias("dish_a"), F.element_at(d, j).alias("dish_b")),
+            ),
+        )
+    )
+
+
+def dish_pairs(spark: SparkSession, base_dir: str, block: int = PAIR_BLOCK) -> DataFrame:
     """Orders in which two different dishes are ordered together.
 
-    Pairs are generated inside each order's own distinct dish list (a row-level
-    generator, no join); the counts are combined map-side before the shuffle.
+    Pairs are generated inside each order's own sorted distinct dish list (a
+    row-level generator, no join), and counts are combined map-side before
+    the shuffle. An order with more than ``block`` distinct dishes is cut into
+    ``block`` x ``block`` tiles of its pair space, shuffled apart, so a huge
+    order spreads over many tasks instead of generating all its pairs in one.
     """
     entries = _dish_entries(spark, base_dir)
     sets = entries.groupBy("order_id").agg(F.array_sort(F.collect_set("dish")).alias("d"))
     with_dish = sets.where(F.size("d") >= 1)
     n = F.size("d")
-    idx = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-    pairs = F.flatten(
-        F.transform(
-            idx,
-            lambda i: F.transform(
-                F.filter(idx, lambda j: j > i),
-                lambda j: F.struct(F.element_at("d", i).alias("dish_a"), F.element_at("d", j).alias("dish_b")),
-            ),
-        )
+    small = with_dish.where((n >= 2) & (n <= block)).select(
+        F.explode(_pairs_in_blocks(F.col("d"), F.lit(1), n, F.lit(1), n)).alias("p")
+    )
+    tiles = F.expr(f"sequence(0, cast(ceil(size(d) / {block}) as int) - 1)")
+    big = (
+        with_dish.where(n > block)
+        .select("order_id", "d", F.explode(tiles).alias("bi"))
+        .select("order_id", "d", "bi", F.explode(F.expr(f"sequence(bi, cast(ceil(size(d) / {block}) as int) - 1)")).alias("bj"))
+        .repartition("order_id", "bi", "bj")
+    )
+    lo_i, lo_j = F.col("bi") * block + 1, F.col("bj") * block + 1
+    big_pairs = big.select(
+        F.explode(_pairs_in_blocks(F.col("d"), lo_i, F.least(lo_i + block - 1, n), lo_j, F.least(lo_j + block - 1, n))).alias("p")
     )
     total = with_dish.select(F.count(F.lit(1))).scalar()
     counted = (
-        with_dish.where(n >= 2)
-        .select(F.explode(pairs).alias("p"))
+        small.unionByName(big_pairs)
         .groupBy(F.col("p.dish_a").alias("dish_a"), F.col("p.dish_b").alias("dish_b"))
         .agg(F.count(F.lit(1)).alias("orders"))
     )

@@ -63,3 +63,9 @@ def test_report_matches_sql(name, spark, tables, con):
     got = spark_rows(df)
     assert df.columns == [d[0] for d in con.execute(sql).description], "column names or order differ"
     assert_same_rows(got, want, name)
+
+
+def test_dish_pairs_tiles_big_orders(spark, tables, con):
+    """Cutting orders into small tiles gives the same pair counts."""
+    got = business.dish_pairs(spark, tables, block=2)
+    assert_same_rows(spark_rows(got), duck_rows(con, business.DISH_PAIRS_SQL), "dish_pairs tiled")
