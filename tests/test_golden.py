@@ -84,6 +84,7 @@ def test_restart_sequence(spark, scratch):
     base = dt.datetime(2026, 10, 1)
 
     def append(start: int, n: int) -> None:
+        # Made-up records: minimal events alternating between two topics.
         rows = [
             (f"k{i}".encode(), json.dumps({"event_id": f"e{i}"}).encode(), "orders" if i % 2 == 0 else "payments", 0, i, base, 0)
             for i in range(start, start + n)
@@ -102,6 +103,7 @@ def test_restart_sequence(spark, scratch):
 
 
 def test_kafka_options():
+    # Made-up broker address and credentials for the test.
     opts = kafka_options("broker:9092", "key", 'se"cret')
     assert opts["kafka.bootstrap.servers"] == "broker:9092"
     assert opts["kafka.security.protocol"] == "SASL_SSL"

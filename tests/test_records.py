@@ -80,7 +80,7 @@ def _as_text(v):
 
 
 def brute_decode(value: bytes | None):
-    """Reference decode of one record value, written with the json module."""
+    """Brute-force decode of one record value, written with the json module."""
     if value is None:
         return "null_value", None
     try:
