@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dabba.operators.records import decode_records
@@ -97,8 +97,10 @@ def has_streaming_log(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def write_records(records: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write records to a Parquet topic folder partitioned by ``topic``.
+def write_records(records: DataFrame, path: str, mode: str = "errorifexists") -> dict:
+    """Write records to a Parquet topic folder partitioned by ``topic`` and
+    return the delivery counts observed while writing (``records``,
+    ``null_values``), with no extra pass over the data.
 
     A folder written by a streaming sink is refused: its readers trust the
     sink's log and would silently miss a batch append. One writer per folder.
@@ -107,7 +109,12 @@ def write_records(records: DataFrame, path: str, mode: str = "errorifexists") ->
     spark = records.sparkSession
     if has_streaming_log(spark, path):
         raise ValueError(f"{path} is owned by a streaming sink; a batch write would be invisible to its readers")
-    records.write.mode(mode).partitionBy("topic").parquet(path)
+    seen = Observation("delivered")
+    observed = records.observe(
+        seen, F.count(F.lit(1)).alias("records"), F.count_if(F.col("value").isNull()).alias("null_values")
+    )
+    observed.write.mode(mode).partitionBy("topic").parquet(path)
+    return seen.get
 
 
 def publish_kafka(records: DataFrame, options: dict[str, str]) -> None:

@@ -49,3 +49,28 @@ def test_reports_read_only_needed_columns(spark, sf0001):
     for unused in ("driver_id", "delivery_time", "rating", "items"):
         assert unused not in scan.split("ReadSchema")[1]
     assert all(c in WIDE_COLUMNS for c in ("price", "amount"))
+
+
+def test_write_records_reports_counts_and_refuses_streaming_folders(spark, sf0001, scratch):
+    from dabba.schema import RECORD_SCHEMA
+    from dabba.sources.tables import stream_parquet
+
+    recs = spark.read.parquet(f"{sf0001}/topic_records.parquet")
+    counts = write_records(recs, f"{scratch}/batch")
+    assert counts == {"records": recs.count(), "null_values": recs.where(F.col("value").isNull()).count()}
+    q = (
+        stream_parquet(spark, f"{sf0001}/topic_records.parquet", RECORD_SCHEMA)
+        .writeStream.format("parquet")
+        .option("path", f"{scratch}/stream")
+        .option("checkpointLocation", f"{scratch}/ck")
+        .partitionBy("topic")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    try:
+        write_records(recs, f"{scratch}/stream", mode="append")
+    except ValueError as e:
+        assert "streaming sink" in str(e)
+    else:
+        raise AssertionError("a batch append into a streaming sink folder was accepted")

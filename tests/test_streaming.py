@@ -137,3 +137,18 @@ def test_join_with_lateness_bound_runs_as_stream(spark, sf0001, scratch):
     recs = spark.read.parquet(f"{sf0001}/topic_records.parquet")
     want = jobs.join_orders_payments(jobs.decoded_events(recs, ["orders"]), jobs.decoded_events(recs, ["payments"]))
     _same(got, want, want.columns)
+
+
+def test_publisher_runs_on_a_one_second_trigger(spark, sf0001, scratch):
+    stream = stream_parquet(spark, f"{sf0001}/placed_orders.parquet", ORDER_FEED_SCHEMA)
+    queries = publish_stream(stream, f"{scratch}/topics", f"{scratch}/quarantine", f"{scratch}/ck", available_now=False)
+    try:
+        for q in queries:
+            q.processAllAvailable()
+            assert q.lastProgress is not None
+    finally:
+        for q in queries:
+            q.stop()
+    got = spark.read.parquet(f"{scratch}/topics")
+    want = producer.publish_order_lifecycles(spark, sf0001)
+    assert got.count() == want.count()
