@@ -71,6 +71,8 @@ def test_stream_land_restarts_equal_batch(spark, sf0001, scratch):
         _feed_in(spark, scratch, inbox, parts, upto)
         stream = stream_parquet(spark, inbox, RECORD_SCHEMA, max_files_per_trigger=1)
         jobs.land_stream(stream, f"{root}/log", f"{root}/quarantine", f"{root}/checkpoint")
+        if upto == 2:
+            assert jobs.compact_landed(spark, f"{root}/log")
     got = jobs.landed_table(spark, f"{root}/log")
     want, _ = land_events(recs.unionByName(again))
     _same(got, want, LANDED_COLUMNS)
@@ -89,6 +91,8 @@ def test_order_state_restarts_equal_batch(spark, sf0001, scratch, job):
     for upto in (1, 2, 3, 3):
         _feed_in(spark, scratch, inbox, parts, upto)
         job.run(stream_parquet(spark, inbox, RECORD_SCHEMA, max_files_per_trigger=1), root)
+        if upto == 2:
+            assert job.compact(spark, root)
     got = job.result(spark, root)
     batch_events = jobs.decoded_events(recs, job.topics).where(F.col("order_id").isNotNull())
     want = job.finish(batch_events.groupBy("order_id").agg(*job.aggregates()))
