@@ -127,3 +127,13 @@ def test_delivery_model_beats_city_median(spark, sf001):
     base = scored.agg(F.avg(F.abs(F.col("delivery_minutes") - F.coalesce("m", F.lit(overall))))).first()[0]
     mae = pred.agg(F.avg(F.abs(F.col("predicted_minutes") - F.col("actual_minutes")))).first()[0]
     assert mae <= 0.95 * base
+
+
+def test_models_after_observed_metrics(spark, sf0001, scratch):
+    """Models still score in a session that has used observed metrics."""
+    from dabba.sources.topics import write_records
+
+    recs = spark.read.parquet(f"{sf0001}/topic_records.parquet")
+    write_records(recs, f"{scratch}/topics")
+    for job in (models.rating_model, models.delivery_time_model, models.dish_recommendations, models.user_segments):
+        job(spark, sf0001).write.format("noop").mode("overwrite").save()
