@@ -164,15 +164,16 @@ def good_events(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("error").isNull()).drop("error")
 
 
-def split_errors(records: DataFrame, topics=EVENT_TOPICS) -> tuple[DataFrame, DataFrame]:
+def split_errors(records: DataFrame, topics=EVENT_TOPICS, decoded: bool = False) -> tuple[DataFrame, DataFrame]:
     """Decode the records of ``topics`` and split them into (good, errors).
 
     ``good`` holds typed events with their position; ``errors`` holds the
     position, raw key and value bytes and the error kind. Every input position
-    lands in exactly one of them.
+    lands in exactly one of them. With ``decoded``, ``records`` is already the
+    output of ``decode_records`` keeping topic, partition, offset, key, value.
     """
     recs = records.where(F.col("topic").isin(list(topics)))
-    decoded = decode_records(recs, keep=("topic", "partition", "offset", "key", "value"))
+    decoded = recs if decoded else decode_records(recs, keep=("topic", "partition", "offset", "key", "value"))
     good = decoded.where(F.col("error").isNull()).drop("error", "key", "value")
     errors = decoded.where(F.col("error").isNotNull()).select("topic", "partition", "offset", "key", "value", "error")
     return good, errors

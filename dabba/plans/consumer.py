@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,10 +35,16 @@ def split_errors_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decode the four event topics; write the good events onward and the bad
     records (raw bytes and error kind) to a quarantine table; return the
     quarantine."""
-    good, errors = split_errors(_records(spark, base_dir), EVENT_TOPICS)
+    recs = _records(spark, base_dir).where(F.col("topic").isin(list(EVENT_TOPICS)))
+    # Both outputs come from one decode: keep it on disk while writing them.
+    decoded = decode(recs, keep=("topic", "partition", "offset", "key", "value")).persist(StorageLevel.DISK_ONLY)
+    good, errors = split_errors(decoded, EVENT_TOPICS, decoded=True)
     root = run_dir(spark, "split_errors")
-    errors.write.parquet(f"{root}/quarantine")
-    good.write.partitionBy("topic").parquet(f"{root}/events")
+    try:
+        errors.write.parquet(f"{root}/quarantine")
+        good.write.partitionBy("topic").parquet(f"{root}/events")
+    finally:
+        decoded.unpersist()
     return spark.read.parquet(f"{root}/quarantine").select("topic", "partition", "offset", "key", "value", "error")
 
 
@@ -75,7 +82,7 @@ def consume_topic(stream: DataFrame, topic: str, events_root: str, quarantine_ro
     decoded = decode(recs, keep=("topic", "partition", "offset", "value"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch.persist(StorageLevel.DISK_ONLY)
         try:
             write_batch(batch.where(F.col("error").isNull()).select("partition", "offset", *WIDE_COLUMNS), events_root, batch_id)
             write_batch(
@@ -119,27 +126,37 @@ STORED_COLUMNS = LANDED_COLUMNS + ("append_time",)
 LANDING_ORDER = ("append_time", "topic", "partition", "offset")
 
 
-def land_events(records: DataFrame, topics=EVENT_TOPICS) -> tuple[DataFrame, DataFrame]:
-    """Decode the event topics into (landed, quarantine).
-
-    ``landed`` has one row per event id, from the copy appended first (append
-    timestamp, then topic, partition, offset); types outside the five are
-    landed as they are. ``quarantine`` holds undecodable records and records
-    without an event id, with their raw bytes and error kind. Redelivered
-    copies and reruns over the same records leave the landed rows unchanged.
-    """
+def decode_event_topics(records: DataFrame, topics=EVENT_TOPICS) -> DataFrame:
+    """Decoded records of the event topics with their raw bytes and append
+    time; a good record without an event id gets the error ``no_event_id``."""
     recs = records.where(F.col("topic").isin(list(topics))).withColumnRenamed("timestamp", "append_time")
     decoded = decode(recs, keep=("topic", "partition", "offset", "key", "value", "append_time"))
-    decoded = decoded.withColumn(
+    return decoded.withColumn(
         "error",
         F.when(F.col("error").isNull() & F.col("event_id").isNull(), F.lit("no_event_id")).otherwise(F.col("error")),
     )
+
+
+def split_landing(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(landed, quarantine) from ``decode_event_topics`` output."""
     good = decoded.where(F.col("error").isNull())
     landed = first_per_key(good, ["event_id"], list(LANDING_ORDER), columns=list(STORED_COLUMNS))
     bad = decoded.where(F.col("error").isNotNull()).select("topic", "partition", "offset", "key", "value", "error")
     return landed, bad
 
 
+def land_events(records: DataFrame, topics=EVENT_TOPICS) -> tuple[DataFrame, DataFrame]:
+    """Decode the event topics into (landed, quarantine).
+
+    ``landed`` has one row per event id, from the copy appended first (append
+    timestamp, then topic, partition, offset); types outside the five are
+    landed as they are. ``quarantine`` holds undecodable records and records
+    without an event id, with their raw bytes and error kind. Redelivered
+    copies and reruns over the same records leave the landed rows unchanged.
+    """
+    return split_landing(decode_event_topics(records, topics))
+
+
 def merge_events(existing: DataFrame | None, landed: DataFrame) -> DataFrame:
     """Merge newly landed events into an event table by event id: a row that
     is already there stays unless the new copy was appended earlier."""
@@ -152,10 +169,15 @@ def merge_events(existing: DataFrame | None, landed: DataFrame) -> DataFrame:
 def land_topic_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land the four event topics into one typed event table, one row per
     event id, quarantining bad records; return the table."""
-    landed, bad = land_events(_records(spark, base_dir))
+    # Both outputs come from one decode: keep it on disk while writing them.
+    decoded = decode_event_topics(_records(spark, base_dir)).persist(StorageLevel.DISK_ONLY)
+    landed, bad = split_landing(decoded)
     root = run_dir(spark, "land_topic_events")
-    bad.write.parquet(f"{root}/quarantine")
-    landed.write.parquet(f"{root}/events")
+    try:
+        bad.write.parquet(f"{root}/quarantine")
+        landed.write.parquet(f"{root}/events")
+    finally:
+        decoded.unpersist()
     return spark.read.parquet(f"{root}/events").select(*LANDED_COLUMNS)
 
 
