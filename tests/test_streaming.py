@@ -156,3 +156,21 @@ def test_publisher_runs_on_a_one_second_trigger(spark, sf0001, scratch):
     got = spark.read.parquet(f"{scratch}/topics")
     want = producer.publish_order_lifecycles(spark, sf0001)
     assert got.count() == want.count()
+
+
+def test_subscribe_topics_as_a_stream(spark, sf0001, scratch):
+    from dabba.sources.topics import subscribe_topics
+
+    stream = stream_parquet(spark, f"{sf0001}/topic_records.parquet", RECORD_SCHEMA)
+    q = (
+        subscribe_topics(stream, ["orders", "payments"])
+        .writeStream.format("parquet")
+        .option("path", f"{scratch}/out")
+        .option("checkpointLocation", f"{scratch}/ck")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    got = spark.read.parquet(f"{scratch}/out")
+    want = consumer.subscribe_topics(spark, sf0001)
+    _same(got, want, want.columns)
