@@ -1,100 +1,82 @@
 """Streaming publisher: order feed -> lifecycle events -> topic records.
 
 Each lifecycle step of an order is published once, the first time a feed row
-of that order carries the step's time. Spark keeps, per order id, which steps
-have been published (five bits of state in the checkpointed state store).
-Within a micro-batch the earliest version wins (ties: larger price, then
-larger rating), as in the batch publisher, so a stream read in ``updated_at``
-order publishes exactly the records the batch job writes.
-
-Per-order state is the one place where Python runs per group: Spark has no
-built-in "emit once per key" operator that also picks the earliest row of a
-micro-batch. The function only compares a handful of rows per order.
+of that order carries the step's time. Within that micro-batch the earliest
+version wins (ties: larger price, then larger rating), as in the batch
+publisher, so a stream read in ``updated_at`` order publishes exactly the
+records the batch job writes.
+
+The state is a native streaming aggregation keyed by (order id, step), in
+update mode: it keeps the best candidate event (``min_by``) and the first and
+last micro-batch times that touched the key (``current_timestamp()`` is the
+micro-batch time in a streaming query, recorded in the offset log and
+restored on replay). A key is published in the micro-batch where both times
+are equal, that is the batch that first saw it; a later version touches the
+key again but is never republished. No Python runs per order.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from dabba.operators import events as ev
 from dabba.plans.producer import lifecycle_records, quarantined_feed_rows
-from dabba.schema import ORDER_FEED_SCHEMA, WIDE_FIELDS
+from dabba.schema import ORDER_FEED_SCHEMA, WIDE_COLUMNS
 from dabba.session import run_dir, use_utc
 from dabba.sources.tables import stream_table
-from dabba.streaming.runner import start
-
-CANDIDATE_SCHEMA = T.StructType(
-    [T.StructField("step", T.IntegerType()), T.StructField("updated_at", T.TimestampType())]
-    + [T.StructField(n, t) for n, t in WIDE_FIELDS]
-    + [T.StructField("source_price", T.DoubleType()), T.StructField("source_rating", T.IntegerType())]
-)
-EVENT_SCHEMA = T.StructType([f for f in CANDIDATE_SCHEMA.fields if not f.name.startswith("source_")])
-STATE_SCHEMA = T.StructType([T.StructField("published", T.IntegerType())])
+from dabba.streaming.runner import start, write_batch
 
-# The per-order function runs in Python workers; ship it by value so workers
-# need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+EVENT_COLUMNS = ("order_id", "step", "updated_at") + tuple(c for c in WIDE_COLUMNS if c != "order_id")
 
 
-def _first_unpublished(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    published = state.get[0] if state.exists else 0
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows[[(published >> int(s)) & 1 == 0 for s in rows["step"]]]
-    if rows.empty:
-        return
-    rows = rows.assign(
-        _p=rows["source_price"].fillna(float("-inf")),
-        _r=rows["source_rating"].astype("float64").fillna(float("-inf")),
+def candidate_state(feed: DataFrame) -> DataFrame:
+    """Per (order id, step): the best candidate event so far and the first and
+    last micro-batch times that touched the key."""
+    candidates = ev.order_lifecycle(feed, carry=("price", "rating"))
+    big = F.lit(float("inf"))
+    ordering = F.struct(
+        F.col("updated_at"),
+        F.coalesce(-F.col("source_price"), big),
+        F.coalesce(-F.col("source_rating").cast("double"), big),
     )
-    best = (
-        rows.sort_values(["step", "updated_at", "_p", "_r"], ascending=[True, True, False, False], kind="mergesort")
-        .groupby("step", sort=True)
-        .head(1)
+    payload = F.struct(*[F.col(c) for c in EVENT_COLUMNS if c not in ("order_id", "step")])
+    seen = candidates.withColumn("_seen", F.current_timestamp())
+    return seen.groupBy("order_id", "step").agg(
+        F.min_by(payload, ordering).alias("e"),
+        F.min("_seen").alias("_first_seen"),
+        F.max("_seen").alias("_last_seen"),
     )
-    for s in best["step"]:
-        published |= 1 << int(s)
-    state.update((published,))
-    yield best[[f.name for f in EVENT_SCHEMA.fields]]
 
 
-def first_publications(feed: DataFrame) -> DataFrame:
-    """Lifecycle events of a streaming feed, each (order id, step) once."""
-    candidates = ev.order_lifecycle(feed, carry=("price", "rating"))
-    return candidates.groupBy("order_id").applyInPandasWithState(
-        _first_unpublished, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+def new_publications(state_rows: DataFrame) -> DataFrame:
+    """The events of keys first seen in this micro-batch."""
+    fresh = state_rows.where(F.col("_first_seen") == F.col("_last_seen"))
+    return fresh.select("order_id", "step", *[F.col(f"e.{c}").alias(c) for c in EVENT_COLUMNS[2:]])
 
 
-def publish_stream(feed: DataFrame, topics_root: str, quarantine_root: str, checkpoint: str, available_now: bool = True):
+def publish_stream(
+    feed: DataFrame, topics_root: str, quarantine_root: str, checkpoint: str, available_now: bool = True
+) -> list[StreamingQuery]:
     """Publish a streaming order feed as routed, keyed JSON records into a
-    topic folder partitioned by topic (Spark's file sink: exactly-once).
-    Feed rows without an order id go to the quarantine."""
-    records = lifecycle_records(first_publications(feed))
-    q1 = (
-        records.writeStream.format("parquet")
-        .option("path", topics_root)
-        .option("checkpointLocation", f"{checkpoint}/topics")
-        .partitionBy("topic")
-        .outputMode("append")
+    topic folder (one folder per micro-batch, partitioned by topic; a retried
+    batch replaces its own folder). Feed rows without an order id go to the
+    quarantine."""
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        records = lifecycle_records(new_publications(batch))
+        write_batch(records, topics_root, batch_id, partition_by=("topic",))
+
+    q1 = start(
+        candidate_state(feed), f"{checkpoint}/topics", on_batch, available_now=available_now, output_mode="update"
     )
-    q1 = q1.trigger(availableNow=True) if available_now else q1.trigger(processingTime="1 second")
-    bad = quarantined_feed_rows(feed)
     q2 = start(
-        bad,
+        quarantined_feed_rows(feed),
         f"{checkpoint}/quarantine",
-        lambda b, i: b.write.mode("overwrite").parquet(f"{quarantine_root}/batch_id={i}"),
+        lambda b, i: write_batch(b, quarantine_root, i),
         available_now=available_now,
     )
-    q1 = q1.start()
-    return q1, q2
+    return [q1, q2]
 
 
 def stream_publish_lifecycles(spark: SparkSession, base_dir: str) -> DataFrame:
