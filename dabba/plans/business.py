@@ -129,13 +129,15 @@ def payment_method_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- dishes
 
 
-def _dish_entries(spark: SparkSession, base_dir: str) -> DataFrame:
-    """(order_id, dish) for every dish entry of every placement, trimmed."""
+def _dish_entries(spark: SparkSession, base_dir: str, with_user: bool = False) -> DataFrame:
+    """(order_id, dish) for every dish entry of every placement, trimmed;
+    with ``with_user`` also the placement's user id."""
     p = placed(spark, base_dir).where(F.col("items").isNotNull())
+    carried = ["order_id", "user_id"] if with_user else ["order_id"]
     return (
-        p.select("order_id", F.explode("items").alias("dish"))
+        p.select(*carried, F.explode("items").alias("dish"))
         .where(F.col("dish").isNotNull())
-        .select("order_id", F.regexp_replace("dish", r"^\s+|\s+$", "").alias("dish"))
+        .select(*carried, F.regexp_replace("dish", r"^\s+|\s+$", "").alias("dish"))
     )
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dabba.functions.keys import is_blank
 from dabba.operators.dedupe import first_per_key
 from dabba.schema import EVENT_TYPES, ORDER_FEED_COLUMNS, STEP_TIME_COLUMNS
 from dabba.session import run_dir, use_utc
