@@ -137,3 +137,23 @@ def test_models_after_observed_metrics(spark, sf0001, scratch):
     write_records(recs, f"{scratch}/topics")
     for job in (models.rating_model, models.delivery_time_model, models.dish_recommendations, models.user_segments):
         job(spark, sf0001).write.format("noop").mode("overwrite").save()
+
+
+def test_forecast_is_the_slot_mean_over_history(spark, sf0001):
+    import datetime as dt
+
+    fc = {(r["city_key"], r["hour_start"]): r["forecast_orders"] for r in models.order_volume_forecast(spark, sf0001).collect()}
+    hours = [(r["city_key"], r["timestamp"].replace(minute=0, second=0, microsecond=0)) for r in placed(spark, sf0001).collect()]
+    first = min(h for _, h in hours)
+    last = max(h for _, h in hours)
+    occ = {}
+    h = first
+    while h <= last:
+        occ[(h.weekday(), h.hour)] = occ.get((h.weekday(), h.hour), 0) + 1
+        h += dt.timedelta(hours=1)
+    totals = {}
+    for city, h in hours:
+        totals[(city, h.weekday(), h.hour)] = totals.get((city, h.weekday(), h.hour), 0) + 1
+    for (city, h), value in fc.items():
+        want = totals.get((city, h.weekday(), h.hour), 0) / occ[(h.weekday(), h.hour)]
+        assert math.isclose(value, want), (city, h)
