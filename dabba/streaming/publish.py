@@ -26,6 +26,7 @@ from dabba.plans.producer import lifecycle_records, quarantined_feed_rows
 from dabba.schema import ORDER_FEED_SCHEMA, WIDE_COLUMNS
 from dabba.session import run_dir, use_utc
 from dabba.sources.tables import stream_table
+from dabba.sources.topics import publish_kafka
 from dabba.streaming.runner import start, write_batch
 
 EVENT_COLUMNS = ("order_id", "step", "updated_at") + tuple(c for c in WIDE_COLUMNS if c != "order_id")
@@ -57,15 +58,25 @@ def new_publications(state_rows: DataFrame) -> DataFrame:
 
 
 def publish_stream(
-    feed: DataFrame, topics_root: str, quarantine_root: str, checkpoint: str, available_now: bool = True
+    feed: DataFrame,
+    topics_root: str,
+    quarantine_root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    kafka: dict[str, str] | None = None,
 ) -> list[StreamingQuery]:
     """Publish a streaming order feed as routed, keyed JSON records into a
     topic folder (one folder per micro-batch, partitioned by topic; a retried
-    batch replaces its own folder). Feed rows without an order id go to the
-    quarantine."""
+    batch replaces its own folder), or to Kafka when ``kafka`` connection
+    options are given (see ``kafka_options``; a retried batch may publish
+    again, and the stable event ids let consumers drop the repeats). Feed
+    rows without an order id go to the quarantine."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         records = lifecycle_records(new_publications(batch))
-        write_batch(records, topics_root, batch_id, partition_by=("topic",))
+        if kafka is not None:
+            publish_kafka(records, kafka)
+        else:
+            write_batch(records, topics_root, batch_id, partition_by=("topic",))
 
     q1 = start(
         candidate_state(feed), f"{checkpoint}/topics", on_batch, available_now=available_now, output_mode="update"
