@@ -189,6 +189,10 @@ def first_error(errors: DataFrame) -> None:
 
 # --------------------------------------------------------------------------- schemaless decoding
 
+# End marker appended after a value before parsing it (a string no producer sends).
+_SENTINEL = "\u0001end of record\u0001"
+_SENTINEL_JSON = "\\u0001end of record\\u0001"
+
 
 def decode_variant(records: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
     """Decode values of any JSON shape into ``doc`` text, keeping every field.
@@ -199,15 +203,19 @@ def decode_variant(records: DataFrame, keep: tuple[str, ...] = ("topic", "partit
     fields as text when present.
     """
     text = F.col("value").cast("string")
-    # Wrapping the text as the only element of an array makes the parser reject
-    # text after the first complete value.
-    wrapped = F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit("]")))
-    staged = records.select(*keep, "value", text.alias("_t"), parse_once(wrapped, "_w"))
-    single = F.call_function("json_array_length", F.concat(F.lit("["), F.col("_t"), F.lit("]"))) == F.lit(1)
+    # The parser stops after the first complete value and ignores the rest.
+    # Parsing the text as the first element of an array whose second element
+    # is a sentinel makes any trailing text visible: the result must be an
+    # array of exactly two elements ending with the sentinel.
+    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_SENTINEL_JSON}"]'))
+    staged = records.select(*keep, "value", text.alias("_t"), parse_once(F.call_function("try_parse_json", wrapped), "_w"))
+    whole = (F.call_function("json_array_length", F.concat(F.lit("["), F.col("_t"), F.lit(f',"{_SENTINEL_JSON}"]'))) == F.lit(2)) & (
+        F.call_function("try_variant_get", F.col("_w"), F.lit("$[1]"), F.lit("string")) == F.lit(_SENTINEL)
+    )
     err = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(~F.call_function("is_valid_utf8", F.col("_t")), F.lit("invalid_utf8"))
-        .when(F.col("_w").isNull() | ~single, F.lit("malformed"))
+        .when(F.col("_w").isNull() | ~F.coalesce(whole, F.lit(False)), F.lit("malformed"))
     )
     v = F.call_function("try_variant_get", F.col("_w"), F.lit("$[0]"), F.lit("variant"))
     staged = staged.select(*keep, "_t", err.alias("error"), v.alias("_v"))

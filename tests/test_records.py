@@ -59,10 +59,24 @@ def test_legacy_placement_decodes(spark):
 
 
 def test_variant_edge_cases(spark):
-    values = [b'{"event_id":"a"} x', b"42", b"[1,2]", b'{"x":NaN}', b'{"a":1,"a":2}', b'{"event_id":"a","coupon":"X"}', b"null", b""]
+    values = [
+        b'{"event_id":"a"} x',
+        b"42",
+        b"[1,2]",
+        b'{"x":NaN}',
+        b'{"a":1,"a":2}',
+        b'{"event_id":"a","coupon":"X"}',
+        b"null",
+        b"",
+        b"1] [2",
+        b"1, 2",
+        b' "s" ',
+    ]
     out = decode_variant(_records(spark, values)).orderBy("offset").collect()
-    assert [r["error"] for r in out] == ["malformed", None, None, "malformed", "malformed", None, None, "malformed"]
-    assert [r["kind"] for r in out] == [None, "number", "array", None, None, "object", "null", None]
+    assert [r["error"] for r in out] == [
+        "malformed", None, None, "malformed", "malformed", None, None, "malformed", "malformed", "malformed", None
+    ]
+    assert [r["kind"] for r in out] == [None, "number", "array", None, None, "object", "null", None, None, None, "string"]
     assert json.loads(out[5]["doc"]) == {"event_id": "a", "coupon": "X"}
 
 
