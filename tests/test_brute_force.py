@@ -106,3 +106,97 @@ def test_stream_payment_timeout_alerts(spark, sf001):
     assert set(got) == set(want)
     for oid, (at, deadline, later) in want.items():
         assert (got[oid]["placed_at"], got[oid]["deadline"], got[oid]["paid_later"]) == (at, deadline, later)
+
+
+def _earliest(evs, etype):
+    cands = [e for e in evs if e["event_type"] == etype]
+    return min(cands, key=lambda e: (e["timestamp"], e["event_id"])) if cands else None
+
+
+def _city_key(city):
+    if city is None:
+        return None
+    c = city.strip(" ").lower()
+    return c or None
+
+
+def test_stream_delivery_sla_alerts(spark, sf001):
+    got = {r["order_id"]: r for r in jobs.stream_delivery_sla_alerts(spark, sf001).collect()}
+    want = {}
+    for oid, evs in _order_events(spark, sf001, ("orders", "deliveries")).items():
+        placed = [e["timestamp"] for e in evs if e["event_type"] == "order_placed"]
+        if not placed:
+            continue
+        at = min(placed)
+        delivered = [e["timestamp"] for e in evs if e["event_type"] == "order_delivered"]
+        if not any(at <= t <= at + dt.timedelta(minutes=45) for t in delivered):
+            assigned = _earliest(evs, "driver_assigned")
+            want[oid] = (at, min(delivered) if delivered else None, assigned["driver_id"] if assigned else None)
+    assert set(got) == set(want)
+    for oid, w in want.items():
+        assert (got[oid]["placed_at"], got[oid]["delivered_at"], got[oid]["driver_id"]) == w
+
+
+def test_stream_restaurant_ratings(spark, sf001):
+    per = {}
+    for oid, evs in _order_events(spark, sf001, ("orders", "ratings")).items():
+        placed, rated = _earliest(evs, "order_placed"), _earliest(evs, "rating_given")
+        if placed and rated and placed["restaurant_id"] is not None and rated["rating"] is not None and 1 <= rated["rating"] <= 5:
+            per.setdefault(placed["restaurant_id"], []).append(rated["rating"])
+    got = {r["restaurant_id"]: r for r in jobs.stream_restaurant_ratings(spark, sf001).collect()}
+    assert set(got) == set(per)
+    for rid, rs in per.items():
+        assert got[rid]["rated"] == len(rs) and abs(got[rid]["avg_rating"] - sum(rs) / len(rs)) < 1e-9
+
+
+def test_stream_revenue_by_city(spark, sf001):
+    per = {}
+    for oid, evs in _order_events(spark, sf001, ("orders",)).items():
+        p = _earliest(evs, "order_placed")
+        if p:
+            n, g = per.get(_city_key(p["city"]), (0, None))
+            price = p["price"]
+            per[_city_key(p["city"])] = (n + 1, g if price is None else (price if g is None else g + price))
+    got = {r["city_key"]: r for r in jobs.stream_revenue_by_city(spark, sf001).collect()}
+    assert set(got) == set(per)
+    for k, (n, g) in per.items():
+        assert got[k]["orders"] == n
+        assert (got[k]["gross"] is None and g is None) or abs(got[k]["gross"] - g) < 1e-6
+
+
+def test_stream_join_orders_payments(spark, sf001):
+    firsts = _first_copies(spark, sf001, ("orders", "payments"))
+    placed = [ev for _, _, ev in firsts.values() if ev["event_type"] == "order_placed" and ev["order_id"] is not None]
+    paid = [ev for _, _, ev in firsts.values() if ev["event_type"] == "payment_done" and ev["order_id"] is not None]
+    by_order = {}
+    for q in paid:
+        by_order.setdefault(q["order_id"], []).append(q)
+    want = set()
+    for p in placed:
+        for q in by_order.get(p["order_id"], []):
+            if p["timestamp"] <= q["timestamp"] <= p["timestamp"] + dt.timedelta(hours=1):
+                want.add((p["event_id"], q["event_id"]))
+    got = {(r["placed_event_id"], r["payment_event_id"]) for r in jobs.stream_join_orders_payments(spark, sf001).collect()}
+    assert got == want
+
+
+def test_publish_order_lifecycles_picks_earliest_version(spark, sf001):
+    feed = [r for r in spark.read.parquet(f"{sf001}/placed_orders.parquet").collect() if r["order_id"] is not None]
+    times = ("placed_at", "paid_at", "assigned_at", "delivered_at", "rated_at")
+    best = {}
+    for r in feed:
+        for step, col in enumerate(times):
+            if r[col] is None:
+                continue
+            rank = (r["updated_at"], -(r["price"] if r["price"] is not None else float("-inf")),
+                    -(r["rating"] if r["rating"] is not None else float("-inf")))
+            key = (r["order_id"], step)
+            if key not in best or rank < best[key][0]:
+                best[key] = (rank, r)
+    got = {(r["order_id"], r["step"]): json.loads(bytes(r["value"])) for r in producer.publish_order_lifecycles(spark, sf001).collect()}
+    assert set(got) == set(best)
+    for (oid, step), (_, r) in best.items():
+        ts = dt.datetime.fromisoformat(got[(oid, step)]["timestamp"]).replace(tzinfo=None)
+        assert ts == r[times[step]]
+        if step == 4:
+            assert got[(oid, step)]["rating"] == r["rating"]
