@@ -5,6 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
+
+import pytest
 
 from dabba.plans import consumer, producer
 from dabba.schema import EVENT_TYPES, WIDE_COLUMNS
@@ -14,6 +17,11 @@ from tests.test_records import brute_decode
 TOPICS = ("orders", "payments", "deliveries", "ratings")
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf001(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
 def _good_events(spark, base, topics=TOPICS):
     """(record, event) for every decodable record of ``topics``."""
     out = []
