@@ -4,12 +4,20 @@ from __future__ import annotations
 
 import json
 import math
+import os
+
+import pytest
 
 from dabba.plans import topics_health
 from dabba.schema import ENVELOPE_FIELDS, EVENT_TYPES, PAYLOAD_FIELDS
 from tests.test_records import brute_decode
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf001(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
 def _records(spark, sf001):
     return spark.read.parquet(f"{sf001}/topic_records.parquet").collect()
 
