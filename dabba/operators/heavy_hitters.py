@@ -51,8 +51,12 @@ def heavy_hitters(items: DataFrame, column: str, k: int = 1000) -> tuple[DataFra
     ``item, count_estimate`` (at most ``k`` rows; each estimate is at most the
     true count and short of it by at most total / (k + 1)), and a one-row
     frame with the total number of items."""
-    parts = items.select(F.col(column).alias("item")).where(F.col("item").isNotNull()).mapInPandas(
-        _summarise(k), "item string, count long"
+    # At most k + 1 rows per input partition, read three times: cache them.
+    parts = (
+        items.select(F.col(column).alias("item"))
+        .where(F.col("item").isNotNull())
+        .mapInPandas(_summarise(k), "item string, count long")
+        .cache()
     )
     total = parts.where(F.col("item").isNull()).agg(F.sum("count").alias("n"))
     merged = parts.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias("count"))

@@ -24,6 +24,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,7 +68,11 @@ def exact_quantiles(
     aggregates = aggregates or {}
     keys = list(keys)
     names = list(quantiles)
+    # The values are read by the sketch pass and the bracket pass: keep the
+    # rows (callers pass only the keys, the value and what the aggregates
+    # read) on disk rather than recomputing their input.
     base = df.where(F.col(value).isNotNull()).withColumn("_v", F.col(value).cast("double"))
+    base = base.persist(StorageLevel.DISK_ONLY)
     eps = 2.0 / accuracy
     probes = []
     for n in names:

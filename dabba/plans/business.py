@@ -10,6 +10,7 @@ city, days of a city), never over raw events.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -175,7 +176,8 @@ def dish_pairs(spark: SparkSession, base_dir: str, block: int = PAIR_BLOCK) -> D
     """
     entries = _dish_entries(spark, base_dir)
     sets = entries.groupBy("order_id").agg(F.array_sort(F.collect_set("dish")).alias("d"))
-    with_dish = sets.where(F.size("d") >= 1)
+    # Read twice (pairs and the order total): keep it on disk.
+    with_dish = sets.where(F.size("d") >= 1).persist(StorageLevel.DISK_ONLY)
     n = F.size("d")
     small = with_dish.where((n >= 2) & (n <= block)).select(
         F.explode(_pairs_in_blocks(F.col("d"), F.lit(1), n, F.lit(1), n)).alias("p")
@@ -454,7 +456,8 @@ def _customer_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_lifetime_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per customer: orders, spend, first and last order, restaurants used,
     average rating and days since their last order."""
-    orders = _customer_orders(spark, base_dir)
+    # Read twice (the latest day and the per-customer totals): keep it on disk.
+    orders = _customer_orders(spark, base_dir).persist(StorageLevel.DISK_ONLY)
     latest_day = orders.select(F.max(F.to_date("placed_at"))).scalar()
     per = orders.where(~is_blank(F.col("user_id"))).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("orders"),

@@ -184,8 +184,9 @@ def hot_key_report(spark: SparkSession, base_dir: str, min_share: float = 0.01)
     ).select("k.key_column", "k.key_value")
     # Partial aggregation collapses a hot key map-side before the shuffle.
     counts = keyed.groupBy("key_column", "key_value").agg(F.count(F.lit(1)).alias("events"))
-    # One row per key column: at most three rows, so broadcasting it is safe.
-    bases = keyed.groupBy("key_column").agg(F.count(F.lit(1)).alias("_base"))
+    # Totals per key column come from the counts, not from a second pass over
+    # the events; one row per key column, so broadcasting them is safe.
+    bases = counts.groupBy("key_column").agg(F.sum("events").alias("_base"))
     return (
         counts.join(F.broadcast(bases), "key_column")
         .select("key_column", "key_value", "events", (F.col("events") / F.col("_base")).alias("share"))
