@@ -11,7 +11,9 @@ from dabba.operators.records import decode_records as decode, decode_variant, sp
 from dabba.schema import EVENT_TOPICS, RECORD_SCHEMA, WIDE_COLUMNS
 from dabba.session import run_dir, use_utc
 from dabba.sources.tables import read_table, stream_table
-from dabba.sources.topics import received_records as received, replay_time_range, subscribe_topics as subscribe
+from dabba.sources.topics import RECEIVED_FIELDS, replay_time_range
+from dabba.sources.topics import received_records as received
+from dabba.sources.topics import subscribe_topics as subscribe
 from dabba.streaming.runner import drain, write_batch
 
 
@@ -96,6 +98,20 @@ def consume_topic(stream: DataFrame, topic: str, events_root: str, quarantine_ro
     drain(decoded, checkpoint, on_batch)
 
 
+def print_received(stream: DataFrame, checkpoint: str, topic: str = "orders", available_now: bool = True):
+    """Print each decoded event of ``topic`` with the partition it came from
+    to the console, as records arrive; returns the running query."""
+    events = received(stream, topic).select("partition", *RECEIVED_FIELDS)
+    writer = (
+        events.writeStream.format("console")
+        .option("truncate", "false")
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
+    return writer.start()
+
+
 def consume_orders_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Consume the ``orders`` topic as a stream from the earliest record and
     return the received events (partition, offset and the wide fields)."""

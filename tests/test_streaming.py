@@ -174,3 +174,11 @@ def test_subscribe_topics_as_a_stream(spark, sf0001, scratch):
     got = spark.read.parquet(f"{scratch}/out")
     want = consumer.subscribe_topics(spark, sf0001)
     _same(got, want, want.columns)
+
+
+def test_print_received_to_console(spark, sf0001, scratch):
+    stream = stream_parquet(spark, f"{sf0001}/topic_records.parquet", RECORD_SCHEMA)
+    q = consumer.print_received(stream, f"{scratch}/ck")
+    q.awaitTermination()
+    assert q.exception() is None
+    assert sum(p["numInputRows"] for p in q.recentProgress) > 0
