@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dabba.operators.dedupe import first_per_key
-from dabba.operators.records import decode_records as decode, decode_variant, split_errors
+from dabba.operators.records import decode_records as decode, decode_variant, first_error, split_errors
 from dabba.schema import EVENT_TOPICS, RECORD_SCHEMA, WIDE_COLUMNS
 from dabba.session import run_dir, use_utc
 from dabba.sources.tables import read_table, stream_table
@@ -33,16 +33,19 @@ def decode_records_variant(spark: SparkSession, base_dir: str) -> DataFrame:
     return decode_variant(_records(spark, base_dir))
 
 
-def split_errors_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def split_errors_job(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
     """Decode the four event topics; write the good events onward and the bad
     records (raw bytes and error kind) to a quarantine table; return the
-    quarantine."""
+    quarantine. With ``strict`` the job fails on the first bad record and
+    writes nothing."""
     recs = _records(spark, base_dir).where(F.col("topic").isin(list(EVENT_TOPICS)))
     # Both outputs come from one decode: keep it on disk while writing them.
     decoded = decode(recs, keep=("topic", "partition", "offset", "key", "value")).persist(StorageLevel.DISK_ONLY)
     good, errors = split_errors(decoded, EVENT_TOPICS, decoded=True)
     root = run_dir(spark, "split_errors")
     try:
+        if strict:
+            first_error(errors)
         errors.write.parquet(f"{root}/quarantine")
         good.write.partitionBy("topic").parquet(f"{root}/events")
     finally:

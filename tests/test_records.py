@@ -222,3 +222,9 @@ def test_received_records_are_orders_without_errors(spark, sf001):
     recs = spark.read.parquet(f"{sf001}/topic_records.parquet").where(F.col("topic") == "orders")
     expected = sum(1 for r in recs.select("value").collect() if brute_decode(r["value"])[0] is None)
     assert got.count() == expected
+
+
+def test_split_errors_strict_mode_fails_on_first_bad_record(spark, sf001):
+    with pytest.raises(ValueError, match="bad record at"):
+        consumer.split_errors_job(spark, sf001, strict=True)
+    assert consumer.split_errors_job(spark, sf001).count() > 0
