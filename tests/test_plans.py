@@ -74,3 +74,19 @@ def test_write_records_reports_counts_and_refuses_streaming_folders(spark, sf000
         assert "streaming sink" in str(e)
     else:
         raise AssertionError("a batch append into a streaming sink folder was accepted")
+
+
+def test_unrouted_publish_fails_and_commits_nothing(spark, sf0001, scratch):
+    import os
+
+    from dabba.plans.producer import publish_events
+
+    log = spark.read.parquet(f"{sf0001}/event_log.parquet").select(*WIDE_COLUMNS)
+    try:
+        publish_events(log, f"{scratch}/topics")
+    except Exception as e:
+        assert "no route for event type" in str(e)
+    else:
+        raise AssertionError("an unrouted event type was published")
+    written = [f for _, _, files in os.walk(f"{scratch}/topics") for f in files if f.endswith(".parquet")]
+    assert written == []

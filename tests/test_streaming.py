@@ -182,3 +182,15 @@ def test_print_received_to_console(spark, sf0001, scratch):
     q.awaitTermination()
     assert q.exception() is None
     assert sum(p["numInputRows"] for p in q.recentProgress) > 0
+
+
+def test_join_restarts_equal_batch(spark, sf0001, scratch):
+    recs = spark.read.parquet(f"{sf0001}/topic_records.parquet")
+    parts = _write_parts(recs, f"{scratch}/parts", "timestamp", 3)
+    inbox, root = f"{scratch}/inbox", f"{scratch}/join"
+    for upto in (1, 2, 3, 3):
+        _feed_in(spark, scratch, inbox, parts, upto)
+        jobs.run_join(stream_parquet(spark, inbox, RECORD_SCHEMA, max_files_per_trigger=1), root)
+    got = spark.read.parquet(f"{root}/pairs")
+    want = jobs.join_orders_payments(jobs.decoded_events(recs, ["orders"]), jobs.decoded_events(recs, ["payments"]))
+    _same(got, want, want.columns)
