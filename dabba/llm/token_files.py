@@ -268,8 +268,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     )
                     doc = stop
 
-    tasks = max(1, files.count())
-    return files.repartition(tasks, "path").mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return files.repartition(max(1, files.count())).mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_file_report(spark: SparkSession, base_dir: str, tokenizer_path: str | None = None) -> DataFrame:

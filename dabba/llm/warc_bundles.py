@@ -203,7 +203,8 @@ def read_bundles(index: DataFrame) -> DataFrame:
                 for number in range(len(bundle.frames)):
                     yield pa.RecordBatch.from_pylist(list(parse_records(bundle.frame(number))), schema)
 
-    return index.select("path").distinct().mapInArrow(run, RECORD_SCHEMA)
+    bundles = index.select("path").distinct()
+    return bundles.repartition(max(1, bundles.count())).mapInArrow(run, RECORD_SCHEMA)
 
 
 def fetch_pages(index: DataFrame, wanted: DataFrame) -> DataFrame:
