@@ -16,6 +16,8 @@ WIDTHS = np.array([0, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 ESCAPE = 15
 BLOCK = 4096
 PADDED = BLOCK + int(COUNTS[0])
+#: Bits of each number of up to 16 bits.
+BIT_LENGTHS = np.frexp(np.arange(1 << 16, dtype=np.float64))[1].astype(np.uint8)
 
 
 def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -28,7 +30,9 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     whole[: len(ids)] = ids
     padded[:, :BLOCK] = whole.reshape(blocks, BLOCK)
     flat = padded.ravel()
-    bits = np.frexp(flat.astype(np.float64))[1].astype(np.uint8)
+    bits = np.where(flat >> np.uint64(16), 0, BIT_LENGTHS[flat & np.uint64(0xFFFF)])
+    wide = np.flatnonzero(flat >> np.uint64(16))
+    bits[wide] = np.frexp(flat[wide].astype(np.float64))[1]
 
     # The densest selector that fits at each position: widest[i] is the widest of the next `reach` ids.
     selector = np.full(len(flat), ESCAPE, dtype=np.uint8)
@@ -39,25 +43,29 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             ahead = np.zeros_like(widest)
             ahead[:-step] = widest[step:]
             widest, reach = np.maximum(widest, ahead), reach + step
-        selector[widest <= WIDTHS[s]] = s
+        np.copyto(selector, s, where=widest <= WIDTHS[s])
 
     # Walk all blocks side by side from word to word.
     lengths = np.full(blocks, BLOCK)
     lengths[-1] = len(ids) - (blocks - 1) * BLOCK
-    at, base, steps = np.zeros(blocks, dtype=np.int64), np.arange(blocks) * PADDED, []
-    active = np.arange(blocks)
-    while len(active):
-        here = base[active] + at[active]
-        steps.append(here)
-        at[active] += COUNTS[selector[here]]
-        active = active[at[active] < lengths[active]]
-    starts = np.sort(np.concatenate(steps))
+    begins = np.zeros(len(flat), dtype=bool)
+    at = np.arange(blocks) * PADDED
+    ends = at + lengths
+    while len(at):
+        begins[at] = True
+        at = at + COUNTS[selector[at]]
+        if (inside := at < ends).sum() < len(at):
+            at, ends = at[inside], ends[inside]
+    starts = np.flatnonzero(begins)
     chosen = selector[starts]
     words = chosen.astype(np.uint64) << np.uint64(60)
-    for s in np.unique(chosen[chosen > 1]):
+    for s in range(2, len(COUNTS)):
         own = np.flatnonzero(chosen == s)
-        for k in range(COUNTS[s]):
-            words[own] |= flat[starts[own] + k] << np.uint64(k * WIDTHS[s])
+        if len(own):
+            first, packed = starts[own], words[own]
+            for k in range(COUNTS[s]):
+                packed |= flat[first + k] << np.uint64(k * WIDTHS[s])
+            words[own] = packed
     return words, np.bincount(starts // PADDED, minlength=blocks)
 
 

@@ -19,7 +19,7 @@ import os
 import re
 import uuid
 import zlib
-from itertools import chain
+from array import array
 
 import numpy as np
 import pandas as pd
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dabba.llm import simple8b
-from dabba.llm.batches import factorize, materialise, offsets, text_slices
+from dabba.llm.batches import materialise, offsets, text_slices
 from dabba.llm.storage import open_input, open_output
 from dabba.session import run_dir
 from dabba.sources.tables import read_table
@@ -41,6 +41,7 @@ READ_IDS = 1 << 20
 LAST_LATIN = "\u024f"
 MARKS = ".,;:!?"
 INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
+LINE_BREAK = re.compile(r"(?<=\S)\n(?=[A-Za-zÀ-ÖØ-öø-ÿ])")
 
 
 def _byte_symbols() -> dict[int, str]:
@@ -50,88 +51,79 @@ def _byte_symbols() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+class KnownParts(dict):
+    """Ids of parts of text, found when first asked for; None if a part must not be coded alone.
+
+    ``before`` is what stands before each part: a space or nothing. Most parts
+    are letters, perhaps with punctuation marks or a line break behind. The
+    split pattern of the vocabulary cuts there, so they go straight to the model.
+    """
+
+    def __init__(self, tokenizer, before: str):
+        super().__init__()
+        self.tokenizer, self.model, self.before = tokenizer, tokenizer.model, before
+        self.symbols = _byte_symbols()
+        self.space = self.symbols[32] if before else ""
+        self.marks = {"": b""}
+
+    def _one_split(self, text: str, space: str = "") -> bytes:
+        """Ids of text that the split pattern leaves whole."""
+        symbols = text if text.isascii() and text.isprintable() else text.encode().decode("latin-1").translate(self.symbols)
+        return array("I", [t.id for t in self.model.tokenize(space + symbols)]).tobytes()
+
+    def __missing__(self, part: str) -> bytes | None:
+        word = part.rstrip(MARKS)
+        if word.isalpha() and (word.isascii() or max(word) <= LAST_LATIN):
+            behind = part[len(word) :]
+            if behind not in self.marks:
+                self.marks[behind] = self._one_split(behind)
+            ids = (self[word] if behind else self._one_split(word, self.space)) + self.marks[behind]
+        elif self.before and (not part or part[0].isspace() or part[-1].isspace()):
+            ids = None
+        else:
+            ids = array("I", self.tokenizer.encode(self.before + part, add_special_tokens=False).ids).tobytes()
+        self[part] = ids
+        return ids
+
+
 class BatchTokenizer:
     """Whole texts through a byte-level BPE, each distinct word once.
 
     No token spans a single space between two other characters and the character
-    before it, so a text's ids are those of its parts cut there. Ids of up to
-    ``most_words`` words are kept between batches.
+    before it, and none a single line break and the letter behind it, so a
+    text's ids are those of its parts cut there. Ids of up to ``most_parts``
+    parts are kept between batches.
     """
 
-    def __init__(self, path: str, most_words: int = 600_000):
+    def __init__(self, path: str, most_parts: int = 800_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.most_words = most_words
-        self.symbols = _byte_symbols()
-        self.known: dict[str, list[int] | None] = {}
-
-    def _one_split(self, text: str) -> list[int]:
-        """Ids of text that the tokenizer's split pattern leaves whole."""
-        symbols = text if text.isascii() else text.encode().decode("latin-1").translate(self.symbols)
-        return [t.id for t in self.tokenizer.model.tokenize(symbols.replace(" ", self.symbols[32]))]
-
-    def _learn(self, parts: list[str]) -> None:
-        """Ids of parts that follow a space; none if the cut beside them isn't safe.
-
-        Most parts are letters, perhaps with punctuation marks behind. The split
-        pattern cuts those between the two, so they go straight to the model.
-        """
-        known, rest = self.known, []
-        for part in parts:
-            word = part.rstrip(MARKS)
-            if word.isalpha() and max(word) <= LAST_LATIN:
-                ids = known.get(word) or self._one_split(" " + word)
-                if len(word) < len(part):
-                    ids = ids + self._one_split(part[len(word) :])
-                known[part] = ids
-            elif not part or part[0].isspace() or part[-1].isspace():
-                known[part] = None
-            else:
-                rest.append(part)
-        for part, coded in zip(rest, self.tokenizer.encode_batch([f" {p}" for p in rest], add_special_tokens=False)):
-            known[part] = coded.ids
+        self.most_parts = most_parts
+        self.bare, self.spaced = KnownParts(self.tokenizer, ""), KnownParts(self.tokenizer, " ")
+
+    def _text(self, text: str) -> bytes:
+        lines = []
+        for number, line in enumerate(LINE_BREAK.split(text)):
+            parts = line.split(" ")
+            ids = [*map(self.spaced.__getitem__, parts[1:])]
+            if None in ids:  # white space beside a space: cut with more care
+                parts = INNER_SPACE.split(line)
+                ids = [self.spaced[p] or self._whole(" " + p) for p in parts[1:]]
+            lines += [self.bare["\n"]] * (number > 0) + [self.bare[parts[0]], *ids]
+        return b"".join(lines)
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the number of ids of each."""
-        parts, counts = [], np.zeros(len(texts), dtype=np.int64)
-        for i, text in enumerate(texts):
-            own = text.split(" ")
-            parts += own
-            counts[i] = len(own)
-        codes, distinct = factorize(parts)
-        if len(self.known) + len(distinct) > self.most_words:
-            self.known.clear()
-        self._learn([p for p in distinct if p not in self.known])
-        ids = [self.known[p] for p in distinct]
-        unsafe = np.array([x is None for x in ids])
-        starts = offsets(counts)
-        firsts = [parts[s] for s in starts[:-1]]
-        # Texts with runs of spaces, or white space beside a space, are cut with more care.
-        careful = np.flatnonzero(np.add.reduceat(unsafe[codes], starts[:-1]) > 0) if len(texts) else []
-        whole = {}
-        for i in careful:
-            cut = INNER_SPACE.split(texts[i])
-            coded = self.tokenizer.encode_batch([cut[0], *(f" {c}" for c in cut[1:])], add_special_tokens=False)
-            whole[i] = list(chain.from_iterable(c.ids for c in coded))
-        begin = [c.ids for c in self.tokenizer.encode_batch(firsts, add_special_tokens=False)]
-
-        # Lay out the parts: those of the vocabulary of distinct words, then first words and whole texts.
-        table = [x or [] for x in ids] + begin + list(whole.values())
-        codes = codes.astype(np.int64)
-        codes[starts[:-1]] = len(ids) + np.arange(len(texts))
-        keep = np.ones(len(codes), dtype=bool)
-        for k, i in enumerate(whole):
-            codes[starts[i]] = len(ids) + len(begin) + k
-            keep[starts[i] + 1 : starts[i + 1]] = False
-        sizes = np.array([len(x) for x in table], dtype=np.int64)
-        flat, at = np.fromiter(chain.from_iterable(table), np.uint32, int(sizes.sum())), offsets(sizes)
-        doc, codes = np.repeat(np.arange(len(texts)), counts)[keep], codes[keep]
-        lengths = sizes[codes]
-        inside = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        totals = np.bincount(doc, weights=lengths, minlength=len(texts)).astype(np.int64)
-        return flat[np.repeat(at[codes], lengths) + inside], totals
+        for known in (self.bare, self.spaced):
+            if len(known) > self.most_parts:
+                known.clear()
+        ids = [self._text(t) for t in texts]
+        return np.frombuffer(b"".join(ids), dtype=np.uint32), np.array([len(x) // 4 for x in ids], dtype=np.int64)
 
 
 _TOKENIZERS: dict[str, BatchTokenizer] = {}
