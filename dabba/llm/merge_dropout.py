@@ -1,8 +1,8 @@
 """SentencePiece BPE encoding with seeded merge dropout, and decoding.
 
-Candidate merges wait in an agenda by score. One that comes up is skipped if a
-keyed hash of the word and of the merge's place falls below the dropout rate. The
-same seed and text always give the same ids; other seeds give other
+Candidate merges wait in an agenda by score. One that comes up is skipped if its
+byte of a keyed hash of the word falls below the dropout rate (in steps of 1/256).
+The same seed and text always give the same ids; other seeds give other
 segmentations, and all of them decode to the text itself. Documents are dealt over
 ``VARIANTS`` seeds by a hash of their text, so a word is cut in different ways
 within one corpus too. At rate 0 the ids are those of the sentencepiece library.
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -23,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from xxhash import xxh3_128_digest, xxh64_intdigest
 
 from dabba.llm.batches import text_slices
 from dabba.sources.tables import read_table
@@ -34,7 +35,20 @@ VARIANTS = 2
 SPACE = "▁"
 #: Spaces and the word behind them; no piece of the vocabulary reaches from a word into the next space.
 WORD = re.compile(" *[^ ]+| +")
-MOST_WORDS = 400_000
+#: Words whose ids a Python worker remembers, about 250 bytes each.
+MOST_WORDS = 1_200_000
+
+
+class SeededWords(dict):
+    """Ids of words under one seed, found when first asked for."""
+
+    def __init__(self, encoder: DropoutEncoder, seed: int):
+        super().__init__()
+        self.encoder, self.seed = encoder, seed
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.encoder.encode_word(word, self.seed)
+        return ids
 
 
 class DropoutEncoder:
@@ -54,13 +68,13 @@ class DropoutEncoder:
         self.rank = {pieces[i].replace(SPACE, " "): r for r, i in enumerate(by_score) if len(pieces[i]) > 1}
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.bytes = {i: p.encode() for p, i in self.ids.items()} | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
-        self.skip_below = int(dropout * (1 << 32))
-        self.known: dict[tuple[int, str], np.ndarray] = {}
+        self.skip_below = round(dropout * 256)
+        self.known: dict[int, SeededWords] = {}
 
-    def _word(self, word: str, seed: int) -> bytes:
+    def encode_word(self, word: str, seed: int) -> bytes:
         """Ids of one word, as packed 32-bit numbers."""
         n, rank = len(word), self.rank
-        key = xxh64_intdigest(word, seed)
+        skip_below, turn, draws = self.skip_below, 0, b""
         #: For each symbol by its start: where it ends (0 once merged into another), and where the one before starts.
         end, before = list(range(1, n + 1)), list(range(-1, n))
         agenda = [(rank[pair], i, i + 1, i + 2) for i in range(n - 1) if (pair := word[i : i + 2]) in rank]
@@ -69,9 +83,11 @@ class DropoutEncoder:
             _, start, middle, stop = heappop(agenda)
             if end[start] != middle or end[middle] != stop:
                 continue
-            if self.skip_below:
-                place = key ^ (start * 0x9E3779B97F4A7C15 + middle * 0xC2B2AE3D27D4EB4F + stop * 0x165667B19E3779F9)
-                if ((place & 0xFFFFFFFFFFFF) * 0xD6E8FEB86659FD93 >> 40) & 0xFFFFFFFF < self.skip_below:
+            if skip_below:
+                if turn == len(draws):
+                    draws += xxh3_128_digest(word, seed + turn)
+                turn += 1
+                if draws[turn - 1] < skip_below:
                     continue
             end[start], end[middle] = stop, 0
             if stop < n:
@@ -90,21 +106,16 @@ class DropoutEncoder:
             else:
                 found += [self.byte_ids[b] for b in piece.encode()]
             at = end[at]
-        return np.array(found, dtype=np.int32).tobytes()
+        return array("i", found).tobytes()
 
     def encode(self, text: str, seed: int = SEED) -> np.ndarray:
         """The ids of a text."""
         if not text:
             return np.zeros(0, dtype=np.int32)
-        parts, known = [], self.known
-        for word in WORD.findall(" " + text):
-            ids = known.get((seed, word))
-            if ids is None:
-                ids = known[seed, word] = self._word(word, seed)
-            parts.append(ids)
-        if len(known) > MOST_WORDS:
-            known.clear()
-        return np.frombuffer(b"".join(parts), dtype=np.int32)
+        if seed not in self.known or sum(map(len, self.known.values())) > MOST_WORDS:
+            self.known = {k: SeededWords(self, k) for k in {*self.known, seed}}
+        known = self.known[seed]
+        return np.frombuffer(b"".join(map(known.__getitem__, WORD.findall(" " + text))), dtype=np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` were made from."""
