@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from dabba.llm.batches import materialise, offsets, text_slices
 
 BLOCK_BYTES = 4 << 20
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 4 << 20
 NO_DOC = np.iinfo(np.int64).max
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                     0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3], dtype=np.uint64)
@@ -160,10 +160,13 @@ def shared_anchors(blocks: DataFrame, alphabet: Alphabet, buckets: int) -> DataF
     def match(batches):
         rows = [r for b in batches for r in zip(b.column("block").to_pylist(), b.column("hashes").to_pylist())]
         if rows:
-            own = [np.frombuffer(h, dtype=np.uint64) for _, h in rows]
-            everything = np.sort(np.concatenate(own))
-            shared = np.unique(everything[1:][everything[1:] == everything[:-1]])
-            found = [(block, np.intersect1d(h, shared).tobytes()) for (block, _), h in zip(rows, own)]
+            hashes = np.concatenate([np.frombuffer(h, dtype=np.uint64) for _, h in rows])
+            ends = offsets([len(h) // 8 for _, h in rows])
+            order = np.argsort(hashes)
+            same = hashes[order[1:]] == hashes[order[:-1]]
+            shared = np.zeros(len(hashes), dtype=bool)
+            shared[order[1:][same]] = shared[order[:-1][same]] = True
+            found = [(block, hashes[a:b][shared[a:b]].tobytes()) for (block, _), a, b in zip(rows, ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["block", "shared"])
 
     return (

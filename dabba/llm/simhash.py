@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from xxhash import xxh64_intdigest
 
 from dabba.llm.batches import materialise, offsets, text_slices
@@ -251,13 +252,44 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
-    """``doc_id``, ``print`` and ``component_id``, the smallest doc_id that a row is linked with, over any number of links."""
+    """``doc_id``, ``print``, ``root`` and ``component_id`` of every row.
+
+    ``component_id`` is the smallest doc_id that the row is linked with, over any
+    number of links; ``root`` is the same for one fingerprint of each component.
+    """
     prints = materialise(fingerprints(docs, shingle), "fingerprints")
     distinct = materialise(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "distinct_fingerprints")
     roots = component_roots(fingerprint_links(distinct.select("print"), max_bits)).withColumnRenamed("node", "print")
     rooted = distinct.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
     names = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(rooted.select("print", "root").join(names, "root").drop("root"), "print")
+    return prints.join(rooted.select("print", "root").join(names, "root"), "print")
+
+
+def keep_one(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
+    """One document of each near-duplicate component, with all its columns: the one of smallest doc_id.
+
+    A null doc_id counts as the largest, and of rows that repeat a doc_id one stays.
+    """
+    found = materialise(near_duplicates(docs, shingle, max_bits), "near_duplicates")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "print")
+    kept = found.groupBy("root").agg(F.min(order).alias("kept")).selectExpr("kept.doc_id AS _kept", "kept.print AS _print")
+    marked = _with_print(docs, shingle)
+    rows = marked.join(kept, marked["doc_id"].cast("long").eqNullSafe(kept["_kept"]) & (marked["_mark"] == kept["_print"]), "left_semi")
+    same = F.col("doc_id").eqNullSafe(F.col("_kept")) & (F.col("print") == F.col("_print"))
+    if found.join(kept, same, "left_semi").count() > kept.count():
+        rows = rows.dropDuplicates(["doc_id", "_mark"])
+    return rows.drop("_mark")
+
+
+def _with_print(docs: DataFrame, shingle: int) -> DataFrame:
+    """The documents with their fingerprint as the column ``_mark``."""
+
+    def run(batches):
+        for rows, texts in text_slices(batches, max_bytes=4 << 20):
+            prints = pa.array(simhash(texts, shingle).view(np.int64))
+            yield pa.RecordBatch.from_arrays([*rows.columns, prints], [*rows.schema.names, "_mark"])
+
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("_mark", LongType())]))
 
 
 def near_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
