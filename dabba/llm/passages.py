@@ -279,8 +279,10 @@ def repeated_passages(docs: DataFrame, alphabet: Alphabet, resolver: Resolver) -
     blocks = pack_blocks(docs)
     total = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     buckets = max(1, -(-total // BUCKET_BYTES))
-    found = stretches(blocks, shared_anchors(blocks, alphabet, buckets), alphabet, buckets)
-    answers = settle(found, alphabet, resolver, buckets).groupBy("block").agg(F.collect_list("answer").alias("answers"))
+    shared = materialise(shared_anchors(blocks, alphabet, buckets), "shared_anchors")
+    found = stretches(blocks, shared, alphabet, buckets)
+    settled = materialise(settle(found, alphabet, resolver, buckets), "answers")
+    answers = settled.groupBy("block").agg(F.collect_list("answer").alias("answers"))
     places = found.where("bucket = -1").select("block", F.col("numbers").alias("places"), F.col("docs").alias("repeats"))
     return blocks.join(places.join(answers, "block", "left"), "block", "left")
 
