@@ -176,6 +176,15 @@ def shared_anchors(blocks: DataFrame, alphabet: Alphabet, buckets: int) -> DataF
     )
 
 
+def _packed(packer: zstandard.ZstdCompressor, values: np.ndarray) -> bytes:
+    """Numbers that mostly rise, as compressed differences."""
+    return packer.compress(np.diff(values, prepend=0).astype(np.int64).tobytes())
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zstandard.ZstdDecompressor().decompress(data), dtype=np.int64))
+
+
 STRETCHES = "bucket long, block long, anchors binary, numbers binary, docs binary, sizes binary, symbols binary"
 
 
@@ -218,8 +227,8 @@ def stretches(blocks: DataFrame, shared: DataFrame, alphabet: Alphabet, buckets:
                 for b, own in _by_bucket(bucket[order]):
                     chosen = order[own]
                     out.append((
-                        b, block, hashes[sent[chosen]].tobytes(), chosen.astype(np.int64).tobytes(), owners[chosen].tobytes(),
-                        np.array([len(contents[c]) for c in chosen], dtype=np.int64).tobytes(),
+                        b, block, hashes[sent[chosen]].tobytes(), _packed(packer, chosen), _packed(packer, owners[chosen]),
+                        _packed(packer, np.array([len(contents[c]) for c in chosen])),
                         packer.compress(b"".join(contents[c] for c in chosen)),
                     ))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)],
@@ -238,10 +247,10 @@ def settle(found: DataFrame, alphabet: Alphabet, resolver: Resolver, buckets: in
         blocks, numbers, docs, keys, contents = [], [], [], [], []
         for row in rows:
             data = zstandard.ZstdDecompressor().decompress(row["symbols"])
-            ends = offsets(np.frombuffer(row["sizes"], dtype=np.int64)).tolist()
+            ends = offsets(_unpacked(row["sizes"])).tolist()
             contents += [data[a:b] for a, b in zip(ends, ends[1:])]
-            numbers.append(np.frombuffer(row["numbers"], dtype=np.int64))
-            docs.append(np.frombuffer(row["docs"], dtype=np.int64))
+            numbers.append(_unpacked(row["numbers"]))
+            docs.append(_unpacked(row["docs"]))
             keys.append(np.frombuffer(row["anchors"], dtype=np.uint64))
             blocks.append(np.full(len(numbers[-1]), row["block"]))
         blocks, numbers, docs, keys = map(np.concatenate, (blocks, numbers, docs, keys))
