@@ -149,7 +149,7 @@ def allocate(parts: list[Part], pairs: list[float], share: np.ndarray, total: in
             at_distance[1:] += odds[b] * at_distance[:-1]
         work = {-1: 0.0}
         for t in range(max_bits + 1):
-            work[t] = equal * at_distance[: t + 1].sum() + total * sum(comb(len(part.bits), j) for j in range(t + 1))
+            work[t] = equal * at_distance[: t + 1].sum() + max(1, total) * sum(comb(len(part.bits), j) for j in range(t + 1))
         nxt: dict[int, tuple[float, list[Part]]] = {}
         for used, (cost, chosen) in best.items():
             for t, more in work.items():
@@ -185,11 +185,13 @@ def _buckets(prints: DataFrame, parts: list[Part], max_bits: int) -> DataFrame:
     A bucket of over ``BUCKET_ROWS`` is split: fingerprints in reach of each
     other also agree on one of ``max_bits`` + 1 shares of all 64 bits.
     """
-    places = F.explode(F.array(*(
-        F.struct(F.lit(i).alias("part"), F.col("print").bitwiseXOR(flip).bitwiseAND(_signed(p.mask)).alias("value"))
+    probes = F.array(*(
+        F.struct(F.lit(i).alias("part"), F.lit(flip).cast("long").alias("flip"), F.lit(_signed(p.mask)).cast("long").alias("mask"))
         for i, p in enumerate(parts) for flip in _flips(p)
-    )))
-    rows = prints.select("print", places.alias("at")).select("print", "at.*")
+    ))
+    rows = prints.select("print", F.inline(probes)).select(
+        "print", "part", F.col("print").bitwiseXOR(F.col("flip")).bitwiseAND(F.col("mask")).alias("value")
+    )
     heavy = materialise(rows.groupBy("part", "value").count().where(F.col("count") > BUCKET_ROWS).drop("count"), "heavy")
     if heavy.isEmpty():
         return rows.withColumn("rest", F.lit(0).cast("long"))
