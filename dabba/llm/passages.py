@@ -33,7 +33,9 @@ from pyspark.sql import functions as F
 from dabba.llm.batches import materialise, offsets, text_slices
 
 BLOCK_BYTES = 4 << 20
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 2 << 20
+#: Symbols that are hashed, or compared by a resolver, at a time; an anchor's stretches stay together.
+PIECE = 1 << 19
 NO_DOC = np.iinfo(np.int64).max
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                     0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3], dtype=np.uint64)
@@ -80,16 +82,20 @@ def anchors(symbols: np.ndarray, starts: np.ndarray, alphabet: Alphabet) -> tupl
     none = np.zeros(0, dtype=np.int64)
     if count <= 0:
         return none.astype(np.uint64), none, none, none
-    hashes = run_hashes(symbols, length)
-    least = (hashes >> np.uint64(32) << np.uint64(32)) | np.arange(len(hashes), dtype=np.uint64)
-    span, reach = window - length + 1, 1
-    while reach < span:
-        step = min(reach, span - reach)
-        least = np.minimum(least[:-step], least[step:])
-        reach += step
+    hashes, least_at = np.empty(count + window - length, dtype=np.uint64), np.empty(count, dtype=np.int64)
+    for low in range(0, count, PIECE):
+        own = run_hashes(symbols[low : min(low + PIECE, count) + window - 1], length)
+        hashes[low : low + len(own)] = own
+        least = (own >> np.uint64(32) << np.uint64(32)) | np.arange(len(own), dtype=np.uint64)
+        span, reach = window - length + 1, 1
+        while reach < span:
+            step = min(reach, span - reach)
+            least = np.minimum(least[:-step], least[step:])
+            reach += step
+        least_at[low : low + len(least)] = (least & np.uint64(0xFFFFFFFF)).astype(np.int64) + low
     text = np.repeat(np.arange(len(starts) - 1, dtype=np.int32), np.diff(starts))
     at = np.flatnonzero(text[:count] == text[window - 1 :])
-    anchor = (least[at] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    anchor = least_at[at]
     first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]])) if len(anchor) else none
     return hashes[anchor[first]], text[at[first]].astype(np.int64), at[first], np.diff(np.append(first, len(anchor)))
 
@@ -266,9 +272,14 @@ def settle(found: DataFrame, alphabet: Alphabet, resolver: Resolver, buckets: in
         open_ = np.flatnonzero(uses[anchor] > 1)
         texts = list(distinct)
         partial = defaultdict(list)
-        ranges = resolver([np.frombuffer(texts[i], dtype=alphabet.kind) for i in open_], least[open_], anchor[open_])
-        for stretch, a, b in ranges:
-            partial[int(open_[stretch])].append((a, b))
+        open_ = open_[np.argsort(anchor[open_], kind="stable")]
+        begins = np.flatnonzero(np.diff(anchor[open_], prepend=-1))
+        piece = offsets(size[open_] + alphabet.window)[begins] // PIECE
+        cuts = begins[np.flatnonzero(np.diff(piece, prepend=-1))].tolist()
+        for start, stop in zip(cuts, [*cuts[1:], len(open_)]):
+            own = open_[start:stop]
+            for stretch, a, b in resolver([np.frombuffer(texts[i], dtype=alphabet.kind) for i in own], least[own], anchor[own]):
+                partial[int(own[stretch])].append((a, b))
         answers = defaultdict(list)
         for block, number, doc, c in zip(blocks.tolist(), numbers.tolist(), docs.tolist(), code.tolist()):
             for a, b in [(0, int(size[c]))] if least[c] < doc else partial.get(c, ()):
