@@ -1,11 +1,11 @@
 """Run a job from the command line.
 
     python -m dabba list
-    python -m dabba run JOB --input DIR --output DIR [--format parquet] [--master local[*]]
+    python -m dabba run JOB --input DIR --output DIR [--format parquet] [--master local[*]] [--state DIR]
 
 ``--input`` holds the tables as ``<name>.parquet``; the result is written to
 ``--output``. Jobs that write tables or checkpoints of their own use the
-folder named by ``spark.checkpoint.dir``.
+folder named by ``spark.checkpoint.dir``, or ``--state`` to go on from there next time.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--output", required=True, help="folder to write the result to")
     run.add_argument("--format", default="parquet", help="output format (parquet, json, csv, ...)")
     run.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
+    run.add_argument("--state", default=None, help="folder in which the job keeps its table and checkpoint from run to run")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -34,9 +35,11 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name:36s} {doc[0] if doc else ''}")
         return 0
 
-    from dabba.session import build_session
+    from dabba.session import STATE_DIR, build_session
 
     spark = build_session(app_name=f"dabba-{args.job}", master=args.master)
+    if args.state:
+        spark.conf.set(STATE_DIR, args.state)
     JOBS[args.job](spark, args.input).write.mode("errorifexists").format(args.format).save(args.output)
     return 0
 

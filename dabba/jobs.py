@@ -28,7 +28,7 @@ JOBS = {
     "subscribe_topics": consumer.subscribe_topics,
     "replay_topic_time_range": consumer.replay_topic_time_range,
     "consume_orders_topic": consumer.consume_orders_topic,
-    "land_topic_events": consumer.land_topic_events,
+    "land_topic_events": streams.land_topic_events,
     # Order feed.
     "upsert_order_feed": feed.upsert_order_feed,
     "validate_order_feed": feed.validate_order_feed,

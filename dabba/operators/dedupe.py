@@ -69,15 +69,22 @@ STEP_FIELDS = {
 }
 
 
-def step_columns(which: Sequence[str] = STEP_NAMES) -> list[str]:
+def step_fields(step: str, fields: Sequence[str] | None) -> list[str]:
+    """Fields that ``order_steps`` keeps of a step: all it has, or the time and those named."""
+    return [c for c in STEP_FIELDS[step] if fields is None or c == "timestamp" or c in fields]
+
+
+def step_columns(which: Sequence[str] = STEP_NAMES, fields: Sequence[str] | None = None) -> list[str]:
     """Event columns ``order_steps`` reads for the given steps."""
     cols = ["event_id", "event_type", "order_id", "timestamp"]
     for step in which:
-        cols += [c for c in STEP_FIELDS[step] if c not in cols]
+        cols += [c for c in step_fields(step, fields) if c not in cols]
     return cols
 
 
-def order_steps(events: DataFrame, counts: bool = False, which: Sequence[str] = STEP_NAMES) -> DataFrame:
+def order_steps(
+    events: DataFrame, counts: bool = False, which: Sequence[str] = STEP_NAMES, fields: Sequence[str] | None = None
+) -> DataFrame:
     """One row per order id with its step events.
 
     Each of ``placed``, ``paid``, ``assigned``, ``delivered`` and ``rated`` (or
@@ -85,7 +92,8 @@ def order_steps(events: DataFrame, counts: bool = False, which: Sequence[str] =
     (by timestamp, then event id), or null when the order has none.
     ``cancelled`` tells whether an ``order_cancelled`` event exists. With
     ``counts``, ``<step>_events`` counts the events of each type (distinct
-    event ids, as the input is deduplicated).
+    event ids, as the input is deduplicated). ``fields`` names the event fields
+    to keep besides the time; a report that names them reads no others.
 
     Input: deduplicated events (one row per event id). All steps are chosen
     in a single aggregation keyed by order id.
@@ -97,26 +105,27 @@ def order_steps(events: DataFrame, counts: bool = False, which: Sequence[str] =
             continue
         is_type = F.col("event_type") == F.lit(etype)
         ordering = F.when(is_type, F.struct("timestamp", "event_id"))
-        fields = F.struct(*[F.col(c) for c in STEP_FIELDS[step]])
-        aggs.append(F.min_by(fields, ordering).alias(step))
+        row = F.struct(*[F.col(c) for c in step_fields(step, fields)])
+        aggs.append(F.min_by(row, ordering).alias(step))
         if counts:
             aggs.append(F.count_if(is_type).alias(f"{step}_events"))
     aggs.append(F.max(F.col("event_type") == F.lit(CANCELLED)).alias("cancelled"))
     return ev.groupBy("order_id").agg(*aggs)
 
 
-PLACEMENT_COLUMNS = ("order_id", "event_id", "event_type", "timestamp", "user_id", "restaurant_id", "city", "items", "price")
+PLACEMENT_KEYS = ("order_id", "event_id", "event_type", "timestamp")
+PLACEMENT_FIELDS = ("user_id", "restaurant_id", "city", "items", "price")
 
 
-def placements(events: DataFrame) -> DataFrame:
-    """Each order's placement: its earliest ``order_placed`` event (by
-    timestamp, then event id) among events with an order id."""
+def placements(events: DataFrame, fields: Sequence[str] = PLACEMENT_FIELDS) -> DataFrame:
+    """Each order's placement with ``fields``: its earliest ``order_placed`` event
+    (by timestamp, then event id) among events with an order id."""
     placed = events.where((F.col("event_type") == "order_placed") & F.col("order_id").isNotNull())
     return first_per_key(
         placed,
         ["order_id"],
         ["timestamp", "event_id"],
-        columns=["order_id", "event_id", "timestamp", "user_id", "restaurant_id", "city", "items", "price"],
+        columns=["order_id", "event_id", "timestamp", *fields],
     )
 
 

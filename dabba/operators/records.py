@@ -27,6 +27,7 @@ ERROR_KINDS = ("null_value", "invalid_utf8", "malformed")
 _DECODE_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_corrupt_record",
 }
 
@@ -122,18 +123,30 @@ def parse_once(parsed: Column, name: str) -> Column:
 
 
 def decode_schema() -> T.StructType:
-    return T.StructType(
-        [T.StructField(n, t, True) for n, t in WIDE_FIELDS] + [T.StructField("_corrupt_record", T.StringType(), True)]
-    )
+    """The wide fields as parsed, times still as text, and the flag of a bad record."""
+    fields = [T.StructField(n, T.StringType() if n in TIME_FIELDS else t, True) for n, t in WIDE_FIELDS]
+    return T.StructType([*fields, T.StructField("_corrupt_record", T.StringType(), True)])
+
+
+#: An ISO-8601 date-time; without an offset it is UTC.
+ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}([.]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?\z"
+
+
+def iso_instant(text: Column) -> Column:
+    """The instant that an ISO-8601 date-time names; null for any other text."""
+    return F.when(text.rlike(ISO_DATE_TIME), text.try_cast("timestamp"))
 
 
 def decode_error(value: Column, parsed: Column) -> Column:
     """Error kind of a record value given its typed parse, or null."""
     text = value.cast("string")
+    bad = parsed.isNull() | parsed.getField("_corrupt_record").isNotNull()
+    for name in TIME_FIELDS:
+        bad = bad | (parsed.getField(name).isNotNull() & iso_instant(parsed.getField(name)).isNull())
     return (
         F.when(value.isNull(), F.lit("null_value"))
         .when(~F.call_function("is_valid_utf8", text), F.lit("invalid_utf8"))
-        .when(parsed.isNull() | parsed.getField("_corrupt_record").isNotNull(), F.lit("malformed"))
+        .when(bad, F.lit("malformed"))
     )
 
 
@@ -152,10 +165,15 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ("topic", "partit
     err = decode_error(F.col("value"), F.col("_p"))
     staged = staged.select(*keep, "_p", err.alias("error"))
     ok = F.col("error").isNull()
+
+    def field(name: str) -> Column:
+        parsed = F.col("_p").getField(name)
+        return iso_instant(parsed) if name in TIME_FIELDS else parsed
+
     return staged.select(
         *keep,
         "error",
-        *[F.when(ok, F.col("_p").getField(n)).alias(n) for n in WIDE_COLUMNS],
+        *[F.when(ok, field(n)).alias(n) for n in WIDE_COLUMNS],
     )
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dabba.functions import is_blank
-from dabba.operators.heavy_hitters import heavy_hitters
 from dabba.plans.business import _deliveries, _dish_entries
 from dabba.plans.landed import placed
 
@@ -18,7 +17,7 @@ def approx_distinct_users_by_city_day(spark: SparkSession, base_dir: str, rsd: f
     deviations away); small counts use its sparse, near-exact form. Each
     group keeps one fixed-size sketch, merged map-side before the shuffle.
     """
-    p = placed(spark, base_dir)
+    p = placed(spark, base_dir, ("city", "user_id"))
     customer = F.when(~is_blank(F.col("user_id")), F.col("user_id"))
     return p.groupBy("city_key", "day").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -43,16 +42,18 @@ def approx_delivery_quantiles(spark: SparkSession, base_dir: str, accuracy: int
     )
 
 
-def approx_top_dishes(spark: SparkSession, base_dir: str, counters: int = 1000, report_share: float = 0.015) -> DataFrame:
-    """Most ordered dishes from a one-pass bounded-memory summary.
+def approx_top_dishes(spark: SparkSession, base_dir: str, tracked: int = 10_000, report_share: float = 0.015) -> DataFrame:
+    """Most ordered dishes from one pass with bounded memory.
 
-    With ``counters`` counters an estimate is at most the true quantity and
-    short of it by at most N / (counters + 1) (0.1% of the N entries). Dishes
-    whose estimate reaches ``report_share`` of N are reported: every dish
-    with at least 2% of N qualifies, none below 1% can.
+    Spark's frequent-items sketch follows ``tracked`` dishes; at 10,000 its
+    estimates are within 0.05% of the N entries. Dishes whose estimate reaches
+    ``report_share`` of N are reported: every dish with at least 2% of N
+    qualifies, none below 1% can.
     """
-    summary, total = heavy_hitters(_dish_entries(spark, base_dir), "dish", counters)
-    n = total.scalar()
-    return summary.where(F.col("count_estimate") >= F.lit(report_share) * n).select(
-        F.col("item").alias("dish"), F.col("count_estimate").cast("long").alias("quantity_estimate")
+    most = int(2 / report_share)  # more than can reach the share
+    sketch = _dish_entries(spark, base_dir).agg(
+        F.count("dish").alias("n"), F.call_function("approx_top_k", "dish", F.lit(most), F.lit(tracked)).alias("top")
+    )
+    return sketch.select("n", F.inline("top")).where(F.col("count") >= F.lit(report_share) * F.col("n")).select(
+        F.col("item").alias("dish"), F.col("count").alias("quantity_estimate")
     )

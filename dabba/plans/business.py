@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dabba.functions import city_key, is_blank, upper_trim
-from dabba.operators.dedupe import PLACEMENT_COLUMNS, placements
+from dabba.operators.dedupe import PLACEMENT_KEYS, placements
 from dabba.operators.quantiles import exact_quantiles
 from dabba.plans.landed import (
     EVENTS_SQL,
@@ -39,7 +39,7 @@ def _decimal(x):
 
 def revenue_by_city_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily orders, order value and paid value per city."""
-    st = steps(spark, base_dir, which=("placed", "paid")).where(F.col("placed").isNotNull())
+    st = steps(spark, base_dir, which=("placed", "paid"), fields=("city", "price", "amount")).where(F.col("placed").isNotNull())
     return (
         st.select(
             city_key(F.col("placed.city")).alias("city_key"),
@@ -59,7 +59,7 @@ def revenue_by_city_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def revenue_by_restaurant(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per restaurant: orders, order value, paid orders and average valid rating."""
-    st = steps(spark, base_dir, which=("placed", "paid", "rated")).where(F.col("placed").isNotNull())
+    st = steps(spark, base_dir, which=("placed", "paid", "rated"), fields=("restaurant_id", "price", "rating")).where(F.col("placed").isNotNull())
     rating = F.when(valid_rating(F.col("rated.rating")), F.col("rated.rating"))
     return st.groupBy(F.col("placed.restaurant_id").alias("restaurant_id")).agg(
         F.count(F.lit(1)).alias("orders"),
@@ -73,7 +73,7 @@ def revenue_by_restaurant(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_restaurants_by_city(spark: SparkSession, base_dir: str, top: int = 5) -> DataFrame:
     """The ``top`` restaurants by orders in each city, with their order value."""
     per = (
-        placed(spark, base_dir)
+        placed(spark, base_dir, ("city", "restaurant_id", "price"))
         .where(F.col("restaurant_id").isNotNull())
         .groupBy("city_key", "restaurant_id")
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("price").alias("gross"))
@@ -89,7 +89,7 @@ def top_restaurants_by_city(spark: SparkSession, base_dir: str, top: int = 5) ->
 def payment_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each order's payment against its placed price: matched, mismatched,
     missing, orphan, repeated or unverifiable."""
-    st = steps(spark, base_dir, counts=True, which=("placed", "paid")).where(
+    st = steps(spark, base_dir, counts=True, which=("placed", "paid"), fields=("price", "amount")).where(
         F.col("placed").isNotNull() | F.col("paid").isNotNull()
     )
     price, paid = F.col("placed.price"), F.col("paid.amount")
@@ -114,9 +114,9 @@ def payment_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def payment_method_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of payments and paid value by payment method within each city."""
-    ev = events(spark, base_dir, ["event_type", "order_id", "payment_method", "amount", *PLACEMENT_COLUMNS])
+    ev = events(spark, base_dir, ["event_type", "order_id", "payment_method", "amount", "city", *PLACEMENT_KEYS])
     pays = ev.where(F.col("event_type") == "payment_done").select("order_id", "payment_method", "amount")
-    cities = placements(ev).select("order_id", city_key(F.col("city")).alias("city_key"))
+    cities = placements(ev, ["city"]).select("order_id", city_key(F.col("city")).alias("city_key"))
     per = (
         pays.join(cities, "order_id", "left")
         .groupBy("city_key", upper_trim(F.col("payment_method")).alias("method"))
@@ -133,7 +133,7 @@ def payment_method_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def _dish_entries(spark: SparkSession, base_dir: str, with_user: bool = False) -> DataFrame:
     """(order_id, dish) for every dish entry of every placement, trimmed;
     with ``with_user`` also the placement's user id."""
-    p = placed(spark, base_dir).where(F.col("items").isNotNull())
+    p = placed(spark, base_dir, ("items", "user_id") if with_user else ("items",)).where(F.col("items").isNotNull())
     carried = ["order_id", "user_id"] if with_user else ["order_id"]
     return (
         p.select(*carried, F.explode("items").alias("dish"))
@@ -208,7 +208,7 @@ def dish_pairs(spark: SparkSession, base_dir: str, block: int = PAIR_BLOCK) -> D
 def funnel_by_city_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily order funnel per city: placed orders that were paid, assigned,
     delivered, rated or cancelled."""
-    st = steps(spark, base_dir).where(F.col("placed").isNotNull())
+    st = steps(spark, base_dir, fields=("city",)).where(F.col("placed").isNotNull())
     return st.groupBy(
         city_key(F.col("placed.city")).alias("city_key"), F.to_date("placed.timestamp").alias("day")
     ).agg(
@@ -232,7 +232,7 @@ TRANSITIONS = (
 
 def step_latency_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seconds between lifecycle steps per city: mean, median, 90th percentile, max."""
-    st = steps(spark, base_dir)
+    st = steps(spark, base_dir, fields=("city",))
     gaps = F.array(
         *[
             F.struct(
@@ -261,7 +261,7 @@ def step_latency_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rolling_revenue_7d(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seven-day trailing orders and order value per city, for each day with orders."""
-    daily = placed(spark, base_dir).groupBy("city_key", "day").agg(
+    daily = placed(spark, base_dir, ("city", "price")).groupBy("city_key", "day").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("price").alias("gross")
     )
     # The window runs over one row per city and day.
@@ -274,7 +274,7 @@ def rolling_revenue_7d(spark: SparkSession, base_dir: str) -> DataFrame:
 def hourly_order_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders, order value and customers per city in each clock hour."""
     return (
-        placed(spark, base_dir)
+        placed(spark, base_dir, ("city", "price", "user_id"))
         .groupBy("city_key", F.date_trunc("hour", "timestamp").alias("hour_start"))
         .agg(
             F.count(F.lit(1)).alias("orders"),
@@ -288,7 +288,7 @@ def hourly_order_volume(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
-    st = steps(spark, base_dir, which=("placed", "delivered")).where(
+    st = steps(spark, base_dir, which=("placed", "delivered"), fields=("city", "restaurant_id", "driver_id")).where(
         F.col("placed").isNotNull() & F.col("delivered").isNotNull()
     )
     return st.select(
@@ -330,7 +330,7 @@ def delivery_sla_breaches(spark: SparkSession, base_dir: str, sla_minutes: float
 
 
 def _driver_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
-    st = steps(spark, base_dir, which=("placed", "assigned", "delivered", "rated")).where(
+    st = steps(spark, base_dir, which=("placed", "assigned", "delivered", "rated"), fields=("city", "driver_id", "rating")).where(
         F.col("delivered.driver_id").isNotNull()
     )
     return st.select(
@@ -376,7 +376,7 @@ def driver_peak_concurrency(spark: SparkSession, base_dir: str) -> DataFrame:
     day's starting level comes from the per-day totals of earlier days, and the
     running count within a day is computed per (driver, day).
     """
-    st = steps(spark, base_dir, which=("assigned", "delivered"))
+    st = steps(spark, base_dir, which=("assigned", "delivered"), fields=("driver_id",))
     iv = st.where(
         F.col("assigned.driver_id").isNotNull()
         & F.col("delivered").isNotNull()
@@ -415,7 +415,7 @@ def driver_peak_concurrency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def restaurant_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per restaurant: valid ratings, average, share of low ratings, invalid ratings."""
-    st = steps(spark, base_dir, which=("placed", "rated")).where(
+    st = steps(spark, base_dir, which=("placed", "rated"), fields=("restaurant_id", "rating")).where(
         F.col("placed.restaurant_id").isNotNull() & F.col("rated").isNotNull()
     )
     r = F.col("rated.rating")
@@ -431,9 +431,9 @@ def restaurant_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rating_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """How ratings are distributed per city, out-of-range values included."""
-    ev = events(spark, base_dir, ["event_type", "order_id", "rating", *PLACEMENT_COLUMNS])
+    ev = events(spark, base_dir, ["event_type", "order_id", "rating", "city", *PLACEMENT_KEYS])
     ratings = ev.where(F.col("event_type") == "rating_given").select("order_id", "rating")
-    cities = placements(ev).select("order_id", city_key(F.col("city")).alias("city_key"))
+    cities = placements(ev, ["city"]).select("order_id", city_key(F.col("city")).alias("city_key"))
     per = ratings.join(cities, "order_id", "left").groupBy("city_key", "rating").agg(F.count(F.lit(1)).alias("ratings"))
     w = Window.partitionBy("city_key")
     return per.withColumn("share", F.col("ratings") / F.sum("ratings").over(w))
@@ -443,7 +443,7 @@ def rating_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _customer_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    st = steps(spark, base_dir, which=("placed", "rated")).where(F.col("placed").isNotNull())
+    st = steps(spark, base_dir, which=("placed", "rated"), fields=("user_id", "restaurant_id", "price", "rating")).where(F.col("placed").isNotNull())
     return st.select(
         F.col("placed.user_id").alias("user_id"),
         F.col("placed.timestamp").alias("placed_at"),
@@ -472,8 +472,8 @@ def customer_lifetime_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly retention of customers grouped by the week of their first order."""
-    orders = _customer_orders(spark, base_dir).where(~is_blank(F.col("user_id")))
-    weeks = orders.select("user_id", F.to_date(F.date_trunc("week", "placed_at")).alias("week")).distinct()
+    orders = placed(spark, base_dir, ("user_id",)).where(~is_blank(F.col("user_id")))
+    weeks = orders.select("user_id", F.to_date(F.date_trunc("week", "timestamp")).alias("week")).distinct()
     first = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
     active = (
         weeks.join(first, "user_id")
@@ -691,7 +691,7 @@ def restaurant_dispatch_wait(spark: SparkSession, base_dir: str) -> DataFrame:
     """Minutes from payment to driver assignment per restaurant: orders,
     mean, median, 90th percentile and maximum. A long wait points at slow
     kitchens or too few drivers near the restaurant."""
-    st = steps(spark, base_dir, which=("placed", "paid", "assigned")).where(
+    st = steps(spark, base_dir, which=("placed", "paid", "assigned"), fields=("restaurant_id",)).where(
         F.col("placed").isNotNull() & F.col("paid").isNotNull() & F.col("assigned").isNotNull()
     )
     waits = st.select(
@@ -711,7 +711,7 @@ def restaurant_dispatch_wait(spark: SparkSession, base_dir: str) -> DataFrame:
 def restaurant_cancellation_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per restaurant: placed orders, cancelled orders and the cancelled
     share, and how many cancelled orders had already been assigned a driver."""
-    st = steps(spark, base_dir, which=("placed", "assigned")).where(F.col("placed").isNotNull())
+    st = steps(spark, base_dir, which=("placed", "assigned"), fields=("restaurant_id",)).where(F.col("placed").isNotNull())
     return st.groupBy(F.col("placed.restaurant_id").alias("restaurant_id")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if(F.col("cancelled")).alias("cancelled"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dabba.operators.dedupe import first_per_key
 from dabba.operators.records import decode_records as decode, decode_variant, first_error, split_errors
 from dabba.schema import EVENT_TOPICS, RECORD_SCHEMA, WIDE_COLUMNS
-from dabba.session import run_dir, use_utc
+from dabba.session import job_dir, run_dir, use_utc
 from dabba.sources.tables import read_table, stream_table
 from dabba.sources.topics import RECEIVED_FIELDS, replay_time_range
 from dabba.sources.topics import received_records as received
@@ -119,7 +119,7 @@ def consume_orders_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Consume the ``orders`` topic as a stream from the earliest record and
     return the received events (partition, offset and the wide fields)."""
     use_utc(spark)
-    root = run_dir(spark, "consume_orders_topic")
+    root = job_dir(spark, "consume_orders_topic")
     stream = stream_table(spark, base_dir, "topic_records", RECORD_SCHEMA)
     consume_topic(stream, "orders", f"{root}/events", f"{root}/quarantine", f"{root}/checkpoint")
     return spark.read.schema(_received_schema()).parquet(f"{root}/events").select("partition", "offset", *WIDE_COLUMNS)
@@ -185,21 +185,6 @@ def merge_events(existing: DataFrame | None, landed: DataFrame) -> DataFrame:
     return first_per_key(both, ["event_id"], list(LANDING_ORDER), columns=list(STORED_COLUMNS))
 
 
-def land_topic_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Land the four event topics into one typed event table, one row per
-    event id, quarantining bad records; return the table."""
-    # Both outputs come from one decode: keep it on disk while writing them.
-    decoded = decode_event_topics(_records(spark, base_dir)).persist(StorageLevel.DISK_ONLY)
-    landed, bad = split_landing(decoded)
-    root = run_dir(spark, "land_topic_events")
-    try:
-        bad.write.parquet(f"{root}/quarantine")
-        landed.write.parquet(f"{root}/events")
-    finally:
-        decoded.unpersist()
-    return spark.read.parquet(f"{root}/events").select(*LANDED_COLUMNS)
-
-
 # --------------------------------------------------------------------------- DuckDB SQL of the record selections
 
 SUBSCRIBE_TOPICS_SQL = """

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from dabba.operators.dedupe import first_per_key
 from dabba.schema import EVENT_TYPES, ORDER_FEED_COLUMNS, STEP_TIME_COLUMNS
-from dabba.session import run_dir, use_utc
+from dabba.session import job_dir, run_dir, use_utc
 from dabba.sources.tables import read_table
+from dabba.streaming.state import latest_snapshot, snapshot_path
 
 STEP_TIMES = tuple(STEP_TIME_COLUMNS[t] for t in EVENT_TYPES)
 
@@ -41,13 +42,18 @@ def merge_orders(table: DataFrame | None, feed: DataFrame) -> DataFrame:
 
 
 def upsert_order_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the order feed into a current-orders table (rows without an
-    order id go to a quarantine) and return the table."""
+    """Merge the order feed into the current-orders table (rows without an
+    order id go to a quarantine) and return the table. Every run writes a new
+    version of the table, so readers of the last one are not disturbed."""
     feed = _feed(spark, base_dir)
-    root = run_dir(spark, "upsert_order_feed")
-    feed.where(F.col("order_id").isNull()).withColumn("error", F.lit("no_order_id")).write.parquet(f"{root}/quarantine")
-    merge_orders(None, feed).write.parquet(f"{root}/current")
-    return spark.read.parquet(f"{root}/current").select(*ORDER_FEED_COLUMNS)
+    root = job_dir(spark, "upsert_order_feed")
+    last = latest_snapshot(spark, f"{root}/current")
+    version = last[1] + 1 if last else 0
+    unnamed = feed.where(F.col("order_id").isNull()).withColumn("error", F.lit("no_order_id"))
+    unnamed.write.mode("overwrite").parquet(f"{root}/quarantine/version={version}")
+    path = snapshot_path(f"{root}/current", version)
+    merge_orders(spark.read.parquet(last[0]) if last else None, feed).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*ORDER_FEED_COLUMNS)
 
 
 def feed_errors():

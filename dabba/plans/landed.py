@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dabba.functions import city_key, seconds_between
-from dabba.operators.dedupe import PLACEMENT_COLUMNS, STEP_NAMES, dedupe_events, order_steps, placements, step_columns
+from dabba.operators.dedupe import PLACEMENT_FIELDS, PLACEMENT_KEYS, STEP_NAMES, dedupe_events, order_steps, placements, step_columns
 from dabba.session import use_utc
 from dabba.sources.tables import read_table
 
@@ -21,15 +21,15 @@ def events(spark: SparkSession, base_dir: str, columns=None) -> DataFrame:
     return dedupe_events(event_log(spark, base_dir), columns)
 
 
-def steps(spark: SparkSession, base_dir: str, counts: bool = False, which=STEP_NAMES) -> DataFrame:
+def steps(spark: SparkSession, base_dir: str, counts: bool = False, which=STEP_NAMES, fields=None) -> DataFrame:
     """One row per order id with its step events (see ``order_steps``)."""
-    return order_steps(events(spark, base_dir, step_columns(which)), counts=counts, which=which)
+    return order_steps(events(spark, base_dir, step_columns(which, fields)), counts=counts, which=which, fields=fields)
 
 
-def placed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each order's earliest placement, with ``city_key`` and UTC ``day``."""
-    p = placements(events(spark, base_dir, PLACEMENT_COLUMNS))
-    return p.withColumn("city_key", city_key(F.col("city"))).withColumn("day", F.to_date("timestamp"))
+def placed(spark: SparkSession, base_dir: str, fields=PLACEMENT_FIELDS) -> DataFrame:
+    """Each order's earliest placement with ``fields``, its UTC ``day``, and ``city_key`` if it has the city."""
+    p = placements(events(spark, base_dir, [*PLACEMENT_KEYS, *fields]), fields).withColumn("day", F.to_date("timestamp"))
+    return p.withColumn("city_key", city_key(F.col("city"))) if "city" in fields else p
 
 
 def minutes_between(later: Column, earlier: Column) -> Column:

@@ -77,22 +77,24 @@ def encode_landed_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return encode_records(events, keep=("source_topic", "source_partition", "source_offset"))
 
 
-def publish_events(events: DataFrame, path: str, fallback: str | None = None) -> None:
-    """Route, encode and write typed events to a topic folder.
+def publish_events(events: DataFrame, path: str, fallback: str | None = None) -> DataFrame:
+    """Route, encode and write typed events to a topic folder; return the records read back.
 
     Without ``fallback`` an event type with no route fails the job and no
     record is committed.
     """
     routed = route_by_type(events, fallback=fallback)
-    write_records(encode_records(routed, keep=("topic",)), path)
+    records = encode_records(routed, keep=("topic",))
+    write_records(records, path)
+    return read_records(events.sparkSession, path, records.schema)
 
 
 def publish_routed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish every landed event to the topic of its type (unknown types to
     the dead-letter topic) and return what a reader gets back from all topics."""
     out = run_dir(spark, "publish_routed")
-    publish_events(_event_log(spark, base_dir).select(*WIDE_COLUMNS), out, fallback=DEAD_LETTER)
-    return read_records(spark, out).select("topic", "key", "value")
+    published = publish_events(_event_log(spark, base_dir).select(*WIDE_COLUMNS), out, fallback=DEAD_LETTER)
+    return published.select("topic", "key", "value")
 
 
 def publish_fixed_topic(spark: SparkSession, base_dir: str, topic: str = "orders_replay") -> DataFrame:
@@ -107,7 +109,7 @@ def publish_fixed_topic(spark: SparkSession, base_dir: str, topic: str = "orders
         *source_position(),
     )
     write_records(records, out)
-    return read_records(spark, out).select("topic", "key", "value", "source_topic", "source_partition", "source_offset")
+    return read_records(spark, out, records.schema).select("topic", "key", "value", "source_topic", "source_partition", "source_offset")
 
 
 # --------------------------------------------------------------------------- order feed to topics
@@ -151,8 +153,9 @@ def publish_order_lifecycles(spark: SparkSession, base_dir: str) -> DataFrame:
     feed = _feed(spark, base_dir)
     root = run_dir(spark, "publish_order_lifecycles")
     quarantined_feed_rows(feed).write.parquet(f"{root}/quarantine")
-    write_records(lifecycle_records(first_step_events(feed)), f"{root}/topics")
-    return read_records(spark, f"{root}/topics").select(
+    records = lifecycle_records(first_step_events(feed))
+    write_records(records, f"{root}/topics")
+    return read_records(spark, f"{root}/topics", records.schema).select(
         "order_id", "step", "event_id", "event_type", "topic", "key", "value"
     )
 

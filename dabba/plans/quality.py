@@ -152,7 +152,7 @@ def order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("placed.user_id").alias("user_id"),
         F.col("placed.restaurant_id").alias("restaurant_id"),
         city_key(F.col("placed.city")).alias("city_key"),
-        F.coalesce(F.size("placed.items"), F.lit(0)).alias("item_count"),
+        F.coalesce(F.array_size("placed.items"), F.lit(0)).alias("item_count"),
         F.col("placed.price").alias("price"),
         F.col("paid.amount").alias("amount"),
         F.col("paid.payment_method").alias("payment_method"),

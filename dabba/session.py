@@ -75,6 +75,18 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
+#: Names the folder in which jobs keep tables and checkpoints from run to run.
+STATE_DIR = "spark.dabba.state.dir"
+
+
+def job_dir(spark: SparkSession, name: str) -> str:
+    """Where a job keeps its table and its checkpoint: the same folder on every
+    run if ``spark.dabba.state.dir`` is set, so a run handles only new input and
+    merges it into what is there; otherwise a fresh folder."""
+    kept = spark.conf.get(STATE_DIR, None)
+    return f"{kept.rstrip('/')}/{name}" if kept else run_dir(spark, name)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/dabba/{name}/{uuid.uuid4().hex}"

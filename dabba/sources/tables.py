@@ -26,21 +26,20 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.isFile(jpath)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1000) -> DataFrame:
     """Parquet files read as a stream, from the earliest file.
 
     ``path`` is a folder whose new files later triggers pick up, or a single
-    file. Progress is kept in the checkpoint of the query that consumes it.
+    file. Progress is kept in the checkpoint of the query that consumes it; a
+    backlog comes in micro-batches of ``max_files_per_trigger`` files.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger))
     if is_file(spark, path):
         parent, _, leaf = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", leaf).parquet(parent)
     return reader.parquet(path)
 
 
-def stream_table(spark: SparkSession, base_dir: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, base_dir: str, name: str, schema, max_files_per_trigger: int = 1000) -> DataFrame:
     """Table ``name`` of ``base_dir`` read as a stream from the earliest file."""
     return stream_parquet(spark, table_path(base_dir, name), schema, max_files_per_trigger)

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dabba.operators.records import decode_records
 
@@ -122,9 +123,11 @@ def publish_kafka(records: DataFrame, options: dict[str, str]) -> None:
     records.select("topic", "key", "value").write.format("kafka").options(**options).save()
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Records written by ``write_records`` or a streaming topic sink."""
-    return spark.read.parquet(path)
+def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Records of ``schema`` written by ``write_records`` or a streaming topic
+    sink. Given the schema, an empty folder reads as no records, and a topic
+    with a numeric name stays text."""
+    return spark.read.schema(schema).parquet(path)
 
 
 # --------------------------------------------------------------------------- reports

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dabba.operators import events as ev
 from dabba.plans.producer import lifecycle_records, quarantined_feed_rows
 from dabba.schema import ORDER_FEED_SCHEMA, WIDE_COLUMNS
-from dabba.session import run_dir, use_utc
+from dabba.session import job_dir, use_utc
 from dabba.sources.tables import stream_table
 from dabba.sources.topics import publish_kafka
 from dabba.streaming.runner import start, write_batch
@@ -93,7 +93,7 @@ def publish_stream(
 def stream_publish_lifecycles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the order feed read as a stream; return the records written."""
     use_utc(spark)
-    root = run_dir(spark, "stream_publish_lifecycles")
+    root = job_dir(spark, "stream_publish_lifecycles")
     feed = stream_table(spark, base_dir, "placed_orders", ORDER_FEED_SCHEMA)
     for q in publish_stream(feed, f"{root}/topics", f"{root}/quarantine", f"{root}/checkpoint"):
         q.awaitTermination()

@@ -23,6 +23,10 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str
     writer.parquet(batch_folder(root, batch_id))
 
 
+#: How many parts a query's state has; fixed when its checkpoint is made.
+STATE_PARTITIONS = "spark.dabba.state.partitions"
+
+
 def start(
     stream: DataFrame,
     checkpoint: str,
@@ -34,14 +38,24 @@ def start(
     name: str | None = None,
 ) -> StreamingQuery:
     """Start a query with a checkpoint: drain what is available and stop
-    (``available_now``), or run continuously at ``processing_time``."""
+    (``available_now``), or run continuously at ``processing_time``.
+
+    Every micro-batch runs a task for each part of the state, however little it
+    holds. So the number of parts is not that of batch shuffles, but the
+    setting ``spark.dabba.state.partitions``, by default the cluster's cores."""
     writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     if name:
         writer = writer.queryName(name)
     if on_batch is not None:
         writer = writer.foreachBatch(on_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    spark, shuffles = stream.sparkSession, "spark.sql.shuffle.partitions"
+    batch = spark.conf.get(shuffles)
+    spark.conf.set(shuffles, spark.conf.get(STATE_PARTITIONS, str(spark.sparkContext.defaultParallelism)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(shuffles, batch)
 
 
 def drain(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:

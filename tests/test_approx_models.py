@@ -7,7 +7,6 @@ import math
 from pyspark.sql import functions as F
 
 from dabba.functions import is_blank
-from dabba.operators.heavy_hitters import heavy_hitters
 from dabba.plans import approx, business, models
 from dabba.plans.landed import placed
 
@@ -57,16 +56,20 @@ def test_top_dishes_bounds(spark, sf001):
         assert abs(est - exact[dish]) <= 0.005 * n
 
 
-def test_heavy_hitters_undercount_bound_with_few_counters(spark):
-    # Skewed made-up items: "a" dominates; with 3 counters the rest churn.
-    items = ["a"] * 500 + ["b"] * 200 + [f"x{i}" for i in range(300)]
-    df = spark.createDataFrame([(x,) for x in items], "item string").repartition(4)
-    summary, total = heavy_hitters(df, "item", k=3)
-    est = {r["item"]: r["count_estimate"] for r in summary.collect()}
-    n = len(items)
-    assert total.first()["n"] == n
-    for item, true in (("a", 500), ("b", 200)):
-        assert true - n / 4 <= est.get(item, 0) <= true
+def test_segments_settle_on_few_and_on_skewed_customers(spark):
+    # Made-up customers: none, two, five, and many equal ones with a few far off.
+    for rows in ([], [0.0, 1.0], [0.0, 1.0, 2.0, 3.0, 9.0], [0.0] * 300 + [1.0, 1.1, 50.0, 51.0, 900.0]):
+        points = spark.createDataFrame(
+            [(f"u{i}", x, -x, 0.0, x / 2) for i, x in enumerate(rows)], "user_id string, " + ", ".join(f"{f} double" for f in models.SEGMENT_FEATURES)
+        )
+        found = {r["user_id"]: r for r in models.segment_customers(points, 4).collect()}
+        groups = {}
+        for i, x in enumerate(rows):
+            groups.setdefault(found[f"u{i}"]["segment"], []).append(x)
+        assert sorted(groups) == list(range(min(4, len(set(rows)))))
+        centres = {s: sum(xs) / len(xs) for s, xs in groups.items()}
+        for s, xs in groups.items():
+            assert all(abs(x - centres[s]) <= min(abs(x - c) for c in centres.values()) + 1e-9 for x in xs)
 
 
 def test_user_segments_are_a_fixed_point(spark, sf001):

@@ -48,7 +48,7 @@ def _first_copies(spark, base, topics=TOPICS):
 
 def test_land_topic_events(spark, sf001):
     want = _first_copies(spark, sf001)
-    got = {r["event_id"]: r for r in consumer.land_topic_events(spark, sf001).collect()}
+    got = {r["event_id"]: r for r in jobs.land_topic_events(spark, sf001).collect()}
     assert set(got) == set(want)
     for eid, (_, r, ev) in want.items():
         g = got[eid]

@@ -41,14 +41,39 @@ def test_topic_folder_prunes_partitions(spark, sf0001, scratch):
     assert "PartitionFilters: [isnotnull(topic" in plan and "orders" in plan
 
 
+def scanned_columns(df):
+    """Names of all columns that the plan's table scans read."""
+    scans, todo = set(), [df._jdf.queryExecution().sparkPlan()]
+    while todo:
+        node = todo.pop()
+        children = node.children()
+        todo += [children.apply(i) for i in range(children.size())]
+        if node.nodeName().startswith("Scan parquet"):
+            scans |= set(node.requiredSchema().fieldNames())
+    assert scans
+    return scans
+
+
 def test_reports_read_only_needed_columns(spark, sf0001):
     from dabba.plans import business
 
-    plan = _plan(business.revenue_by_city_day(spark, sf0001))
-    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
-    for unused in ("driver_id", "delivery_time", "rating", "items"):
-        assert unused not in scan.split("ReadSchema")[1]
-    assert all(c in WIDE_COLUMNS for c in ("price", "amount"))
+    unused = {
+        business.revenue_by_city_day: {"driver_id", "rating", "items", "user_id", "restaurant_id", "payment_id", "payment_method"},
+        business.revenue_by_restaurant: {"city", "items", "user_id", "driver_id"},
+        business.top_restaurants_by_city: {"items", "user_id", "amount"},
+        business.payment_reconciliation: {"items", "user_id", "city", "restaurant_id"},
+        business.payment_method_mix: {"items", "user_id", "price", "restaurant_id"},
+        business.dish_popularity: {"city", "user_id", "price", "restaurant_id"},
+        business.funnel_by_city_day: {"items", "user_id", "price", "rating", "amount", "driver_id"},
+        business.rolling_revenue_7d: {"items", "user_id", "restaurant_id"},
+        business.hourly_order_volume: {"items", "restaurant_id"},
+        business.delivery_sla_breaches: {"items", "user_id", "price"},
+        business.driver_performance: {"items", "user_id", "price", "restaurant_id", "delivery_time"},
+        business.restaurant_rating_stats: {"items", "user_id", "price", "city"},
+        business.cohort_retention: {"items", "city", "price", "rating", "restaurant_id"},
+    }
+    for report, columns in unused.items():
+        assert not columns & scanned_columns(report(spark, sf0001)), report.__name__
 
 
 def test_write_records_reports_counts_and_refuses_streaming_folders(spark, sf0001, scratch):
@@ -76,6 +101,34 @@ def test_write_records_reports_counts_and_refuses_streaming_folders(spark, sf000
         raise AssertionError("a batch append into a streaming sink folder was accepted")
 
 
+def test_an_empty_event_log_publishes_nothing(spark, sf0001, scratch):
+    from dabba.plans import producer
+
+    spark.read.parquet(f"{sf0001}/event_log.parquet").where("false").write.parquet(f"{scratch}/event_log.parquet")
+    assert producer.publish_routed(spark, scratch).count() == producer.publish_fixed_topic(spark, scratch).count() == 0
+
+
+def test_jobs_with_a_kept_state_folder_take_up_new_input(spark, sf0001, scratch):
+    """Two runs, with new rows in between, give the table of one run over all rows."""
+    from dabba.plans import feed
+    from dabba.session import STATE_DIR
+    from dabba.streaming import jobs
+
+    for job, table in ((jobs.land_topic_events, "topic_records"), (jobs.stream_order_status, "topic_records"), (feed.upsert_order_feed, "placed_orders")):
+        rows, base = spark.read.parquet(f"{sf0001}/{table}.parquet"), f"{scratch}/{job.__name__}"
+        expected = job(spark, sf0001)
+        spark.conf.set(STATE_DIR, f"{base}/state")
+        try:
+            for part in (0, 1):
+                rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(2)) == part).write.mode("append").parquet(f"{base}/{table}.parquet")
+                found = job(spark, base)
+            again = job(spark, base)
+        finally:
+            spark.conf.unset(STATE_DIR)
+        assert found.count() == expected.count() and found.exceptAll(expected).count() == 0, job.__name__
+        assert again.exceptAll(expected).count() == 0, job.__name__
+
+
 def test_unrouted_publish_fails_and_commits_nothing(spark, sf0001, scratch):
     import os
 
