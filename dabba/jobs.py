@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from dabba.plans import approx, business, consumer, feed, models, producer, quality, topics_health
+from dabba.plans import approx, business, consumer, drivers, feed, groups, models, producer, quality, refunds, topics_health
 from dabba.streaming import jobs as streams
+from dabba.streaming.lag import stream_consumer_lag
 from dabba.streaming.publish import stream_publish_lifecycles
 
 JOBS = {
@@ -28,10 +29,13 @@ JOBS = {
     "subscribe_topics": consumer.subscribe_topics,
     "replay_topic_time_range": consumer.replay_topic_time_range,
     "consume_orders_topic": consumer.consume_orders_topic,
+    "run_consumer_groups": groups.run_consumer_groups,
+    "reroute_misplaced_records": groups.reroute_misplaced_records,
     "land_topic_events": streams.land_topic_events,
     # Order feed.
     "upsert_order_feed": feed.upsert_order_feed,
     "validate_order_feed": feed.validate_order_feed,
+    "order_feed_history": feed.order_feed_history,
     # Landed-event quality.
     "dedupe_events": quality.dedupe_landed_events,
     "lifecycle_completeness": quality.lifecycle_completeness,
@@ -66,6 +70,9 @@ JOBS = {
     "cohort_retention": business.cohort_retention,
     "restaurant_dispatch_wait": business.restaurant_dispatch_wait,
     "restaurant_cancellation_rate": business.restaurant_cancellation_rate,
+    "driver_coverage_by_city_hour": drivers.driver_coverage_by_city_hour,
+    "driver_utilisation": drivers.driver_utilisation,
+    "refunds_due": refunds.refunds_due,
     # Topic health.
     "delivery_report": topics_health.delivery_report,
     "compact_topic_by_key": topics_health.compact_topic_by_key,
@@ -87,12 +94,14 @@ JOBS = {
     "stream_delivery_sla_alerts": streams.stream_delivery_sla_alerts,
     "stream_order_status": streams.stream_order_status,
     "stream_restaurant_ratings": streams.stream_restaurant_ratings,
+    "stream_consumer_lag": stream_consumer_lag,
     # Approximate reports and models.
     "approx_distinct_users_by_city_day": approx.approx_distinct_users_by_city_day,
     "approx_delivery_quantiles": approx.approx_delivery_quantiles,
     "approx_top_dishes": approx.approx_top_dishes,
     "delivery_time_model": models.delivery_time_model,
     "rating_model": models.rating_model,
+    "customer_churn_model": models.customer_churn_model,
     "user_segments": models.user_segments,
     "dish_recommendations": models.dish_recommendations,
     "order_volume_forecast": models.order_volume_forecast,

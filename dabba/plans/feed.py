@@ -1,8 +1,10 @@
-"""The order feed: current-orders table and row validation."""
+"""The order feed: current orders, their history, and row validation."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dabba.operators.dedupe import first_per_key
@@ -19,12 +21,16 @@ def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "placed_orders")
 
 
+def steps_set():
+    """How many step times a feed row has."""
+    return sum((F.col(c).isNotNull().cast("int") for c in STEP_TIMES), F.lit(0))
+
+
 def version_rank():
     """Which version of an order is current: the latest ``updated_at``; ties
     go to more step times set, then the larger price, then the larger rating
     (nulls lowest)."""
-    steps_set = sum((F.col(c).isNotNull().cast("int") for c in STEP_TIMES), F.lit(0))
-    return [F.col("updated_at"), steps_set, F.col("price"), F.col("rating")]
+    return [F.col("updated_at"), steps_set(), F.col("price"), F.col("rating")]
 
 
 def current_orders(feed: DataFrame) -> DataFrame:
@@ -41,21 +47,59 @@ def merge_orders(table: DataFrame | None, feed: DataFrame) -> DataFrame:
     return current_orders(rows)
 
 
-def upsert_order_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the order feed into the current-orders table (rows without an
-    order id go to a quarantine) and return the table. Every run writes a new
-    version of the table, so readers of the last one are not disturbed."""
-    feed = _feed(spark, base_dir)
-    root = job_dir(spark, "upsert_order_feed")
+def _merge_feed(feed: DataFrame, root: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
+    """Merge feed rows into the table below ``root`` and return it. Rows without
+    an order id go to a quarantine. Every run writes a new version of the table,
+    so readers of the last one are not disturbed."""
+    spark = feed.sparkSession
     last = latest_snapshot(spark, f"{root}/current")
     version = last[1] + 1 if last else 0
     unnamed = feed.where(F.col("order_id").isNull()).withColumn("error", F.lit("no_order_id"))
     unnamed.write.mode("overwrite").parquet(f"{root}/quarantine/version={version}")
     path = snapshot_path(f"{root}/current", version)
-    merge_orders(spark.read.parquet(last[0]) if last else None, feed).write.mode("overwrite").parquet(path)
+    merge(spark.read.parquet(last[0]) if last else None, feed).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*ORDER_FEED_COLUMNS)
 
 
+def upsert_order_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the order feed into the current-orders table and return the table."""
+    return _merge_feed(_feed(spark, base_dir), job_dir(spark, "upsert_order_feed"), merge_orders)
+
+
+#: What a version says of its order.
+FACTS = [c for c in ORDER_FEED_COLUMNS if c not in ("order_id", "updated_at")]
+
+
+def merge_versions(table: DataFrame | None, feed: DataFrame) -> DataFrame:
+    """Merge feed rows into a table of all versions: one row per order id and
+    update time, the one with most step times, of those the greatest."""
+    rows = feed if table is None else table.select(*ORDER_FEED_COLUMNS).unionByName(feed.select(*ORDER_FEED_COLUMNS))
+    fullest = F.max(F.struct(steps_set().alias("steps"), *FACTS)).alias("v")
+    versions = rows.where(F.col("order_id").isNotNull()).groupBy("order_id", "updated_at").agg(fullest)
+    return versions.select("order_id", *(f"v.{c}" for c in FACTS), "updated_at")
+
+
+def order_history(versions: DataFrame) -> DataFrame:
+    """The periods of each order: a version that changes nothing opens none."""
+    in_time = Window.partitionBy("order_id").orderBy("updated_at")
+    facts = F.struct(*FACTS)
+    opening = versions.withColumn("same", facts.eqNullSafe(F.lag(facts).over(in_time))).where(~F.col("same"))
+    until = F.lead("updated_at").over(in_time)
+    return opening.select(
+        "order_id", F.row_number().over(in_time).alias("version"), F.col("updated_at").alias("valid_from"),
+        until.alias("valid_to"), until.isNull().alias("is_current"), *FACTS,
+    )
+
+
+def order_feed_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every order's versions with the period in which each was valid.
+
+    The table kept holds all versions, also those that changed nothing: a late
+    version between two equal ones makes the second count.
+    """
+    return order_history(_merge_feed(_feed(spark, base_dir), job_dir(spark, "order_feed_history"), merge_versions))
+
+
 def feed_errors():
     """Sorted names of the lifecycle rules a feed row breaks."""
     times = [F.col(c) for c in STEP_TIMES]
@@ -121,6 +165,23 @@ SELECT {_FEED_COLUMNS} FROM (
 WHERE _rn = 1
 """
 
+_FACTS = ", ".join(FACTS)
+
+ORDER_FEED_HISTORY_SQL = f"""
+WITH versions AS (
+  SELECT * FROM placed_orders WHERE order_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id, updated_at ORDER BY
+    (placed_at IS NOT NULL)::INT + (paid_at IS NOT NULL)::INT + (assigned_at IS NOT NULL)::INT
+      + (delivered_at IS NOT NULL)::INT + (rated_at IS NOT NULL)::INT DESC,
+    {", ".join(f"{c} DESC NULLS LAST" for c in FACTS)}) = 1),
+opening AS (
+  SELECT * FROM versions
+  QUALIFY row({_FACTS}) IS DISTINCT FROM lag(row({_FACTS})) OVER (PARTITION BY order_id ORDER BY updated_at))
+SELECT order_id, row_number() OVER w AS version, updated_at AS valid_from, lead(updated_at) OVER w AS valid_to,
+  lead(updated_at) OVER w IS NULL AS is_current, {_FACTS}
+FROM opening WINDOW w AS (PARTITION BY order_id ORDER BY updated_at)
+"""
+
 VALIDATE_ORDER_FEED_SQL = """
 SELECT order_id, updated_at, user_id, price, rating, errors FROM (
   SELECT *, list_filter([

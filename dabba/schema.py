@@ -75,6 +75,17 @@ RECORD_SCHEMA = T.StructType(
     ]
 )
 
+# Commits of consumer groups: the next offset a group reads in a partition.
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("group_id", T.StringType(), True),
+        T.StructField("topic", T.StringType(), True),
+        T.StructField("partition", T.IntegerType(), True),
+        T.StructField("committed_offset", T.LongType(), True),
+        T.StructField("committed_at", T.TimestampType(), True),
+    ]
+)
+
 # Step time column of the order feed for each event type.
 STEP_TIME_COLUMNS = {
     "order_placed": "placed_at",

@@ -11,7 +11,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Table ``name`` (``placed_orders``, ``topic_records``, ``event_log``,
-    ``consumer_commits``) stored as ``<base_dir>/<name>.parquet``.
+    ``consumer_commits``, ``driver_shifts``) stored as ``<base_dir>/<name>.parquet``.
 
     Reading is lazy: only the columns and rows a job uses are scanned, with
     filters pushed into the Parquet reader.
@@ -19,6 +19,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file (rather than a folder of files)."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("placed_orders", "topic_records", "event_log", "consumer_commits")
+TABLES = ("placed_orders", "topic_records", "event_log", "consumer_commits", "driver_shifts")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

@@ -7,7 +7,8 @@ import os
 
 import pytest
 
-from dabba.plans import consumer, feed, producer, topics_health
+from dabba.plans import consumer, drivers, feed, producer, refunds, topics_health
+from dabba.streaming.lag import stream_consumer_lag
 from tests.oracle import assert_same_rows, duck, duck_rows, spark_rows
 
 CASES = {
@@ -28,6 +29,11 @@ CASES = {
     "offset_gap_report": (topics_health.offset_gap_report, topics_health.OFFSET_GAP_REPORT_SQL),
     "consumer_lag": (topics_health.consumer_lag, topics_health.CONSUMER_LAG_SQL),
     "resume_consumer_from_commits": (topics_health.resume_consumer_from_commits, topics_health.RESUME_CONSUMER_FROM_COMMITS_SQL),
+    "stream_consumer_lag": (stream_consumer_lag, topics_health.CONSUMER_LAG_SQL),
+    "driver_coverage_by_city_hour": (drivers.driver_coverage_by_city_hour, drivers.DRIVER_COVERAGE_BY_CITY_HOUR_SQL),
+    "driver_utilisation": (drivers.driver_utilisation, drivers.DRIVER_UTILISATION_SQL),
+    "order_feed_history": (feed.order_feed_history, feed.ORDER_FEED_HISTORY_SQL),
+    "refunds_due": (refunds.refunds_due, refunds.REFUNDS_DUE_SQL),
     "validate_order_feed": (feed.validate_order_feed, feed.VALIDATE_ORDER_FEED_SQL),
 }
 
