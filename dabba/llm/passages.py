@@ -82,22 +82,24 @@ def anchors(symbols: np.ndarray, starts: np.ndarray, alphabet: Alphabet) -> tupl
     none = np.zeros(0, dtype=np.int64)
     if count <= 0:
         return none.astype(np.uint64), none, none, none
-    hashes, least_at = np.empty(count + window - length, dtype=np.uint64), np.empty(count, dtype=np.int64)
-    for low in range(0, count, PIECE):
+    text = np.repeat(np.arange(len(starts) - 1, dtype=np.int32), np.diff(starts))
+    found = []
+    for low in range(0, count, PIECE):  # an anchor whose windows lie in two pieces counts as two
         own = run_hashes(symbols[low : min(low + PIECE, count) + window - 1], length)
-        hashes[low : low + len(own)] = own
         least = (own >> np.uint64(32) << np.uint64(32)) | np.arange(len(own), dtype=np.uint64)
         span, reach = window - length + 1, 1
         while reach < span:
             step = min(reach, span - reach)
             least = np.minimum(least[:-step], least[step:])
             reach += step
-        least_at[low : low + len(least)] = (least & np.uint64(0xFFFFFFFF)).astype(np.int64) + low
-    text = np.repeat(np.arange(len(starts) - 1, dtype=np.int32), np.diff(starts))
-    at = np.flatnonzero(text[:count] == text[window - 1 :])
-    anchor = least_at[at]
-    first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]])) if len(anchor) else none
-    return hashes[anchor[first]], text[at[first]].astype(np.int64), at[first], np.diff(np.append(first, len(anchor)))
+        high = low + len(least)
+        at = np.flatnonzero(text[low:high] == text[low + window - 1 : high + window - 1])
+        anchor = (least[at] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        first = np.flatnonzero(np.diff(anchor, prepend=-1))
+        begin = at[first] + low
+        found.append((own[anchor[first]], text[begin].astype(np.int64), begin, np.diff(np.append(first, len(anchor)))))
+    hashes, owner, begin, windows = map(np.concatenate, zip(*found))
+    return hashes, owner, begin, windows
 
 
 def pack_blocks(docs: DataFrame) -> DataFrame:
@@ -141,7 +143,9 @@ def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
 def shared_anchors(blocks: DataFrame, alphabet: Alphabet, buckets: int) -> DataFrame:
     """``block`` and ``shared``: hashes of the block's anchors that several documents have.
 
-    A block sends an anchor once, or twice if two of its documents have it.
+    A block sends an anchor once, or twice if two of its documents have it. The
+    lower half of a hash is enough: anchors are compared within a bucket, whose
+    size is bounded, and one taken for shared by chance only sends a stretch too many.
     """
 
     def send(batches):
@@ -159,15 +163,15 @@ def shared_anchors(blocks: DataFrame, alphabet: Alphabet, buckets: int) -> DataF
             bucket = _bucket(sent, buckets)
             order = np.lexsort((sent, bucket))
             sent, bucket = sent[order], bucket[order]
-            rows = [(b, row["block"].as_py(), sent[own].tobytes()) for b, own in _by_bucket(bucket)]
+            rows = [(b, row["block"].as_py(), sent[own].astype(np.uint32).tobytes()) for b, own in _by_bucket(bucket)]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["bucket", "block", "hashes"])
 
     def match(batches):
         rows = [r for b in batches for r in zip(b.column("block").to_pylist(), b.column("hashes").to_pylist())]
         if rows:
-            hashes = np.concatenate([np.frombuffer(h, dtype=np.uint64) for _, h in rows])
-            ends = offsets([len(h) // 8 for _, h in rows])
+            hashes = np.concatenate([np.frombuffer(h, dtype=np.uint32) for _, h in rows])
+            ends = offsets([len(h) // 4 for _, h in rows])
             order = np.argsort(hashes)
             same = hashes[order[1:]] == hashes[order[:-1]]
             shared = np.zeros(len(hashes), dtype=bool)
@@ -204,10 +208,10 @@ def stretches(blocks: DataFrame, shared: DataFrame, alphabet: Alphabet, buckets:
     def run(batches):
         packer = zstandard.ZstdCompressor(level=1)
         for row, texts, ids in open_blocks(batches):
-            known = np.concatenate([np.frombuffer(x, dtype=np.uint64) for x in row["shared"].as_py()])
+            known = np.concatenate([np.frombuffer(x, dtype=np.uint32) for x in row["shared"].as_py()])
             symbols, counts = alphabet.symbols(texts)
             hashes, text, first, windows = anchors(symbols, offsets(counts), alphabet)
-            use = np.flatnonzero(np.isin(hashes, known))
+            use = np.flatnonzero(np.isin(hashes.astype(np.uint32), known))
             use = use[np.argsort(ids[text[use]], kind="stable")]
             data, size = symbols.tobytes(), symbols.dtype.itemsize
             begin, end = (first[use] * size).tolist(), ((first[use] + windows[use] + alphabet.window - 1) * size).tolist()
