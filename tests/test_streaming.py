@@ -3,7 +3,9 @@ equals the batch result, with nothing lost or repeated."""
 
 from __future__ import annotations
 
+import json
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import Window
@@ -99,6 +101,32 @@ def test_order_state_restarts_equal_batch(spark, sf0001, scratch, job):
     _same(got, want, got.columns)
 
 
+def _placement(event_id: str, order_id: str, at: str, price: float, appended: str, offset: int):
+    """A record of an order placed at ``at``, made up for the tests."""
+    value = {"event_id": event_id, "event_type": "order_placed", "timestamp": f"2026-09-01T{at}Z", "order_id": order_id, "city": "Pune", "price": price}
+    return (b"k", json.dumps(value).encode(), "orders", 0, offset, datetime.fromisoformat(f"2026-09-01T{appended}+00:00"), 0)
+
+
+@pytest.mark.parametrize("batches", [1, 2])
+def test_of_two_copies_the_first_appended_counts(spark, scratch, batches):
+    rows = [_placement("e", "o", "10:00:00", 99.0, "10:05:00", 2), _placement("e", "o", "10:00:00", 10.0, "10:01:00", 1)]
+    for part in [rows] if batches == 1 else [rows[:1], rows[1:]]:
+        spark.createDataFrame(part, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        jobs.RevenueByCity().run(stream_parquet(spark, f"{scratch}/in", RECORD_SCHEMA), f"{scratch}/state")
+    assert [tuple(r) for r in jobs.RevenueByCity().result(spark, f"{scratch}/state").collect()] == [("pune", 1, 10.0)]
+
+
+def test_alerts_wait_for_their_deadline(spark, scratch):
+    job, alerts = jobs.PaymentTimeoutAlerts(), []
+    for offset, at in enumerate(["10:00:00", "10:14:00", "10:16:00"]):
+        rows = [_placement(f"e{offset}", f"o{offset}", at, 10.0, at, offset)]
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        job.run(stream_parquet(spark, f"{scratch}/in", RECORD_SCHEMA), f"{scratch}/state")
+        alerts.append([r.order_id for r in job.due(spark, f"{scratch}/state").collect()])
+    assert alerts == [[], [], ["o0"]]
+    assert {r.order_id for r in job.result(spark, f"{scratch}/state").collect()} == {"o0", "o1", "o2"}
+
+
 def test_windowed_counts_single_run_equal_batch(spark, sf0001):
     got = jobs.stream_windowed_order_counts(spark, sf0001)
     recs = spark.read.parquet(f"{sf0001}/topic_records.parquet")
