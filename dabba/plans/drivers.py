@@ -113,7 +113,7 @@ SELECT shift_id, driver_id, starts_at, ends_at, (epoch_us(ends_at) - epoch_us(st
 FROM shifts LEFT JOIN busy USING (shift_id)
 """
 
-# Driver time: minutes are not enough, so each driver's hour is summed from stretches that no earlier shift covers.
+# Driver time: of each shift's part of an hour, what no earlier shift of the driver there covers.
 DRIVER_COVERAGE_BY_CITY_HOUR_SQL = f"""
 WITH hours AS (
   SELECT nullif(lower(trim(city)), '') AS city_key, driver_id, epoch_us(starts_at) AS a, epoch_us(ends_at) AS b,
