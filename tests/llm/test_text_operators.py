@@ -151,6 +151,23 @@ def test_leaks_need_consistent_slots(spark, docs, no_docs):
     assert drop_leaks(docs, items).count() == len(TEXTS) and find_leaks(no_docs, items).count() == 0
 
 
+def test_leaks_with_many_slots_are_found(spark):
+    # Made-up questions and copies with other values.
+    train = "A train travels 60 km in 2 hours and 90 km in 3 hours. What is its average speed?"
+    marbles = "Tom has 4 marbles. Ann has 7. Tom gives Ann 2 marbles. How many marbles does Tom have left?"
+    row = "Sort the numbers 3 9 27 81 243 729 from largest to smallest."
+    items = spark.createDataFrame([(1, train), (2, marbles), (3, row)], "item_id long, text string")
+    copies = [
+        "A train travels 75 km in 4 hours and 80 km in 5 hours. What is its average speed?",
+        "Eva has 5 marbles. Leo has 8. Eva gives Leo 3 marbles. How many marbles does Eva have left?",
+        "Sort the numbers 5 8 26 80 242 728 from largest to smallest.",
+        "Eva has 5 marbles. Leo has 8. Max gives Kim 3 marbles. How many marbles does Sam have left?",
+        "Results 3 9 27 81 244 730 12 13 14 15 in 2 hours and 3 hours",
+    ]
+    texts = spark.createDataFrame(list(enumerate(copies, 1)), "doc_id long, text string")
+    assert {(r.doc_id, r.item_id, r.verbatim) for r in find_leaks(texts, items).collect()} == {(i, i, False) for i in (1, 2, 3)}
+
+
 def test_hilbert_curve_visits_neighbours(spark):
     cells = spark.range(512).selectExpr("id % 8 AS a", "id div 8 % 8 AS b", "id div 64 AS c")
     rows = cells.select("*", hilbert_index([F.col(c) for c in "abc"], 3).alias("h")).orderBy("h").collect()
