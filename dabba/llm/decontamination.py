@@ -4,7 +4,8 @@ Words lose their case and outer punctuation. Numbers, capitalised names, and uni
 behind a number become placeholders of their type. Documents and benchmark items are
 compared by windows of ``WINDOW`` such words: a document contains an item if it has
 at least ``MIN_SHARE`` of the item's windows and the slots are filled consistently,
-each value of the item standing for one value in the document throughout. A window of
+each value of the item standing for one value in the document throughout. Both are
+judged for each place in the document by itself, so other copies don't count. A window of
 mostly placeholders is compared together with the words beside it, up to the nearest
 real ones, so lists of names or numbers don't match each other.
 
@@ -208,17 +209,49 @@ class Benchmark:
             fits &= ~self.fixed[own + k] | (self.templates.words[own + k] == docs.words[place + k])
         place, item, own = place[fits], self.items[row[fits]], own[fits]
         text = np.searchsorted(docs.starts, place, side="right") - 1
-        pair, pairs = np.unique(text * len(self.item_ids) + item, return_inverse=True)
-        windows = np.unique(np.column_stack([pairs, own]), axis=0)[:, 0]
-        share = np.bincount(windows, minlength=len(pair)) / self.sizes[pair % len(self.item_ids)]
+        pairs = text * len(self.item_ids) + item
+        order = np.argsort(pairs, kind="stable")
+        pairs, place, own = pairs[order], place[order], own[order]
+        cuts = np.flatnonzero(np.diff(pairs, prepend=-1))
+        enough = np.diff(np.append(cuts, len(pairs))) >= MIN_SHARE * self.sizes[pairs[cuts] % len(self.item_ids)]
+        ends = np.append(cuts[1:], len(pairs))
         found = []
-        for p in np.flatnonzero(share >= MIN_SHARE):
-            mine = np.flatnonzero(pairs == p)
-            same, consistent = self._slots(docs, place[mine], own[mine])
-            if consistent:
-                found.append((int(pair[p] // len(self.item_ids)), int(pair[p] % len(self.item_ids)), float(share[p]), same))
+        for low, high in zip(cuts[enough].tolist(), ends[enough].tolist()):
+            d, i = divmod(int(pairs[low]), len(self.item_ids))
+            if copy := self._best_copy(docs, place[low:high], own[low:high], int(self.sizes[i])):
+                found.append((d, i, *copy))
         return found
 
+    def _best_copy(self, docs: Templates, places: np.ndarray, own: np.ndarray, size: int) -> tuple[float, bool] | None:
+        """Largest share of an item's ``size`` windows in one place of a text, and whether some copy has the item's values.
+
+        A copy is looked for around each distance between text and item that
+        windows have. Words put in or left out change the distance, by less than
+        the item's length; each window counts where its distance is nearest.
+        """
+        shift = places - own
+        order = np.argsort(shift, kind="stable")
+        shift, places, own = shift[order], places[order], own[order]
+        centres, uses = np.unique(shift, return_counts=True)
+        reach = size + self.length - 2
+        low, high = np.searchsorted(shift, centres - reach), np.searchsorted(shift, centres + reach, side="right")
+        best, verbatim = 0.0, False
+        for c in np.argsort(-uses, kind="stable").tolist():
+            if high[c] - low[c] < MIN_SHARE * size:
+                continue
+            near = slice(low[c], high[c])
+            order = np.lexsort((np.abs(shift[near] - centres[c]), own[near])) + low[c]
+            order = order[np.diff(own[order], prepend=-1) > 0]
+            share = len(order) / size
+            if share < MIN_SHARE:
+                continue
+            same, consistent = self._slots(docs, places[order], own[order])
+            if consistent:
+                best, verbatim = max(best, share), verbatim or same
+                if best == 1 and verbatim:
+                    break
+        return (best, verbatim) if best else None
+
     def _slots(self, docs: Templates, places: np.ndarray, own: np.ndarray) -> tuple[bool, bool]:
         """Whether slots hold the item's own values, and whether they are filled consistently.
 
@@ -260,8 +293,8 @@ def benchmark_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES):
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item it contains.
 
-    ``share`` is the part of the item's windows found, and ``verbatim`` tells
-    whether the item's numbers, names and units are unchanged.
+    ``share`` is the part of the item's windows found in one place, and ``verbatim``
+    tells whether a copy has the item's numbers, names and units unchanged.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("share", pa.float64()), ("verbatim", pa.bool_())])
     ddl = "doc_id long, item_id long, share double, verbatim boolean"

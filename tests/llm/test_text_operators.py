@@ -168,6 +168,21 @@ def test_leaks_with_many_slots_are_found(spark):
     assert {(r.doc_id, r.item_id, r.verbatim) for r in find_leaks(texts, items).collect()} == {(i, i, False) for i in (1, 2, 3)}
 
 
+def test_each_copy_of_a_question_is_judged_by_itself(spark):
+    # A made-up question, a sheet with two versions of it, and one with an inconsistent version.
+    question = "If Anna buys 12 apples at 3 dollars each and gives Ben 4 of them, how much has Anna spent on the apples left?"
+    first, second = question.replace("Anna", "Maria").replace("12", "15"), question.replace("Anna", "Eva").replace("12", "18")
+    mixed = "If Maria buys" + first.removeprefix("If Maria buys").replace("Maria", "Peter")
+    longer = first.replace("each and", "each in the small shop at the corner and")
+    texts = spark.createDataFrame(
+        [(1, f"{first} {second}"), (2, f"{mixed} {mixed}"), (3, f"{second} {question} {first}"), (4, f"{mixed} {PROSE} {longer}")],
+        "doc_id long, text string",
+    )
+    items = spark.createDataFrame([(7, question)], "item_id long, text string")
+    assert {(r.doc_id, r.verbatim) for r in find_leaks(texts, items).collect()} == {(1, False), (3, True), (4, False)}
+    assert [r.doc_id for r in drop_leaks(texts, items).collect()] == [2]
+
+
 def test_hilbert_curve_visits_neighbours(spark):
     cells = spark.range(512).selectExpr("id % 8 AS a", "id div 8 % 8 AS b", "id div 64 AS c")
     rows = cells.select("*", hilbert_index([F.col(c) for c in "abc"], 3).alias("h")).orderBy("h").collect()
