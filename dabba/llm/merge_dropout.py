@@ -1,11 +1,14 @@
 """SentencePiece BPE encoding with seeded merge dropout, and decoding.
 
-Candidate merges wait in an agenda by score. One that comes up is skipped if its
-byte of a keyed hash of the word falls below the dropout rate (in steps of 1/256).
-The same seed and text always give the same ids; other seeds give other
-segmentations, and all of them decode to the text itself. Documents are dealt over
-``VARIANTS`` seeds by a hash of their text, so a word is cut in different ways
-within one corpus too. At rate 0 the ids are those of the sentencepiece library.
+Candidate merges wait in an agenda by score. One that comes up is skipped with the
+odds of the dropout rate (in steps of 1/256). Every occurrence of a word has draws of
+its own, so a word is cut in different ways within one document too. The same seed,
+doc_id and text always give the same ids; other seeds give other segmentations, and all
+of them decode to the text itself. At rate 0 the ids are those of the sentencepiece
+library.
+
+What is remembered of a word does not limit its draws: its ids are kept for each set
+of skipped merges, and the draws of an occurrence choose the set.
 
 Characters outside the vocabulary are coded byte by byte. So is U+2581, which
 stands for a space in the vocabulary and would otherwise be decoded as one. A
@@ -17,8 +20,10 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -31,24 +36,13 @@ from dabba.sources.tables import read_table
 
 DROPOUT = 0.1
 SEED = 17
-VARIANTS = 2
 SPACE = "▁"
 #: Spaces and the word behind them; no piece of the vocabulary reaches from a word into the next space.
 WORD = re.compile(" *[^ ]+| +")
-#: Words whose ids a Python worker remembers, about 250 bytes each.
-MOST_WORDS = 1_200_000
-
-
-class SeededWords(dict):
-    """Ids of words under one seed, found when first asked for."""
-
-    def __init__(self, encoder: DropoutEncoder, seed: int):
-        super().__init__()
-        self.encoder, self.seed = encoder, seed
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self.encoder.encode_word(word, self.seed)
-        return ids
+#: Segmentations that a Python worker remembers, about 350 bytes each.
+MOST_WORDS = 800_000
+#: Merges of a word that are drawn at once, as the bits of one number; words with more are not remembered.
+DRAWS = 64
 
 
 class DropoutEncoder:
@@ -69,12 +63,12 @@ class DropoutEncoder:
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.bytes = {i: p.encode() for p, i in self.ids.items()} | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
         self.skip_below = round(dropout * 256)
-        self.known: dict[int, SeededWords] = {}
+        #: By word and skipped merges (bits by turn): the ids, and a bit for each turn after the last one skipped.
+        self.known: dict[tuple[str, int], tuple[bytes, int]] = {}
 
-    def encode_word(self, word: str, seed: int) -> bytes:
-        """Ids of one word, as packed 32-bit numbers."""
-        n, rank = len(word), self.rank
-        skip_below, turn, draws = self.skip_below, 0, b""
+    def encode_word(self, word: str, skips: Iterator[int] = iter(())) -> tuple[bytes, int]:
+        """Ids of one word, as packed 32-bit numbers, and how many merges came up; ``skips`` has the turns to skip, in order."""
+        n, rank, turn, skip = len(word), self.rank, -1, next(skips, -1)
         #: For each symbol by its start: where it ends (0 once merged into another), and where the one before starts.
         end, before = list(range(1, n + 1)), list(range(-1, n))
         agenda = [(rank[pair], i, i + 1, i + 2) for i in range(n - 1) if (pair := word[i : i + 2]) in rank]
@@ -83,12 +77,10 @@ class DropoutEncoder:
             _, start, middle, stop = heappop(agenda)
             if end[start] != middle or end[middle] != stop:
                 continue
-            if skip_below:
-                if turn == len(draws):
-                    draws += xxh3_128_digest(word, seed + turn)
-                turn += 1
-                if draws[turn - 1] < skip_below:
-                    continue
+            turn += 1
+            if turn == skip:
+                skip = next(skips, -1)
+                continue
             end[start], end[middle] = stop, 0
             if stop < n:
                 before[stop] = start
@@ -106,16 +98,58 @@ class DropoutEncoder:
             else:
                 found += [self.byte_ids[b] for b in piece.encode()]
             at = end[at]
-        return array("i", found).tobytes()
+        return array("i", found).tobytes(), turn + 1
+
+    def _draws(self, count: int, seed: int) -> list[int]:
+        """``count`` numbers of ``DRAWS`` bits, each set with the odds of the dropout rate."""
+        if self.skip_below >= 256:
+            return [(1 << DRAWS) - 1] * count
+        random = np.random.Generator(np.random.SFC64(seed))
+        bits = np.zeros(count, dtype=np.uint64)
+        for k in range(8):  # a fair bit before each digit of the rate, the last digit first
+            if self.skip_below & ((2 << k) - 1):
+                fair = random.integers(0, 1 << 64, count, dtype=np.uint64)
+                bits = bits | fair if self.skip_below >> k & 1 else bits & fair
+        return bits.tolist()
+
+    def _skips(self, word: str, draws: int, seed: int) -> Iterator[int]:
+        """Turns to skip: the bits of ``draws``, then for a long word those with a low byte in a keyed hash."""
+        while draws:
+            low = draws & -draws
+            yield low.bit_length() - 1
+            draws ^= low
+        if self.skip_below and 3 * len(word) > DRAWS:
+            for turn in count(DRAWS, 16):
+                for k, byte in enumerate(xxh3_128_digest(word, seed + turn)):
+                    if byte < self.skip_below:
+                        yield turn + k
+
+    def _encode_drawn(self, word: str, draws: int, seed: int) -> bytes:
+        """Ids of one word with the merges skipped that ``draws`` tells, remembered if those are all its merges."""
+        known, skipped, left = self.known, 0, draws & ((1 << 3 * len(word)) - 1)  # no word has more turns
+        while True:
+            if (found := known.get((word, skipped))) and not draws & found[1]:
+                return found[0]
+            if not left:
+                break
+            skipped |= left & -left
+            left &= left - 1
+        ids, turns = self.encode_word(word, self._skips(word, draws, seed))
+        if turns <= DRAWS:
+            skipped = draws & ((1 << turns) - 1)
+            known[word, skipped] = (ids, (1 << turns) - (1 << skipped.bit_length()))
+        return ids
 
     def encode(self, text: str, seed: int = SEED) -> np.ndarray:
         """The ids of a text."""
         if not text:
             return np.zeros(0, dtype=np.int32)
-        if seed not in self.known or sum(map(len, self.known.values())) > MOST_WORDS:
-            self.known = {k: SeededWords(self, k) for k in {*self.known, seed}}
-        known = self.known[seed]
-        return np.frombuffer(b"".join(map(known.__getitem__, WORD.findall(" " + text))), dtype=np.int32)
+        if len(self.known) > MOST_WORDS:
+            self.known = {}
+        words = WORD.findall(" " + text)
+        draws = self._draws(len(words), seed)
+        found = [self._encode_drawn(w, d, seed + at) for at, (w, d) in enumerate(zip(words, draws))]
+        return np.frombuffer(b"".join(found), dtype=np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` were made from."""
@@ -128,13 +162,14 @@ def dropout_encoder(path: str, dropout: float = DROPOUT) -> DropoutEncoder:
     return DropoutEncoder(path, dropout)
 
 
-def encode_documents(docs: DataFrame, model_path: str, dropout: float = DROPOUT, seed: int = SEED, variants: int = VARIANTS) -> DataFrame:
+def encode_documents(docs: DataFrame, model_path: str, dropout: float = DROPOUT, seed: int = SEED) -> DataFrame:
     """``doc_id``, ``ids``, ``n_tokens``, and whether the ids decode to the text again."""
 
     def run(batches):
         encoder = dropout_encoder(model_path, dropout)
         for rows, texts in text_slices(batches, max_bytes=4 << 20):
-            ids = [encoder.encode(t.decode(), seed + xxh64_intdigest(t, seed) % variants) for t in texts]
+            names = [str(i).encode() for i in rows.column("doc_id").to_pylist()]
+            ids = [encoder.encode(t.decode(), xxh64_intdigest(t, xxh64_intdigest(n, seed)) >> 1) for n, t in zip(names, texts)]
             lengths = np.array([len(i) for i in ids])
             lossless = [encoder.decode(i) == t.decode() for i, t in zip(ids, texts)]
             ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)

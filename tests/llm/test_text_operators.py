@@ -228,6 +228,21 @@ def test_merge_dropout_is_lossless(docs, no_docs):
     assert encode_documents(no_docs, default_model()).count() == 0
 
 
+def test_merge_dropout_draws_anew_for_every_occurrence(spark):
+    encoder = DropoutEncoder(default_model())
+    word, long = " segmentation", " " + "internationalisation" * 8
+    draws = encoder._draws(3_000, 5)
+    assert abs(sum(d.bit_count() for d in draws) / 64 / 3_000 - 26 / 256) < 0.005
+    expected = b"".join(encoder.encode_word(word, (t for t in range(64) if d >> t & 1))[0] for d in draws)
+    assert encoder.encode((word * 3_000)[1:], 5).tobytes() == expected
+    assert len({tuple(encoder.encode(long[1:], seed).tolist()) for seed in range(20)}) > 10
+    assert [encoder.encode(word * 50, s).tolist() for s in (1, 1)] == [DropoutEncoder(default_model()).encode(word * 50, 1).tolist()] * 2
+    # Single letters only, if every merge is skipped.
+    assert len(DropoutEncoder(default_model(), 1).encode(word[1:])) == len(word)
+    same = spark.createDataFrame([(i, "another segmentation of it") for i in range(40)], "doc_id long, text string")
+    assert len({tuple(r.ids) for r in encode_documents(same, default_model()).collect()}) > 5
+
+
 def test_warc_bundles_round_trip(spark):
     # Made-up pages: two copies of a large one, a small repeated one, odd urls.
     big = "<p>é</p>" * 200
