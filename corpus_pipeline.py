@@ -13,7 +13,7 @@ from dabba.llm.batches import materialise
 from dabba.llm.decontamination import drop_leaks
 from dabba.llm.merge_dropout import default_model, encode_documents
 from dabba.llm.quality_rules import fit_quality_model, keep_good, rule_statistics
-from dabba.llm.secret_scan import known_values, learn_secrets, redact_secrets
+from dabba.llm.secret_scan import learn_from_texts, redact_secrets
 from dabba.llm.simhash import keep_one
 from dabba.sources.tables import read_table
 
@@ -36,7 +36,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Redact credentials in the texts; every document stays."""
-    return redact_secrets(docs, learn_secrets(known_values(docs)))
+    return redact_secrets(docs, learn_from_texts(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

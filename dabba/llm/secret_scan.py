@@ -6,7 +6,9 @@ whose next symbols and endings are statistically alike are merged, which leaves
 small probabilistic automaton of the format. Every long run of letters and digits
 is then scored: it counts as a secret if a credential automaton finds it as
 likely as most of the credentials it learned from, and likelier than the
-automaton of ordinary long runs does.
+automaton of ordinary long runs does. That one learns from runs that no credential
+automaton takes for its own, so credentials without a label don't pass as ordinary,
+however many there are.
 
 Null and empty texts hold no secrets. Spans are in code points, end exclusive.
 Spans of different patterns may overlap; learned ones never overlap a pattern's.
@@ -18,7 +20,7 @@ import hashlib
 import math
 import re
 from collections import defaultdict, deque
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -200,8 +202,8 @@ class SecretModel:
         return sorted(base + learned, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def known_values(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """``kind``, ``value`` and hash of the credentials and ordinary runs in the texts.
+def _smallest_values(docs: DataFrame, find: Callable[[str], list[tuple[str, str]]], sample: int) -> DataFrame:
+    """``kind``, ``value`` and hash of what ``find`` gives for the texts.
 
     Each task passes on the ``sample`` values of each kind with the smallest
     hashes, so the smallest of all are among them.
@@ -211,10 +213,7 @@ def known_values(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
         smallest: dict[str, dict[int, str]] = defaultdict(dict)
         for _, texts in text_slices(batches):
             for text in map(bytes.decode, texts):
-                base = pattern_spans(text)
-                values = [(kind, secret) for (_, _, kind), secret in base]
-                values += [(ORDINARY, text[a:b]) for a, b in candidates(text, [s for s, _ in base])]
-                for kind, value in values:
+                for kind, value in find(text):
                     smallest[kind][xxh64_intdigest(value, 0) >> 1] = value
             for kind, values in smallest.items():
                 if len(values) > sample:
@@ -226,6 +225,30 @@ def known_values(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     return docs.select("text").mapInArrow(run, "kind string, value string, rank long")
 
 
+def known_values(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """``kind``, ``value`` and ``rank`` of credentials that the fixed patterns find in the texts."""
+    return _smallest_values(docs, lambda text: [(kind, secret) for (_, _, kind), secret in pattern_spans(text)], sample)
+
+
+def ordinary_values(docs: DataFrame, model: SecretModel, sample: int = SAMPLE) -> DataFrame:
+    """``kind``, ``value`` and ``rank`` of long runs that neither a pattern nor a credential automaton of ``model`` accepts."""
+    credentials = SecretModel(model.credentials)
+
+    def find(text: str) -> list[tuple[str, str]]:
+        if not candidates(text, ()):
+            return []
+        runs = [text[a:b] for a, b in candidates(text, [s for s, _ in pattern_spans(text)])]
+        return [(ORDINARY, r) for r in runs if not credentials.is_secret(r)]
+
+    return _smallest_values(docs, find, sample)
+
+
+def learn_from_texts(docs: DataFrame, sample: int = SAMPLE) -> SecretModel:
+    """Automata from the credentials in the texts, then one from the long runs that those leave."""
+    known = learn_secrets(known_values(docs, sample), sample)
+    return SecretModel(known.credentials, learn_secrets(ordinary_values(docs, known, sample), sample).ordinary)
+
+
 def learn_secrets(values: DataFrame, sample: int = SAMPLE) -> SecretModel:
     """Automata from labelled values: ``kind`` (``ordinary`` for what is no credential), ``value`` and ``rank``.
 
@@ -293,4 +316,4 @@ def redact_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
 def secret_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Secrets in every document of ``documents``, by pattern and by learned format."""
     docs = read_table(spark, base_dir, "documents")
-    return scan_secrets(docs, learn_secrets(known_values(docs)))
+    return scan_secrets(docs, learn_from_texts(docs))

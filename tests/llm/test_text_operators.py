@@ -16,7 +16,7 @@ from dabba.llm.decontamination import drop_leaks, find_leaks
 from dabba.llm.hilbert_shards import assign_shards, hilbert_index
 from dabba.llm.merge_dropout import DropoutEncoder, default_model, encode_documents
 from dabba.llm.quality_rules import QualityModel, keep_good, quality_report, rule_statistics
-from dabba.llm.secret_scan import SecretModel, known_values, learn_secrets, redact_secrets, scan_secrets
+from dabba.llm.secret_scan import SecretModel, known_values, learn_from_texts, learn_secrets, redact_secrets, scan_secrets
 from dabba.llm.simhash import keep_one, near_duplicates, simhash
 from dabba.llm.suffix_arrays import remove_repeated_strings
 from dabba.llm.suffix_automata import remove_repeated_words
@@ -215,6 +215,19 @@ def test_secrets_are_found_and_redacted(spark, no_docs):
     assert scan_secrets(no_docs, SecretModel()).count() == 0
 
 
+def test_many_bare_keys_are_still_found(spark):
+    # Credentials made up for the test: few with a label, many without, and ordinary long names.
+    keys = ["k9-" + hashlib.sha1(str(i).encode()).hexdigest()[:24].upper() for i in range(900)]
+    labelled, bare = keys[:200], keys[200:]
+    names = [f"chapter-{i}/figure-{i % 7}.png" for i in range(3)]
+    rows = [(i, f"token: {k} end") for i, k in enumerate(labelled)] + [(1_000 + i, f"- {k} -") for i, k in enumerate(bare)]
+    rows += [(5_000 + i, f"see {n} there") for i, n in enumerate(names)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.n_format for r in scan_secrets(texts, learn_from_texts(texts)).collect()}
+    assert sum(found[1_000 + i] for i in range(len(bare))) > 0.9 * len(bare)
+    assert not any(found[5_000 + i] for i in range(len(names)))
+
+
 def test_merge_dropout_is_lossless(docs, no_docs):
     from sentencepiece import SentencePieceProcessor
 
