@@ -14,6 +14,10 @@ search works in steps that each shuffle a small part of the texts:
    differ, a resolver finds the windows they have in common.
 5. The answers return to the blocks, which cover the repeated windows.
 
+An anchor that very many stretches have, such as a common phrase, is split: each of its
+windows goes to a task by a hash of the whole window. Equal windows still meet there, and
+no task or resolver gets all surroundings of a phrase.
+
 A window is judged on the texts as given. Rows that repeat a doc_id do not count
 as smaller than each other, and a null doc_id counts as the largest.
 """
@@ -29,6 +33,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from dabba.llm.batches import materialise, offsets, text_slices
 
@@ -36,6 +41,9 @@ BLOCK_BYTES = 4 << 20
 BUCKET_BYTES = 2 << 20
 #: Symbols that are hashed, or compared by a resolver, at a time; an anchor's stretches stay together.
 PIECE = 1 << 19
+#: An anchor is split from ``CROWDED`` counts on: one for each block that has it, and one for every ``CROWD`` uses there.
+CROWD = 8
+CROWDED = 256
 NO_DOC = np.iinfo(np.int64).max
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                     0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3], dtype=np.uint64)
@@ -141,7 +149,7 @@ def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def shared_anchors(blocks: DataFrame, alphabet: Alphabet, buckets: int) -> DataFrame:
-    """``block`` and ``shared``: hashes of the block's anchors that several documents have.
+    """``block``, ``shared``: hashes of its anchors that several documents have, and ``crowded``: those to be split.
 
     A block sends an anchor once, or twice if two of its documents have it. The
     lower half of a hash is enough: anchors are compared within a bucket, whose
@@ -159,30 +167,43 @@ def shared_anchors(blocks: DataFrame, alphabet: Alphabet, buckets: int) -> DataF
             other = np.zeros(len(hashes), dtype=bool)
             other[1:] = ~new[1:] & (owner[1:] != owner[:-1])
             twice = np.unique(hashes[other])
+            crowds = np.repeat(hashes[new], np.diff(np.append(np.flatnonzero(new), len(new))) // CROWD)
+            crowd_bucket = _bucket(crowds, buckets)
             sent = np.concatenate([hashes[new], twice])
             bucket = _bucket(sent, buckets)
             order = np.lexsort((sent, bucket))
             sent, bucket = sent[order], bucket[order]
-            rows = [(b, row["block"].as_py(), sent[own].astype(np.uint32).tobytes()) for b, own in _by_bucket(bucket)]
+            order = np.argsort(crowd_bucket, kind="stable")
+            crowds, crowd_bucket = crowds[order], crowd_bucket[order]
+            more = {b: crowds[own].astype(np.uint32).tobytes() for b, own in _by_bucket(crowd_bucket)}
+            rows = [(b, row["block"].as_py(), sent[own].astype(np.uint32).tobytes(), more.get(b, b"")) for b, own in _by_bucket(bucket)]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["bucket", "block", "hashes"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["bucket", "block", "hashes", "crowds"])
 
     def match(batches):
-        rows = [r for b in batches for r in zip(b.column("block").to_pylist(), b.column("hashes").to_pylist())]
+        rows = [r for b in batches for r in zip(*(b.column(c).to_pylist() for c in ("block", "hashes", "crowds")))]
         if rows:
-            hashes = np.concatenate([np.frombuffer(h, dtype=np.uint32) for _, h in rows])
-            ends = offsets([len(h) // 4 for _, h in rows])
+            hashes = np.concatenate([np.frombuffer(h, dtype=np.uint32) for _, h, _ in rows])
+            ends = offsets([len(h) // 4 for _, h, _ in rows])
             order = np.argsort(hashes)
             same = hashes[order[1:]] == hashes[order[:-1]]
             shared = np.zeros(len(hashes), dtype=bool)
             shared[order[1:][same]] = shared[order[:-1][same]] = True
-            found = [(block, hashes[a:b][shared[a:b]].tobytes()) for (block, _), a, b in zip(rows, ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["block", "shared"])
+            begins = np.flatnonzero(np.concatenate([[True], ~same]))
+            values, uses = hashes[order[begins]], np.diff(np.append(begins, len(hashes)))
+            more, counts = np.unique(np.frombuffer(b"".join(c for *_, c in rows), dtype=np.uint32), return_counts=True)
+            uses[np.searchsorted(values, more)] += counts
+            crowded = values[uses >= CROWDED]
+            found = []
+            for (block, *_), a, b in zip(rows, ends, ends[1:]):
+                own = hashes[a:b][shared[a:b]]
+                found.append((block, own.tobytes(), own[np.isin(own, crowded)].tobytes() if len(crowded) else b""))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["block", "shared", "crowded"])
 
     return (
-        blocks.mapInArrow(send, "bucket long, block long, hashes binary").repartition(buckets, "bucket")
-        .mapInArrow(match, "block long, shared binary")
-        .groupBy("block").agg(F.collect_list("shared").alias("shared"))
+        blocks.mapInArrow(send, "bucket long, block long, hashes binary, crowds binary").repartition(buckets, "bucket")
+        .mapInArrow(match, "block long, shared binary, crowded binary")
+        .groupBy("block").agg(F.collect_list("shared").alias("shared"), F.collect_list("crowded").alias("crowded"))
     )
 
 
@@ -208,16 +229,24 @@ def stretches(blocks: DataFrame, shared: DataFrame, alphabet: Alphabet, buckets:
     def run(batches):
         packer = zstandard.ZstdCompressor(level=1)
         for row, texts, ids in open_blocks(batches):
-            known = np.concatenate([np.frombuffer(x, dtype=np.uint32) for x in row["shared"].as_py()])
+            known, crowded = (np.frombuffer(b"".join(row[c].as_py()), dtype=np.uint32) for c in ("shared", "crowded"))
             symbols, counts = alphabet.symbols(texts)
             hashes, text, first, windows = anchors(symbols, offsets(counts), alphabet)
             use = np.flatnonzero(np.isin(hashes.astype(np.uint32), known))
             use = use[np.argsort(ids[text[use]], kind="stable")]
+            hashes, owner, first, windows = hashes[use], ids[text[use]], first[use], windows[use]
+            split = np.isin(hashes.astype(np.uint32), crowded)
+            if split.any():  # into single windows
+                parts = np.where(split, windows, 1)
+                whole = np.repeat(np.arange(len(use)), parts)
+                first = first[whole] + np.arange(len(whole)) - np.repeat(np.cumsum(parts) - parts, parts)
+                windows = np.where(split, 1, windows)[whole]
+                hashes, owner, split = hashes[whole], owner[whole], split[whole]
             data, size = symbols.tobytes(), symbols.dtype.itemsize
-            begin, end = (first[use] * size).tolist(), ((first[use] + windows[use] + alphabet.window - 1) * size).tolist()
+            begin, end = (first * size).tolist(), ((first + windows + alphabet.window - 1) * size).tolist()
             numbers: dict[bytes, int] = {}
             sent, owners, places, repeats = [], [], [], []
-            for i, a, b, d in zip(use.tolist(), begin, end, ids[text[use]].tolist()):
+            for i, (a, b, d) in enumerate(zip(begin, end, owner.tolist())):
                 stretch = data[a:b]
                 number = numbers.setdefault(stretch, len(numbers))
                 if number == len(sent):
@@ -232,6 +261,8 @@ def stretches(blocks: DataFrame, shared: DataFrame, alphabet: Alphabet, buckets:
             out = [(-1, block, b"", np.array(places, dtype=np.int64).tobytes(), local.tobytes(), b"", b"")]
             if sent:
                 sent, owners, contents = np.array(sent), np.array(owners, dtype=np.int64), list(numbers)
+                for c in np.flatnonzero(split[sent]).tolist():
+                    hashes[sent[c]] = xxh64_intdigest(contents[c])
                 bucket = _bucket(hashes[sent], buckets)
                 order = np.argsort(bucket, kind="stable")
                 for b, own in _by_bucket(bucket[order]):

@@ -15,11 +15,12 @@ from dabba.llm.components import component_roots
 from dabba.llm.decontamination import drop_leaks, find_leaks
 from dabba.llm.hilbert_shards import assign_shards, hilbert_index
 from dabba.llm.merge_dropout import DropoutEncoder, default_model, encode_documents
+from dabba.llm.passages import repeated_passages
 from dabba.llm.quality_rules import QualityModel, keep_good, quality_report, rule_statistics
 from dabba.llm.secret_scan import SecretModel, known_values, learn_from_texts, learn_secrets, redact_secrets, scan_secrets
 from dabba.llm.simhash import keep_one, near_duplicates, simhash
-from dabba.llm.suffix_arrays import remove_repeated_strings
-from dabba.llm.suffix_automata import remove_repeated_words
+from dabba.llm.suffix_arrays import BYTES, common_strings, remove_repeated_strings
+from dabba.llm.suffix_automata import WORDS, matched_windows, remove_repeated_words
 from dabba.llm.token_files import batch_tokenizer, read_token_files, write_token_files
 from dabba.llm.warc_bundles import fetch_pages, read_bundles, write_bundles
 from dabba.session import run_dir
@@ -84,6 +85,26 @@ def test_repeated_words_match_brute_force(docs, no_docs):
     assert remove_repeated_words(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("alphabet, resolver, remove, cut", [
+    (BYTES, common_strings, remove_repeated_strings, lambda t: t.encode()),
+    (WORDS, matched_windows, remove_repeated_words, lambda t: t.encode().split()),
+], ids=["strings", "words"])
+def test_a_phrase_of_many_documents_is_split(spark, alphabet, resolver, remove, cut):
+    # Made up: a common phrase, each time with other text around it, and now and then with the same.
+    sep, phrase = ("", "in the same common phrase of all") if alphabet is BYTES else (" ", " ".join(f"common{i}" for i in range(30)))
+    around = [sep.join(hashlib.sha1(f"{i // 2 if i % 50 == 1 else i}".encode()).hexdigest()[:25]) for i in range(4_500)]
+    items = [(i, sep.join([a, phrase, a[::-1]])) for i, a in enumerate(around)]
+    texts = spark.createDataFrame(items, "doc_id long, text string").coalesce(1)
+
+    def bounded(stretches, docs, anchor):
+        assert np.unique(anchor, return_counts=True)[1].max() < 4_000
+        return resolver(stretches, docs, anchor)
+
+    assert repeated_passages(texts, alphabet, bounded).count() == 1
+    found = {r[0]: r[2] for r in remove(texts).collect()}
+    assert found == {i: sum(gone) for i, _, gone in repeated(items, 50, cut)} and sum(found.values()) > 0
+
+
 @pytest.mark.parametrize("top", [1, 2, 300, 60_000, 2**32])
 def test_simple8b_round_trip(top):
     ids = np.random.default_rng(top).integers(0, top, 9_000)
