@@ -10,6 +10,8 @@ expressions, so encoding and decoding run in the scan's stage with no shuffle.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,27 +70,30 @@ def _json_object(names, ignore_nulls: bool) -> Column:
     )
 
 
+def _event_object(payload: tuple[str, ...]) -> Column:
+    """The envelope and ``payload``, nulls written, then whatever else the event carries."""
+    names = (*ENVELOPE_FIELDS, *payload)
+    own = _json_object(names, ignore_nulls=False)
+    others = [n for n in WIDE_COLUMNS if n not in names]
+    if not others:
+        return own
+    more = _json_object(others, ignore_nulls=True)
+    # Splice the two objects: drop the first one's closing brace and the other's opening brace.
+    both = F.concat(own.substr(F.lit(1), F.length(own) - 1), F.lit(","), more.substr(F.lit(2), F.length(more)))
+    return F.when(reduce(or_, (F.col(n).isNotNull() for n in others)), both).otherwise(own)
+
+
 def event_json(event_types: Mapping[str, tuple[str, ...]] | None = None) -> Column:
     """JSON text of a wide event, keys in wire order for its type.
 
-    A known type writes the envelope then its payload, nulls written as null.
-    Any other type writes the envelope, then every non-null remaining wide
-    field in wide order. Times are ISO-8601 UTC text.
+    The envelope comes first, then the payload of a known type, nulls written as
+    null. Every other field that the event has a value for follows in wide order, so
+    a legacy placement keeps its amount. Times are ISO-8601 UTC text.
     """
-    payloads = PAYLOAD_FIELDS if event_types is None else event_types
-    typed = None
-    for etype, payload in payloads.items():
-        js = _json_object(list(ENVELOPE_FIELDS) + list(payload), ignore_nulls=False)
-        cond = F.col("event_type") == F.lit(etype)
-        typed = F.when(cond, js) if typed is None else typed.when(cond, js)
-    envelope = _json_object(ENVELOPE_FIELDS, ignore_nulls=False)
-    rest = _json_object([n for n in WIDE_COLUMNS if n not in ENVELOPE_FIELDS], ignore_nulls=True)
-    # Splice the two objects: drop the envelope's closing brace and the rest's
-    # opening brace.
-    other = F.when(rest == F.lit("{}"), envelope).otherwise(
-        F.concat(F.regexp_replace(envelope, r"\}$", ","), rest.substr(F.lit(2), F.length(rest)))
-    )
-    return typed.otherwise(other)
+    found = _event_object(())
+    for etype, payload in (PAYLOAD_FIELDS if event_types is None else event_types).items():
+        found = F.when(F.col("event_type") == F.lit(etype), _event_object(tuple(payload))).otherwise(found)
+    return found
 
 
 def wide_json(names=WIDE_COLUMNS) -> Column:
@@ -137,10 +142,35 @@ def iso_instant(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE_TIME), text.try_cast("timestamp"))
 
 
+TEXT_FIELDS = tuple(n for n, t in WIDE_FIELDS if isinstance(t, T.StringType))
+
+#: What the parser makes of an object, a list or a boolean in a text field, and of some texts.
+_MAY_BE_NO_TEXT = r"^([{\[]|(true|false)$)"
+
+
+def has_other_kind(value: Column, parsed: Column) -> Column:
+    """Whether a text field, or an entry of ``items``, holds an object, a list or a boolean.
+
+    The typed parse turns those into text. Only records with text that looks like it
+    are parsed once more, into values that know their kind.
+    """
+    items = parsed.getField("items")
+    looks = [parsed.getField(n).rlike(_MAY_BE_NO_TEXT) for n in TEXT_FIELDS]
+    looks.append(F.exists(items, lambda x: x.rlike(_MAY_BE_NO_TEXT)))
+    kinds = F.from_json(value.cast("string"), ", ".join([*(f"{n} variant" for n in TEXT_FIELDS), "items array<variant>"]))
+
+    def no_text(x: Column) -> Column:
+        return F.call_function("schema_of_variant", x).rlike("^(OBJECT|ARRAY|BOOLEAN)")
+
+    wrong = [no_text(kinds.getField(n)) for n in TEXT_FIELDS] + [F.exists(kinds.getField("items"), no_text)]
+    any_of = [reduce(or_, (F.coalesce(c, F.lit(False)) for c in cs)) for cs in (looks, wrong)]
+    return F.when(any_of[0], any_of[1]).otherwise(F.lit(False))
+
+
 def decode_error(value: Column, parsed: Column) -> Column:
     """Error kind of a record value given its typed parse, or null."""
     text = value.cast("string")
-    bad = parsed.isNull() | parsed.getField("_corrupt_record").isNotNull()
+    bad = parsed.isNull() | parsed.getField("_corrupt_record").isNotNull() | has_other_kind(value, parsed)
     for name in TIME_FIELDS:
         bad = bad | (parsed.getField(name).isNotNull() & iso_instant(parsed.getField(name)).isNull())
     return (
@@ -157,8 +187,8 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ("topic", "partit
     dropped, a number in a text field becomes its decimal text, integers in
     double fields become doubles, ISO-8601 times with an offset or ``Z`` become
     instants. Text after a complete object is ignored. A value that is null, not
-    UTF-8, not one JSON object, or has a known field of the wrong kind gets an
-    error and null event fields.
+    UTF-8, not one JSON object, or has a known field of the wrong kind (an object,
+    list or boolean for text, say) gets an error and null event fields.
     """
     parsed = F.from_json(F.col("value").cast("string"), decode_schema(), _DECODE_OPTIONS)
     staged = records.select(*keep, "value", parse_once(parsed, "_p"))

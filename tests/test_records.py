@@ -36,6 +36,13 @@ EDGE_VALUES = [
     (b'{"event_id":"a","delivery_time":"12:30"}', "malformed", None),
     (b'{"event_id":"a","timestamp":"2026-13-01T00:00:00Z"}', "malformed", None),
     (b'{"event_id":"a","timestamp":"2026-10-01T00:00:00.5+05:30"}', None, "a"),
+    (b'{"event_id":"a","user_id":{"x":1}}', "malformed", None),
+    (b'{"event_id":"a","user_id":true}', "malformed", None),
+    (b'{"event_id":"a","city":[1]}', "malformed", None),
+    (b'{"event_id":"a","items":["soup",{"x":1}]}', "malformed", None),
+    (b'{"event_id":"a","items":["soup",false]}', "malformed", None),
+    (b'{"event_id":"[a]","user_id":"true","city":"{x}","items":["[1]",2,null]}', None, "[a]"),
+    (b'{"event_id":"a","coupon":{"x":[true]}}', None, "a"),
 ]
 
 
@@ -170,27 +177,15 @@ def test_split_errors_partitions_input(spark, sf001):
 # --------------------------------------------------------------------------- encoding
 
 
-def _type_fields_only(df):
-    """Null the fields outside each known type's wire list (a legacy placement
-    carries an amount, which the order_placed list does not write)."""
-    cols = []
-    for name in WIDE_COLUMNS:
-        keep = None
-        for etype, payload in PAYLOAD_FIELDS.items():
-            if name not in payload and name not in ("event_id", "event_type", "timestamp", "user_id"):
-                cond = F.col("event_type") == etype
-                keep = cond if keep is None else keep | cond
-        cols.append(F.when(keep, F.lit(None)).otherwise(F.col(name)).alias(name) if keep is not None else F.col(name))
-    return df.select("topic", "partition", "offset", *cols)
-
-
 def test_encode_round_trip(spark, sf001):
     log = spark.read.parquet(f"{sf001}/event_log.parquet").select(*WIDE_COLUMNS, "topic", "partition", "offset")
     enc = encode_records(log, keep=("topic", "partition", "offset"))
     decoded = decode_records(enc)
     assert decoded.where(F.col("error").isNotNull()).count() == 0
-    diff = _type_fields_only(decoded.drop("error")).exceptAll(_type_fields_only(log))
-    assert diff.count() == 0
+    columns = ["topic", "partition", "offset", *WIDE_COLUMNS]
+    assert decoded.select(columns).exceptAll(log.select(columns)).count() == 0
+    legacy = decoded.where("event_type = 'order_placed' AND price IS NULL AND amount IS NOT NULL")
+    assert legacy.count() > 0
 
 
 def test_encoded_key_order_and_time_text(spark, sf001):
@@ -200,10 +195,11 @@ def test_encoded_key_order_and_time_text(spark, sf001):
         obj = json.loads(bytes(r["value"]))
         keys = list(obj)
         assert keys[:4] == ["event_id", "event_type", "timestamp", "user_id"]
-        if r["event_type"] in PAYLOAD_FIELDS:
-            assert keys[4:] == list(PAYLOAD_FIELDS[r["event_type"]])
-        else:
-            assert all(obj[k] is not None for k in keys[4:])
+        own = list(PAYLOAD_FIELDS.get(r["event_type"], ()))
+        assert keys[4 : 4 + len(own)] == own
+        others = keys[4 + len(own) :]
+        assert all(obj[k] is not None for k in others)
+        assert others == [c for c in WIDE_COLUMNS if c in others]
         assert bytes(r["key"]).decode() == obj["event_id"]
         ts = obj["timestamp"]
         assert ts.endswith("+00:00") and (len(ts) == 25 or len(ts) == 32)

@@ -34,7 +34,7 @@ def skewed(spark, sf001, tmp_path_factory):
         F.when(hot & F.col("restaurant_id").isNotNull(), F.lit("r_00000001")).otherwise(F.col("restaurant_id")),
     )
     skewed_log.coalesce(1).write.parquet(f"{folder}/event_log.parquet")
-    for name in ("placed_orders", "topic_records", "consumer_commits"):
+    for name in ("placed_orders", "topic_records", "consumer_commits", "driver_shifts"):
         shutil.copy(f"{sf001}/{name}.parquet", f"{folder}/{name}.parquet")
     return folder
 
