@@ -16,7 +16,9 @@ within a sentence, or never in lower case in the benchmark.
 The benchmark is a stated set of questions. It is read in blocks of bounded size,
 and every block is held against all documents. Null and empty texts contain
 nothing. Items of fewer words than a window are compared whole, as one window of
-their own length.
+their own length. An item with fewer than ``WINDOW`` real words is too short to be known by
+its wording, so only copies with its own numbers, names and units count. A repeated
+document is reported for each of its rows, a repeated item once.
 """
 
 from __future__ import annotations
@@ -96,11 +98,13 @@ class Templates:
         if not words:
             return cls(np.zeros(0, np.uint64), np.zeros(0, np.int8), *np.zeros((2, 0), bool), np.zeros(len(texts) + 1, np.int64))
         codes, distinct = factorize(words)
-        hashes, number, title, lower, unit, ends = (np.array(c)[codes] for c in zip(*map(_describe, distinct)))
+        hashes, *marks = zip(*map(_describe, distinct))
+        hashes = np.array(hashes, dtype=np.uint64)[codes]
+        number, title, lower, unit, ends = (np.array(m)[codes] for m in marks)
         doc = np.repeat(np.arange(len(texts)), counts)
         used = hashes != 0
         hashes, number, title, lower, unit, ends, doc = (
-            x[used] for x in (hashes.astype(np.uint64), number, title, lower, unit, ends, doc)
+            x[used] for x in (hashes, number, title, lower, unit, ends, doc)
         )
         first = np.ones(len(doc), dtype=bool)
         first[1:] = doc[1:] != doc[:-1]
@@ -169,7 +173,8 @@ class _SpanHashes:
 class Benchmark:
     """Windows of a block of benchmark items, sorted by hash, for one window length.
 
-    ``slots`` marks the words that may differ, ``fixed`` sentence-initial words that may not.
+    ``slots`` marks the words that may differ, ``fixed`` sentence-initial words that may not,
+    and ``short`` items that count only with their own values.
     """
 
     length: int
@@ -181,6 +186,7 @@ class Benchmark:
     items: np.ndarray
     places: np.ndarray
     sizes: np.ndarray
+    short: np.ndarray
 
     @classmethod
     def of(cls, items: list[tuple[int | None, str]], length: int, ordinary: np.ndarray) -> Benchmark:
@@ -191,8 +197,10 @@ class Benchmark:
         places, hashes = templates.windows(length)
         order = np.argsort(hashes, kind="stable")
         owner = np.searchsorted(templates.starts, places, side="right") - 1
-        return cls(length, [i for i, _ in items], templates, (templates.kinds != LITERAL) | (templates.initial & named),
-                   templates.initial & ~named, hashes[order], owner[order], places[order], np.diff(templates.starts) - length + 1)
+        slots = (templates.kinds != LITERAL) | (templates.initial & named)
+        real_words = np.diff(offsets(~slots)[templates.starts])
+        return cls(length, [i for i, _ in items], templates, slots, templates.initial & ~named, hashes[order], owner[order],
+                   places[order], np.diff(templates.starts) - length + 1, real_words < WINDOW)
 
     def find(self, docs: Templates) -> list[tuple[int, int, float, bool]]:
         """Text, item, share of the item's windows, and whether all its values are unchanged, for every item contained."""
@@ -218,7 +226,8 @@ class Benchmark:
         found = []
         for low, high in zip(cuts[enough].tolist(), ends[enough].tolist()):
             d, i = divmod(int(pairs[low]), len(self.item_ids))
-            if copy := self._best_copy(docs, place[low:high], own[low:high], int(self.sizes[i])):
+            copy = self._best_copy(docs, place[low:high], own[low:high], int(self.sizes[i]))
+            if copy and (copy[1] or not self.short[i]):
                 found.append((d, i, *copy))
         return found
 

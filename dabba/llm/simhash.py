@@ -271,27 +271,41 @@ def keep_one(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS)
     """One document of each near-duplicate component, with all its columns: the one of smallest doc_id.
 
     A null doc_id counts as the largest, and of rows that repeat a doc_id one stays.
+    Documents are told apart by doc_id alone, so their texts are read once more but
+    neither compared nor shuffled while the list of those to drop is small. Only rows
+    whose doc_id is null or repeated are fingerprinted again.
     """
-    found = materialise(near_duplicates(docs, shingle, max_bits), "near_duplicates")
+    found = near_duplicates(docs, shingle, max_bits).select("doc_id", "print", "root")
+    found = materialise(found, "near_duplicates")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "print")
-    kept = found.groupBy("root").agg(F.min(order).alias("kept")).selectExpr("kept.doc_id AS _kept", "kept.print AS _print")
-    marked = _with_print(docs, shingle)
-    rows = marked.join(kept, marked["doc_id"].cast("long").eqNullSafe(kept["_kept"]) & (marked["_mark"] == kept["_print"]), "left_semi")
-    same = F.col("doc_id").eqNullSafe(F.col("_kept")) & (F.col("print") == F.col("_print"))
-    if found.join(kept, same, "left_semi").count() > kept.count():
-        rows = rows.dropDuplicates(["doc_id", "_mark"])
-    return rows.drop("_mark")
-
-
-def _with_print(docs: DataFrame, shingle: int) -> DataFrame:
-    """The documents with their fingerprint as the column ``_mark``."""
+    kept = found.groupBy("root").agg(F.min(order).alias("kept"))
+    named = found.where("doc_id IS NOT NULL")
+    unclear = materialise(named.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated_ids")
+    gone = named.join(kept, "root").where(F.col("doc_id") != F.coalesce("kept.doc_id", F.lit(-1))).select("doc_id")
+    gone = materialise(gone.union(unclear).distinct(), "dropped")
+    own_id = docs["doc_id"].cast("long")
+    rows = docs.where(docs["doc_id"].isNotNull()).join(gone, own_id == gone["doc_id"], "left_anti")
+    if unclear.isEmpty() and named.count() == found.count():
+        return rows
+    again = docs.join(unclear, own_id == unclear["doc_id"], "left_semi").union(docs.where(docs["doc_id"].isNull()))
+    mark = "print"
+    while mark in docs.columns:
+        mark += "_"
+    marked = _with_print(again, shingle, mark)
+    kept = kept.selectExpr("kept.doc_id AS kept_id", "kept.print AS kept_print")
+    same = marked["doc_id"].cast("long").eqNullSafe(kept["kept_id"]) & (marked[mark] == kept["kept_print"])
+    return rows.union(marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", mark]).drop(mark))
+
+
+def _with_print(docs: DataFrame, shingle: int, name: str) -> DataFrame:
+    """The documents with their fingerprint as the column ``name``."""
 
     def run(batches):
         for rows, texts in text_slices(batches, max_bytes=4 << 20):
             prints = pa.array(simhash(texts, shingle).view(np.int64))
-            yield pa.RecordBatch.from_arrays([*rows.columns, prints], [*rows.schema.names, "_mark"])
+            yield pa.RecordBatch.from_arrays([*rows.columns, prints], [*rows.schema.names, name])
 
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("_mark", LongType())]))
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(name, LongType())]))
 
 
 def near_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:

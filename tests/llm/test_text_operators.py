@@ -172,6 +172,17 @@ def test_leaks_need_consistent_slots(spark, docs, no_docs):
     assert drop_leaks(docs, items).count() == len(TEXTS) and find_leaks(no_docs, items).count() == 0
 
 
+def test_short_items_are_found_by_their_own_values(spark):
+    items = spark.createDataFrame([(1, "The answer is 12."), (2, "What is 12?"), (3, "Which river runs through the old town?")], "item_id long, text string")
+    texts = spark.createDataFrame([
+        (1, "The answer is 12."), (2, "Well. The answer is 12. And then we left."), (3, "what is 7"), (4, "I ask: what is 12? Nobody knows."),
+        (5, "which river runs through the old town"), *((i, f"{PROSE[i:]} plain text number {i}") for i in range(10, 60)),
+    ], "doc_id long, text string").coalesce(1)
+    for own in (texts, texts.where("doc_id < 10"), *(texts.where(f"doc_id = {i}") for i in range(1, 6))):
+        ids = {r.doc_id for r in own.collect()}
+        assert {(r.doc_id, r.item_id) for r in find_leaks(own, items).collect()} == {x for x in ((1, 1), (2, 1), (4, 2), (5, 3)) if x[0] in ids}
+
+
 def test_leaks_with_many_slots_are_found(spark):
     # Made-up questions and copies with other values.
     train = "A train travels 60 km in 2 hours and 90 km in 3 hours. What is its average speed?"
