@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from dabba.plans import approx, business, consumer, drivers, feed, groups, models, producer, quality, refunds, topics_health
+from dabba.plans import approx, business, consumer, customers, drivers, feed, groups, models, producer, quality, refunds, settlements, topics_health
 from dabba.streaming import jobs as streams
 from dabba.streaming.lag import stream_consumer_lag
 from dabba.streaming.publish import stream_publish_lifecycles
+from dabba.streaming.service import run_order_events
 
 JOBS = {
     # Producer: order feed to events and topics.
@@ -21,6 +22,7 @@ JOBS = {
     "publish_routed": producer.publish_routed,
     "publish_fixed_topic": producer.publish_fixed_topic,
     "publish_order_lifecycles": producer.publish_order_lifecycles,
+    "run_order_events": run_order_events,
     # Consumer: topics to typed events.
     "decode_records": consumer.decode_records,
     "decode_records_variant": consumer.decode_records_variant,
@@ -73,6 +75,10 @@ JOBS = {
     "driver_coverage_by_city_hour": drivers.driver_coverage_by_city_hour,
     "driver_utilisation": drivers.driver_utilisation,
     "refunds_due": refunds.refunds_due,
+    "time_to_next_order": customers.time_to_next_order,
+    "double_submitted_orders": customers.double_submitted_orders,
+    "erase_inactive_customers": customers.erase_inactive_customers,
+    "restaurant_settlements": settlements.restaurant_settlements,
     # Topic health.
     "delivery_report": topics_health.delivery_report,
     "compact_topic_by_key": topics_health.compact_topic_by_key,

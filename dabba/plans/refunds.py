@@ -37,7 +37,8 @@ def amounts_owed(landed: DataFrame) -> DataFrame:
     )
     paid = each.groupBy("order_id").agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("paid"), F.count(F.lit(1)).alias("payments"))
     price = F.col("placed.price")
-    return orders.join(paid, "order_id").select(
+    # Without a payment nothing is refunded, but a shared id is reviewed all the same.
+    return orders.join(paid, "order_id", "left").select(
         "order_id", "placed.user_id", price.alias("price"), "paid", "payments", "cancelled",
         F.when(F.col("cancelled"), F.col("paid")).otherwise(F.col("paid") - price).alias("refund"), "shared",
     )

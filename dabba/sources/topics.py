@@ -9,7 +9,8 @@ and ``offset`` are whatever the records carry.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import os
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,14 @@ def kafka_options(
     return opts
 
 
+def kafka_from_environment(env: Mapping[str, str] = os.environ) -> dict[str, str]:
+    """Connection options from ``KAFKA_BOOTSTRAP_SERVERS``, ``KAFKA_API_KEY`` and ``KAFKA_API_SECRET``."""
+    servers = env.get("KAFKA_BOOTSTRAP_SERVERS")
+    if not servers:
+        raise ValueError("KAFKA_BOOTSTRAP_SERVERS is not set")
+    return kafka_options(servers, env.get("KAFKA_API_KEY"), env.get("KAFKA_API_SECRET"))
+
+
 def subscribe_kafka(spark: SparkSession, topics: Sequence[str], options: dict[str, str], stream: bool = True) -> DataFrame:
     """Records of ``topics`` from Kafka, from the earliest offset.
 

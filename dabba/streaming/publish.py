@@ -27,7 +27,7 @@ from dabba.schema import ORDER_FEED_SCHEMA, WIDE_COLUMNS
 from dabba.session import job_dir, use_utc
 from dabba.sources.tables import stream_table
 from dabba.sources.topics import publish_kafka
-from dabba.streaming.runner import start, write_batch
+from dabba.streaming.runner import finish, runs_on, start, write_batch
 
 EVENT_COLUMNS = ("order_id", "step", "updated_at") + tuple(c for c in WIDE_COLUMNS if c != "order_id")
 
@@ -57,6 +57,16 @@ def new_publications(state_rows: DataFrame) -> DataFrame:
     return fresh.select("order_id", "step", *[F.col(f"e.{c}").alias(c) for c in EVENT_COLUMNS[2:]])
 
 
+def with_positions(records: DataFrame, batch_id: int) -> DataFrame:
+    """Records of one micro-batch as a topic reader gets them. Offsets grow within
+    each topic's partitions, from batch to batch, with gaps."""
+    row = F.monotonically_increasing_id()  # the task above 33 bits, the row in it below
+    return records.select(
+        "*", F.shiftright(row, 33).cast("int").alias("partition"), (row.bitwiseAND((1 << 33) - 1) + (batch_id << 33)).alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
+    )
+
+
 def publish_stream(
     feed: DataFrame,
     topics_root: str,
@@ -76,7 +86,7 @@ def publish_stream(
         if kafka is not None:
             publish_kafka(records, kafka)
         else:
-            write_batch(records, topics_root, batch_id, partition_by=("topic",))
+            write_batch(with_positions(records, batch_id), topics_root, batch_id, partition_by=("topic",))
 
     q1 = start(
         candidate_state(feed), f"{checkpoint}/topics", on_batch, available_now=available_now, output_mode="update"
@@ -95,10 +105,7 @@ def stream_publish_lifecycles(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     root = job_dir(spark, "stream_publish_lifecycles")
     feed = stream_table(spark, base_dir, "placed_orders", ORDER_FEED_SCHEMA)
-    for q in publish_stream(feed, f"{root}/topics", f"{root}/quarantine", f"{root}/checkpoint"):
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+    finish(publish_stream(feed, f"{root}/topics", f"{root}/quarantine", f"{root}/checkpoint", available_now=not runs_on(spark)))
     return spark.read.parquet(f"{root}/topics").select(
         "order_id", "step", "event_id", "event_type", "topic", "key", "value"
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -58,9 +60,41 @@ def start(
         spark.conf.set(shuffles, batch)
 
 
+#: With this setting at ``true``, streaming jobs run on until ``STOP`` is set.
+UNTIL_STOPPED = "spark.dabba.until.stopped"
+#: Set (by a signal handler, say) to end continuous queries after the batch they are in.
+STOP = threading.Event()
+
+
+def runs_on(spark) -> bool:
+    """Whether jobs run until stopped, rather than drain their input and stop."""
+    return spark.conf.get(UNTIL_STOPPED, "false") == "true"
+
+
+def finish(queries: list[StreamingQuery]) -> None:
+    """Wait until all queries have ended; raise if one failed, and stop the others then.
+
+    Once ``STOP`` is set, each query is stopped between two batches, so what was begun
+    is written and committed. A batch that is cut off all the same is repeated by the
+    next run.
+    """
+    try:
+        while active := [q for q in queries if q.isActive]:
+            if STOP.is_set():
+                for q in active:
+                    if not q.status["isTriggerActive"]:
+                        q.stop()
+                time.sleep(0.05)
+            else:
+                active[0].awaitTermination(1)
+        for q in queries:
+            if q.exception() is not None:
+                raise q.exception()
+    finally:
+        for q in queries:
+            q.stop()
+
+
 def drain(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
-    """Process everything available now, then stop; raise if the query failed."""
-    q = start(stream, checkpoint, on_batch, available_now=True, output_mode=output_mode)
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    """Process everything available now, then stop, or run on until stopped (see ``UNTIL_STOPPED``)."""
+    finish([start(stream, checkpoint, on_batch, available_now=not runs_on(stream.sparkSession), output_mode=output_mode)])

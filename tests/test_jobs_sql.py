@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from dabba.plans import consumer, drivers, feed, producer, refunds, topics_health
+from dabba.plans import consumer, customers, drivers, feed, producer, refunds, settlements, topics_health
 from dabba.streaming.lag import stream_consumer_lag
 from tests.oracle import assert_same_rows, duck, duck_rows, spark_rows
 
@@ -34,6 +34,10 @@ CASES = {
     "driver_utilisation": (drivers.driver_utilisation, drivers.DRIVER_UTILISATION_SQL),
     "order_feed_history": (feed.order_feed_history, feed.ORDER_FEED_HISTORY_SQL),
     "refunds_due": (refunds.refunds_due, refunds.REFUNDS_DUE_SQL),
+    "time_to_next_order": (customers.time_to_next_order, customers.TIME_TO_NEXT_ORDER_SQL),
+    "double_submitted_orders": (customers.double_submitted_orders, customers.DOUBLE_SUBMITTED_ORDERS_SQL),
+    "erase_inactive_customers": (customers.erase_inactive_customers, customers.ERASE_INACTIVE_CUSTOMERS_SQL),
+    "restaurant_settlements": (settlements.restaurant_settlements, settlements.RESTAURANT_SETTLEMENTS_SQL),
     "validate_order_feed": (feed.validate_order_feed, feed.VALIDATE_ORDER_FEED_SQL),
 }
 
