@@ -1,18 +1,19 @@
 """SentencePiece BPE encoding with seeded merge dropout, and decoding.
 
-Candidate merges wait in an agenda by score. One that comes up is skipped with the
-odds of the dropout rate (in steps of 1/256). Every occurrence of a word has draws of
-its own, so a word is cut in different ways within one document too. The same seed,
-doc_id and text always give the same ids; other seeds give other segmentations, and all
-of them decode to the text itself. At rate 0 the ids are those of the sentencepiece
-library.
+Candidate merges wait in an agenda by score. Each one that comes up is skipped if a byte
+of a keyed hash falls below the dropout rate (in steps of 1/256). The key is the seed,
+the document, the word's place in it and the turn of the merge, so every occurrence of a
+word has draws of its own. The same seed, doc_id and text always give the same ids; other
+seeds give other segmentations, and all of them decode to the text itself. At rate 0 the
+ids are those of the sentencepiece library.
 
-What is remembered of a word does not limit its draws: its ids are kept for each set
-of skipped merges, and the draws of an occurrence choose the set.
+The words of many texts are merged together, one turn of all of them at a time. Each
+distinct pair of a word and its skipped turns is worked out once. Long words and those
+with characters outside the vocabulary are merged one by one.
 
 Characters outside the vocabulary are coded byte by byte. So is U+2581, which
 stands for a space in the vocabulary and would otherwise be decoded as one. A
-null or empty text has no ids.
+null or empty text has no ids; repeated rows have the same ids.
 """
 
 from __future__ import annotations
@@ -23,15 +24,14 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest, xxh64_intdigest
+from xxhash import xxh64_intdigest
 
-from dabba.llm.batches import text_slices
+from dabba.llm.batches import factorize, offsets, text_slices
 from dabba.sources.tables import read_table
 
 DROPOUT = 0.1
@@ -39,10 +39,18 @@ SEED = 17
 SPACE = "▁"
 #: Spaces and the word behind them; no piece of the vocabulary reaches from a word into the next space.
 WORD = re.compile(" *[^ ]+| +")
-#: Segmentations that a Python worker remembers, about 350 bytes each.
-MOST_WORDS = 800_000
-#: Merges of a word that are drawn at once, as the bits of one number; words with more are not remembered.
-DRAWS = 64
+#: Longest word merged together with others: its turns fit the bits of one number.
+MOST_LETTERS = 21
+NO_PAIR = np.iinfo(np.int32).max
+STEPS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
+
+
+def _draws(keys: np.ndarray, part: np.ndarray) -> np.ndarray:
+    """Eight random bytes for each key, one for each turn of the ``part``-th eight."""
+    x = keys + STEPS[0] * (part + 1).astype(np.uint64)
+    x = (x ^ (x >> np.uint64(30))) * STEPS[1]
+    x = (x ^ (x >> np.uint64(27))) * STEPS[2]
+    return (x ^ (x >> np.uint64(31))).view(np.uint8).reshape(-1, 8)
 
 
 class DropoutEncoder:
@@ -63,8 +71,19 @@ class DropoutEncoder:
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.bytes = {i: p.encode() for p, i in self.ids.items()} | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
         self.skip_below = round(dropout * 256)
-        #: By word and skipped merges (bits by turn): the ids, and a bit for each turn after the last one skipped.
-        self.known: dict[tuple[str, int], tuple[bytes, int]] = {}
+        #: Vocabulary id of each character, and of what each rank merges to.
+        self.letters = np.full(0x110000, -1, dtype=np.int32)
+        for text, i in self.ids.items():
+            if len(text) == 1 and text != SPACE:
+                self.letters[ord(text)] = i
+        self.merged = np.array([self.ids[text] for text in sorted(self.rank, key=self.rank.get)], dtype=np.int32)
+        self.rank = {text: k for k, text in enumerate(sorted(self.rank, key=self.rank.get))}
+        pairs = {
+            (self.ids[text[:k]] << 32) + self.ids[text[k:]]: r
+            for text, r in self.rank.items() for k in range(1, len(text)) if text[:k] in self.ids and text[k:] in self.ids
+        }
+        self.pairs = np.array(sorted(pairs), dtype=np.int64)
+        self.pair_ranks = np.array([pairs[p] for p in self.pairs.tolist()], dtype=np.int32)
 
     def encode_word(self, word: str, skips: Iterator[int] = iter(())) -> tuple[bytes, int]:
         """Ids of one word, as packed 32-bit numbers, and how many merges came up; ``skips`` has the turns to skip, in order."""
@@ -100,56 +119,108 @@ class DropoutEncoder:
             at = end[at]
         return array("i", found).tobytes(), turn + 1
 
-    def _draws(self, count: int, seed: int) -> list[int]:
-        """``count`` numbers of ``DRAWS`` bits, each set with the odds of the dropout rate."""
-        if self.skip_below >= 256:
-            return [(1 << DRAWS) - 1] * count
-        random = np.random.Generator(np.random.SFC64(seed))
-        bits = np.zeros(count, dtype=np.uint64)
-        for k in range(8):  # a fair bit before each digit of the rate, the last digit first
-            if self.skip_below & ((2 << k) - 1):
-                fair = random.integers(0, 1 << 64, count, dtype=np.uint64)
-                bits = bits | fair if self.skip_below >> k & 1 else bits & fair
-        return bits.tolist()
-
-    def _skips(self, word: str, draws: int, seed: int) -> Iterator[int]:
-        """Turns to skip: the bits of ``draws``, then for a long word those with a low byte in a keyed hash."""
-        while draws:
-            low = draws & -draws
-            yield low.bit_length() - 1
-            draws ^= low
-        if self.skip_below and 3 * len(word) > DRAWS:
-            for turn in count(DRAWS, 16):
-                for k, byte in enumerate(xxh3_128_digest(word, seed + turn)):
-                    if byte < self.skip_below:
-                        yield turn + k
-
-    def _encode_drawn(self, word: str, draws: int, seed: int) -> bytes:
-        """Ids of one word with the merges skipped that ``draws`` tells, remembered if those are all its merges."""
-        known, skipped, left = self.known, 0, draws & ((1 << 3 * len(word)) - 1)  # no word has more turns
-        while True:
-            if (found := known.get((word, skipped))) and not draws & found[1]:
-                return found[0]
-            if not left:
-                break
-            skipped |= left & -left
-            left &= left - 1
-        ids, turns = self.encode_word(word, self._skips(word, draws, seed))
-        if turns <= DRAWS:
-            skipped = draws & ((1 << turns) - 1)
-            known[word, skipped] = (ids, (1 << turns) - (1 << skipped.bit_length()))
-        return ids
+    def _turns(self, key: int) -> Iterator[int]:
+        """The turns that a word with this key skips."""
+        parts = np.arange(8)
+        while self.skip_below:
+            for turn in np.flatnonzero(_draws(np.uint64(key), parts) < self.skip_below).tolist():
+                yield 8 * int(parts[0]) + turn
+            parts += 8
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the merge of two pieces, ``NO_PAIR`` if there is none."""
+        pair = (left.astype(np.int64) << 32) + right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.pair_ranks[at], NO_PAIR)
+
+    def _merge_together(self, pieces: np.ndarray, skips: np.ndarray) -> np.ndarray:
+        """Merge equally long words, given as letters, turn by turn; pieces that went into others become -1.
+
+        Bit ``t`` of ``skips`` tells whether a word skips the merge of its turn ``t``.
+        """
+        count, size = pieces.shape
+        after = np.tile(np.arange(1, size + 2), (count, 1))
+        before = np.tile(np.arange(-1, size), (count, 1))
+        cost = np.full((count, size), NO_PAIR, dtype=np.int32)
+        cost[:, :-1] = self._ranks(pieces[:, :-1].ravel(), pieces[:, 1:].ravel()).reshape(count, size - 1)
+        row, turn = np.arange(count), np.uint64(0)
+        while len(row):
+            start = cost[row].argmin(axis=1)
+            rank = cost[row, start]
+            some = rank < NO_PAIR
+            row, start, rank = row[some], start[some], rank[some]
+            cost[row, start] = NO_PAIR
+            use = (skips[row] >> turn) & np.uint64(1) == 0
+            turn += np.uint64(1)
+            own, start, rank = row[use], start[use], rank[use]
+            gone = after[own, start]
+            stop = after[own, gone]
+            pieces[own, start], pieces[own, gone], cost[own, gone] = self.merged[rank], -1, NO_PAIR
+            after[own, start], before[own, stop] = stop, start
+            more = stop < size
+            r, a, b = own[more], start[more], stop[more]
+            cost[r, a] = self._ranks(pieces[r, a], pieces[r, b])
+            more = start > 0
+            r, b = own[more], start[more]
+            a = before[r, b]
+            cost[r, a] = self._ranks(pieces[r, a], pieces[r, b])
+        return pieces
+
+    def encode_texts(self, texts: list[str], seeds: list[int]) -> list[np.ndarray]:
+        """The ids of each text."""
+        words = [WORD.findall(" " + t) if t else [] for t in texts]
+        ends = offsets(np.array([len(w) for w in words], dtype=np.int64))
+        every = [w for own in words for w in own]
+        if not every:
+            return [np.zeros(0, dtype=np.int32)] * len(texts)
+        place = np.arange(len(every)) - np.repeat(ends[:-1], np.diff(ends))
+        keys = np.repeat(np.array(seeds, dtype=np.uint64), np.diff(ends)) + place.astype(np.uint64) * STEPS[1]
+        word, distinct = factorize(every)
+        sizes = np.array([len(w) for w in distinct])
+        long = sizes > MOST_LETTERS
+        letters = np.zeros((len(distinct), MOST_LETTERS), dtype=np.int32)
+        points = np.frombuffer("".join(distinct[~long]).encode("utf-32-le"), dtype=np.uint32)
+        letters[(np.arange(MOST_LETTERS) < sizes[:, None]) & ~long[:, None]] = self.letters[points]
+        alone = (long | (letters < 0).any(axis=1))[word]
+
+        size, skips = sizes[word], np.zeros(len(word), dtype=np.uint64)
+        for part in range(8 if self.skip_below else 0):
+            some = np.flatnonzero(~alone & (3 * size > 8 * part))
+            bits = np.packbits(_draws(keys[some], np.array([part])) < self.skip_below, axis=1, bitorder="little")[:, 0]
+            skips[some] |= bits.astype(np.uint64) << np.uint64(8 * part)
+        # A word that skips none of its first turns has no more of them than it has gaps between letters.
+        first = (np.uint64(1) << np.minimum(size - 1, 63).astype(np.uint64)) - np.uint64(1)
+        skips[skips & first == 0] = 0
+
+        # Each distinct pair of word and skips is a unit; its ids lie in one flat array.
+        together = np.flatnonzero(~alone)
+        order = together[np.lexsort((skips[together], word[together], size[together]))]
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = (word[order[1:]] != word[order[:-1]]) | (skips[order[1:]] != skips[order[:-1]])
+        unit = np.zeros(len(word), dtype=np.int64)
+        unit[order] = np.cumsum(new) - 1
+        units = order[new]
+        ids, counts = [np.zeros(0, dtype=np.int32)], [np.zeros(0, dtype=np.int64)]
+        cuts = np.flatnonzero(np.diff(size[units], prepend=0, append=0))
+        for low, high in zip(cuts[:-1], cuts[1:]):
+            own = units[low:high]
+            pieces = self._merge_together(letters[word[own], : size[own[0]]], skips[own])
+            ids.append(pieces[pieces >= 0])
+            counts.append((pieces >= 0).sum(axis=1))
+        single = np.flatnonzero(alone)
+        unit[single] = len(units) + np.arange(len(single))
+        for k in single.tolist():
+            ids.append(np.frombuffer(self.encode_word(every[k], self._turns(int(keys[k])))[0], dtype=np.int32))
+        counts.append(np.array([len(i) for i in ids[len(ids) - len(single) :]], dtype=np.int64))
+        flat, starts = np.concatenate(ids), offsets(np.concatenate(counts))
+        lengths = np.diff(starts)[unit]
+        at = offsets(lengths)
+        found = flat[np.arange(at[-1]) + np.repeat(starts[unit] - at[:-1], lengths)]
+        return np.split(found, at[ends[1:-1]])
 
     def encode(self, text: str, seed: int = SEED) -> np.ndarray:
         """The ids of a text."""
-        if not text:
-            return np.zeros(0, dtype=np.int32)
-        if len(self.known) > MOST_WORDS:
-            self.known = {}
-        words = WORD.findall(" " + text)
-        draws = self._draws(len(words), seed)
-        found = [self._encode_drawn(w, d, seed + at) for at, (w, d) in enumerate(zip(words, draws))]
-        return np.frombuffer(b"".join(found), dtype=np.int32)
+        return self.encode_texts([text], [seed])[0]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` were made from."""
@@ -169,7 +240,8 @@ def encode_documents(docs: DataFrame, model_path: str, dropout: float = DROPOUT,
         encoder = dropout_encoder(model_path, dropout)
         for rows, texts in text_slices(batches, max_bytes=4 << 20):
             names = [str(i).encode() for i in rows.column("doc_id").to_pylist()]
-            ids = [encoder.encode(t.decode(), xxh64_intdigest(t, xxh64_intdigest(n, seed)) >> 1) for n, t in zip(names, texts)]
+            seeds = [xxh64_intdigest(t, xxh64_intdigest(n, seed)) for n, t in zip(names, texts)]
+            ids = encoder.encode_texts([t.decode() for t in texts], seeds)
             lengths = np.array([len(i) for i in ids])
             lossless = [encoder.decode(i) == t.decode() for i, t in zip(ids, texts)]
             ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)

@@ -5,16 +5,18 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
+from itertools import takewhile
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dabba.llm import simple8b
 from dabba.llm.components import component_roots
 from dabba.llm.decontamination import drop_leaks, find_leaks
 from dabba.llm.hilbert_shards import assign_shards, hilbert_index
-from dabba.llm.merge_dropout import DropoutEncoder, default_model, encode_documents
+from dabba.llm.merge_dropout import STEPS, DropoutEncoder, default_model, encode_documents
 from dabba.llm.passages import repeated_passages
 from dabba.llm.quality_rules import QualityModel, keep_good, quality_report, rule_statistics
 from dabba.llm.secret_scan import SecretModel, known_values, learn_from_texts, learn_secrets, redact_secrets, scan_secrets
@@ -276,10 +278,13 @@ def test_merge_dropout_is_lossless(docs, no_docs):
 def test_merge_dropout_draws_anew_for_every_occurrence(spark):
     encoder = DropoutEncoder(default_model())
     word, long = " segmentation", " " + "internationalisation" * 8
-    draws = encoder._draws(3_000, 5)
-    assert abs(sum(d.bit_count() for d in draws) / 64 / 3_000 - 26 / 256) < 0.005
-    expected = b"".join(encoder.encode_word(word, (t for t in range(64) if d >> t & 1))[0] for d in draws)
-    assert encoder.encode((word * 3_000)[1:], 5).tobytes() == expected
+    keys = [(5 + k * int(STEPS[1])) % 2**64 for k in range(3_000)]
+    skipped = sum(len(list(takewhile(lambda t: t < 64, encoder._turns(key)))) for key in keys)
+    assert abs(skipped / 64 / 3_000 - 26 / 256) < 0.005
+    # Merged together, words have the ids that each has by itself.
+    for own in (word, " the", " a", " wonderfully"):
+        expected = b"".join(encoder.encode_word(own, encoder._turns(key))[0] for key in keys)
+        assert encoder.encode((own * 3_000)[1:], 5).tobytes() == expected
     assert len({tuple(encoder.encode(long[1:], seed).tolist()) for seed in range(20)}) > 10
     assert [encoder.encode(word * 50, s).tolist() for s in (1, 1)] == [DropoutEncoder(default_model()).encode(word * 50, 1).tolist()] * 2
     # Single letters only, if every merge is skipped.
@@ -303,3 +308,29 @@ def test_warc_bundles_round_trip(spark):
     asked = spark.createDataFrame([(1,), (3,), (77,)], "page_id long")
     assert {(r.page_id, r.html) for r in fetch_pages(index, asked).collect()} == {(1, big), (3, "small")}
     assert read_bundles(write_bundles(table.where("false"), run_dir(spark, "warc"))).count() == 0
+
+
+def test_pipeline_stages_keep_clean_documents(spark, scratch):
+    """Every stage over made-up documents with copies, a benchmark question, a credential and odd rows."""
+    clean = [f"Report {i}: " + " ".join(f"term{(i * 31 + k * k) % 997}" for k in range(60)) for i in range(122)]
+    clean, others = clean[:120], clean[120:]
+    question = "Which of the old bridges over the river was rebuilt after the great flood of the last century?"
+    odd = [(500, None), (501, ""), (502, clean[7]), (503, clean[7]), (504, f"{others[0]} {question}"), (505, f"{others[1]} token = a8Kd93jfKq02LmZx81")]
+    rows = [(i, t, "en", "web", len(t or "")) for i, t in [*enumerate(clean), *odd]]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int").write.parquet(f"{scratch}/documents.parquet")
+    labels = [(i, 1, 0) for i in range(120)] + [(500, 0, 0), (501, 0, 0)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs, seen = spark.read.parquet(f"{scratch}/documents.parquet"), {}
+    for name, stage in corpus_pipeline.STAGES:
+        found = stage(spark, docs, scratch)
+        if name != "encoding":
+            assert found.columns == docs.columns
+            docs = spark.createDataFrame(found.collect(), docs.schema)
+        seen[name] = {r.doc_id: r for r in found.collect()}
+    assert {500, 501}.isdisjoint(seen["quality_rules"])
+    assert len(seen["quality_rules"]) > 115
+    assert {502, 503}.isdisjoint(seen["near_duplicates"]) and len(seen["near_duplicates"]) >= len(seen["quality_rules"]) - 2
+    assert set(seen["near_duplicates"]) - set(seen["decontamination"]) == {504}
+    assert "a8Kd93jfKq02LmZx81" not in seen["secret_scan"][505].text and len(seen["secret_scan"]) == len(seen["encoding"])
+    assert all(r.lossless for r in seen["encoding"].values())
