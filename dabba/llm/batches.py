@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from dabba.session import run_dir
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def text_slices(

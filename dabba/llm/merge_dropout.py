@@ -238,7 +238,7 @@ def encode_documents(docs: DataFrame, model_path: str, dropout: float = DROPOUT,
 
     def run(batches):
         encoder = dropout_encoder(model_path, dropout)
-        for rows, texts in text_slices(batches, max_bytes=4 << 20):
+        for rows, texts in text_slices(batches, max_bytes=2 << 20):
             names = [str(i).encode() for i in rows.column("doc_id").to_pylist()]
             seeds = [xxh64_intdigest(t, xxh64_intdigest(n, seed)) for n, t in zip(names, texts)]
             ids = encoder.encode_texts([t.decode() for t in texts], seeds)
