@@ -162,15 +162,18 @@ def has_other_kind(value: Column, parsed: Column) -> Column:
     def no_text(x: Column) -> Column:
         return F.call_function("schema_of_variant", x).rlike("^(OBJECT|ARRAY|BOOLEAN)")
 
-    wrong = [no_text(kinds.getField(n)) for n in TEXT_FIELDS] + [F.exists(kinds.getField("items"), no_text)]
-    any_of = [reduce(or_, (F.coalesce(c, F.lit(False)) for c in cs)) for cs in (looks, wrong)]
-    return F.when(any_of[0], any_of[1]).otherwise(F.lit(False))
+    def any_of(found: list[Column]) -> Column:
+        return reduce(or_, (F.coalesce(c, F.lit(False)) for c in found))
 
+    # A list of one lets all fields share one parse.
+    wrong = F.exists(F.array(kinds), lambda k: any_of([*(no_text(k.getField(n)) for n in TEXT_FIELDS), F.exists(k.getField("items"), no_text)]))
+    return F.when(any_of(looks), wrong).otherwise(F.lit(False))
 
-def decode_error(value: Column, parsed: Column) -> Column:
-    """Error kind of a record value given its typed parse, or null."""
+
+def decode_error(value: Column, parsed: Column, other_kind: Column) -> Column:
+    """Error kind of a record value given its typed parse and ``has_other_kind``, or null."""
     text = value.cast("string")
-    bad = parsed.isNull() | parsed.getField("_corrupt_record").isNotNull() | has_other_kind(value, parsed)
+    bad = parsed.isNull() | parsed.getField("_corrupt_record").isNotNull() | other_kind
     for name in TIME_FIELDS:
         bad = bad | (parsed.getField(name).isNotNull() & iso_instant(parsed.getField(name)).isNull())
     return (
@@ -192,7 +195,8 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ("topic", "partit
     """
     parsed = F.from_json(F.col("value").cast("string"), decode_schema(), _DECODE_OPTIONS)
     staged = records.select(*keep, "value", parse_once(parsed, "_p"))
-    err = decode_error(F.col("value"), F.col("_p"))
+    staged = staged.select(*dict.fromkeys([*keep, "value"]), "_p", parse_once(has_other_kind(F.col("value"), F.col("_p")), "_k"))
+    err = decode_error(F.col("value"), F.col("_p"), F.col("_k"))
     staged = staged.select(*keep, "_p", err.alias("error"))
     ok = F.col("error").isNull()
 

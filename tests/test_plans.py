@@ -26,7 +26,8 @@ def test_decode_parses_once_without_shuffle(spark, sf0001):
     recs = spark.read.parquet(f"{sf0001}/topic_records.parquet")
     plan = _plan(decode_records(recs).where(F.col("error").isNull() & F.col("event_id").isNotNull()))
     assert "Exchange" not in plan
-    assert plan.count("from_json(") == 1
+    # One typed parse, and one that only runs where text may stand for another kind of value.
+    assert plan.count("from_json(") == 2
 
 
 def test_topic_filter_is_pushed_to_the_scan(spark, sf0001):
