@@ -3,14 +3,15 @@
 A window is a fixed number of consecutive symbols (bytes or words) of one text. The
 search works in steps that each shuffle a small part of the texts:
 
-1. Texts are packed into blocks, written once to the shared folder.
+1. Texts are packed into blocks, written once to files in the shared folder. From then
+   on only rows that tell where a block lies are joined; tasks read the texts themselves.
 2. Each window is represented by its anchor, the short run of symbols in it with
    the smallest hash. Equal windows have equal anchors. Anchors meet by hash, which
    shows those that more than one document has.
 3. For shared anchors, the stretch of text that holds all their windows goes to
-   the task of that anchor. A block sends each stretch once, for its smallest
+   the bucket of that anchor. A block sends each stretch once, for its smallest
    doc_id; the block's other documents with the same stretch repeat it anyway.
-4. That task settles equal stretches at once. Where stretches of one anchor
+4. Each bucket settles equal stretches at once. Where stretches of one anchor
    differ, a resolver finds the windows they have in common.
 5. The answers return to the blocks, which cover the repeated windows.
 
@@ -18,15 +19,21 @@ An anchor that very many stretches have, such as a common phrase, is split: each
 windows goes to a task by a hash of the whole window. Equal windows still meet there, and
 no task or resolver gets all surroundings of a phrase.
 
+Buckets hold a bounded amount of text each, so their number grows with the texts. The
+number of partitions does not grow beyond ``PARTITIONS``; a task takes its buckets in turn.
+
 A window is judged on the texts as given. Rows that repeat a doc_id do not count
 as smaller than each other, and a null doc_id counts as the largest.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +43,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from dabba.llm.batches import materialise, offsets, text_slices
+from dabba.llm.storage import open_input, open_output
+from dabba.session import run_dir
 
 BLOCK_BYTES = 4 << 20
 BUCKET_BYTES = 2 << 20
+PARTITIONS = 1 << 15
 #: Symbols that are hashed, or compared by a resolver, at a time; an anchor's stretches stay together.
 PIECE = 1 << 19
 #: An anchor is split from ``CROWDED`` counts on: one for each block that has it, and one for every ``CROWD`` uses there.
@@ -110,21 +120,36 @@ def anchors(symbols: np.ndarray, starts: np.ndarray, alphabet: Alphabet) -> tupl
     return hashes, owner, begin, windows
 
 
+BLOCKS = "block long, doc_ids array<long>, sizes array<long>, path string, start long, length long"
+
+
 def pack_blocks(docs: DataFrame) -> DataFrame:
-    """``block``, ``doc_ids``, ``sizes`` and compressed ``texts`` of runs of documents, written once."""
+    """``block``, ``doc_ids`` and ``sizes`` of runs of documents, and where their compressed texts lie.
+
+    Each task writes its blocks to one file of its own, so an attempt that fails leaves
+    a file that no row names.
+    """
+    folder = run_dir(docs.sparkSession, "texts")
 
     def run(batches):
-        packer = zstandard.ZstdCompressor(level=1)
-        for rows, texts in text_slices(batches, max_bytes=BLOCK_BYTES):
-            ids = rows.column("doc_id")
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([rows.column("at")[0].as_py()]), pa.array([ids.to_pylist()], pa.list_(pa.int64())),
-                 pa.array([[len(t) for t in texts]], pa.list_(pa.int64())),
-                 pa.array([packer.compress(b"".join(texts))], pa.binary())], ["block", "doc_ids", "sizes", "texts"],
-            )
+        packer, path, out, start = zstandard.ZstdCompressor(level=1), f"{folder}/{uuid.uuid4().hex}.zst", None, 0
+        try:
+            for rows, texts in text_slices(batches, max_bytes=BLOCK_BYTES):
+                out = out or open_output(path)
+                packed = packer.compress(b"".join(texts))
+                out.write(packed)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([rows.column("at")[0].as_py()]), pa.array([rows.column("doc_id").to_pylist()], pa.list_(pa.int64())),
+                     pa.array([[len(t) for t in texts]], pa.list_(pa.int64())), pa.array([path]), pa.array([start]), pa.array([len(packed)])],
+                    ["block", "doc_ids", "sizes", "path", "start", "length"],
+                )
+                start += len(packed)
+        finally:
+            if out:
+                out.close()
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.monotonically_increasing_id().alias("at"))
-    return materialise(rows.mapInArrow(run, "block long, doc_ids array<long>, sizes array<long>, texts binary"), "blocks")
+    return materialise(rows.mapInArrow(run, BLOCKS), "blocks")
 
 
 def open_blocks(batches) -> Iterator[tuple[dict, list[bytes], np.ndarray]]:
@@ -133,11 +158,24 @@ def open_blocks(batches) -> Iterator[tuple[dict, list[bytes], np.ndarray]]:
         for i in range(batch.num_rows):
             row = {name: batch.column(name)[i] for name in batch.schema.names}
             ends = offsets(row["sizes"].values.to_numpy())
-            data = zstandard.ZstdDecompressor().decompress(row["texts"].as_py())
+            with open_input(row["path"].as_py()) as file:
+                packed = file.read_at(row["length"].as_py(), row["start"].as_py())
+            data = zstandard.ZstdDecompressor().decompress(packed)
             ids = row["doc_ids"].values.fill_null(NO_DOC).to_numpy()
             yield row, [data[a:b] for a, b in zip(ends, ends[1:])], ids
 
 
+def in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
+    """``rows`` with those of a bucket one after another in one partition."""
+    return rows.repartition(min(buckets, PARTITIONS), "bucket").sortWithinPartitions("bucket")
+
+
+def each_bucket(batches) -> Iterator[Iterator[dict]]:
+    """The rows of one bucket after another."""
+    for _, rows in groupby((r for b in batches for r in b.to_pylist()), itemgetter("bucket")):
+        yield rows
+
+
 def _by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, slice]]:
     cuts = np.flatnonzero(np.concatenate([[True], buckets[1:] != buckets[:-1]])) if len(buckets) else []
     for a, b in zip(cuts, [*cuts[1:], len(buckets)]):
@@ -181,8 +219,8 @@ def shared_anchors(blocks: DataFrame, alphabet: Alphabet, buckets: int) -> DataF
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["bucket", "block", "hashes", "crowds"])
 
     def match(batches):
-        rows = [r for b in batches for r in zip(*(b.column(c).to_pylist() for c in ("block", "hashes", "crowds")))]
-        if rows:
+        for bucket in each_bucket(batches):
+            rows = [(r["block"], r["hashes"], r["crowds"]) for r in bucket]
             hashes = np.concatenate([np.frombuffer(h, dtype=np.uint32) for _, h, _ in rows])
             ends = offsets([len(h) // 4 for _, h, _ in rows])
             order = np.argsort(hashes)
@@ -201,7 +239,7 @@ def shared_anchors(blocks: DataFrame, alphabet: Alphabet, buckets: int) -> DataF
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["block", "shared", "crowded"])
 
     return (
-        blocks.mapInArrow(send, "bucket long, block long, hashes binary, crowds binary").repartition(buckets, "bucket")
+        in_buckets(blocks.mapInArrow(send, "bucket long, block long, hashes binary, crowds binary"), buckets)
         .mapInArrow(match, "block long, shared binary, crowded binary")
         .groupBy("block").agg(F.collect_list("shared").alias("shared"), F.collect_list("crowded").alias("crowded"))
     )
@@ -220,10 +258,10 @@ STRETCHES = "bucket long, block long, anchors binary, numbers binary, docs binar
 
 
 def stretches(blocks: DataFrame, shared: DataFrame, alphabet: Alphabet, buckets: int) -> DataFrame:
-    """Stretches around shared anchors by ``bucket``, and a row per block in bucket -1 that tells where they stand.
+    """Stretches around shared anchors by ``bucket``, and a row per block, without ``symbols``, that tells where they stand.
 
     That row holds windows repeated within the block (``docs``: first and end),
-    and for each stretch sent its number and first window (``numbers``).
+    and for each stretch sent its number and first window (``numbers``). It may go to any bucket.
     """
 
     def run(batches):
@@ -258,7 +296,8 @@ def stretches(blocks: DataFrame, shared: DataFrame, alphabet: Alphabet, buckets:
             repeats = np.array(repeats, dtype=np.int64)
             block = row["block"].as_py()
             local = np.column_stack([first[repeats], first[repeats] + windows[repeats]]).astype(np.int64)
-            out = [(-1, block, b"", np.array(places, dtype=np.int64).tobytes(), local.tobytes(), b"", b"")]
+            anywhere = int(_bucket(np.array([block], dtype=np.uint64) * FACTORS[0], buckets)[0])
+            out = [(anywhere, block, None, np.array(places, dtype=np.int64).tobytes(), local.tobytes(), None, None)]
             if sent:
                 sent, owners, contents = np.array(sent), np.array(owners, dtype=np.int64), list(numbers)
                 for c in np.flatnonzero(split[sent]).tolist():
@@ -272,19 +311,18 @@ def stretches(blocks: DataFrame, shared: DataFrame, alphabet: Alphabet, buckets:
                         _packed(packer, np.array([len(contents[c]) for c in chosen])),
                         packer.compress(b"".join(contents[c] for c in chosen)),
                     ))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)],
+            kinds = [pa.int64(), pa.int64()] + [pa.binary()] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*out), kinds)],
                                              ["bucket", "block", "anchors", "numbers", "docs", "sizes", "symbols"])
 
-    return materialise(blocks.join(shared, "block").mapInArrow(run, STRETCHES), "stretches")
+    return blocks.join(shared, "block").mapInArrow(run, STRETCHES)
 
 
 def settle(found: DataFrame, alphabet: Alphabet, resolver: Resolver, buckets: int) -> DataFrame:
-    """``block`` and ``answer``: for stretches by number, the first and end of windows that a smaller doc_id has too."""
+    """``block`` with ``places`` and ``repeats`` as found there, or with an ``answer``: for
+    stretches by number, the first and end of windows that a smaller doc_id has too."""
 
-    def run(batches):
-        rows = [r for b in batches for r in b.to_pylist()]
-        if not rows:
-            return
+    def answers_of(rows: list[dict]) -> dict[int, list[int]]:
         blocks, numbers, docs, keys, contents = [], [], [], [], []
         for row in rows:
             data = zstandard.ZstdDecompressor().decompress(row["symbols"])
@@ -319,14 +357,24 @@ def settle(found: DataFrame, alphabet: Alphabet, resolver: Resolver, buckets: in
         for block, number, doc, c in zip(blocks.tolist(), numbers.tolist(), docs.tolist(), code.tolist()):
             for a, b in [(0, int(size[c]))] if least[c] < doc else partial.get(c, ()):
                 answers[block] += (number, a, b)
-        if answers:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(answers)), pa.array([np.array(a, dtype=np.int64).tobytes() for a in answers.values()])],
-                ["block", "answer"],
-            )
+        return answers
+
+    def run(batches):
+        for bucket in each_bucket(batches):
+            sent, out = [], []
+            for row in bucket:
+                if row["symbols"] is None:
+                    out.append((row["block"], None, row["numbers"], row["docs"]))
+                else:
+                    sent.append(row)
+            if sent:
+                out += [(b, np.array(a, dtype=np.int64).tobytes(), None, None) for b, a in answers_of(sent).items()]
+            if out:
+                kinds = [pa.int64()] + [pa.binary()] * 3
+                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*out), kinds)],
+                                                 ["block", "answer", "places", "repeats"])
 
-    sent = found.where("bucket >= 0").repartition(buckets, "bucket")
-    return sent.mapInArrow(run, "block long, answer binary")
+    return in_buckets(found, buckets).mapInArrow(run, "block long, answer binary, places binary, repeats binary")
 
 
 def repeated_passages(docs: DataFrame, alphabet: Alphabet, resolver: Resolver) -> DataFrame:
@@ -335,11 +383,11 @@ def repeated_passages(docs: DataFrame, alphabet: Alphabet, resolver: Resolver) -
     total = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     buckets = max(1, -(-total // BUCKET_BYTES))
     shared = materialise(shared_anchors(blocks, alphabet, buckets), "shared_anchors")
-    found = stretches(blocks, shared, alphabet, buckets)
-    settled = materialise(settle(found, alphabet, resolver, buckets), "answers")
-    answers = settled.groupBy("block").agg(F.collect_list("answer").alias("answers"))
-    places = found.where("bucket = -1").select("block", F.col("numbers").alias("places"), F.col("docs").alias("repeats"))
-    return blocks.join(places.join(answers, "block", "left"), "block", "left")
+    settled = materialise(settle(stretches(blocks, shared, alphabet, buckets), alphabet, resolver, buckets), "answers")
+    answers = settled.groupBy("block").agg(
+        F.collect_list("answer").alias("answers"), F.first("places", True).alias("places"), F.first("repeats", True).alias("repeats")
+    )
+    return blocks.join(answers, "block", "left")
 
 
 def covered(row: dict, count: int, window: int) -> np.ndarray:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from dabba.llm import simple8b
+from dabba.llm import passages, simple8b
 from dabba.llm.components import component_roots
 from dabba.llm.decontamination import drop_leaks, find_leaks
 from dabba.llm.hilbert_shards import assign_shards, hilbert_index
@@ -70,9 +70,10 @@ def repeated(items, window, cut):
 
 def test_repeated_strings_match_brute_force(docs, no_docs):
     expected = [
-        (i, len(s), sum(g), bytes(b for b, x in zip(s, g) if not x)) for i, s, g in repeated(TEXTS, 50, lambda t: (t or "").encode())
+        (i, len(s), sum(g), sum(x and not y for x, y in zip(g, [False, *g])), bytes(b for b, x in zip(s, g) if not x))
+        for i, s, g in repeated(TEXTS, 50, lambda t: (t or "").encode())
     ]
-    found = [(r.doc_id, r.n_bytes, r.n_removed, bytes(r.text)) for r in remove_repeated_strings(docs).collect()]
+    found = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.text)) for r in remove_repeated_strings(docs).collect()]
     assert sorted(found, key=str) == sorted(expected, key=str)
     assert remove_repeated_strings(no_docs).count() == 0
 
@@ -107,6 +108,14 @@ def test_a_phrase_of_many_documents_is_split(spark, alphabet, resolver, remove,
     assert found == {i: sum(gone) for i, _, gone in repeated(items, 50, cut)} and sum(found.values()) > 0
 
 
+def test_many_buckets_share_few_partitions(spark, docs, monkeypatch):
+    whole = sorted(map(tuple, remove_repeated_words(docs).collect()), key=str)
+    monkeypatch.setattr(passages, "BUCKET_BYTES", 2_000)
+    monkeypatch.setattr(passages, "PARTITIONS", 3)
+    assert passages.in_buckets(spark.range(50).withColumnRenamed("id", "bucket"), 50).rdd.getNumPartitions() == 3
+    assert sorted(map(tuple, remove_repeated_words(docs).collect()), key=str) == whole
+
+
 @pytest.mark.parametrize("top", [1, 2, 300, 60_000, 2**32])
 def test_simple8b_round_trip(top):
     ids = np.random.default_rng(top).integers(0, top, 9_000)
