@@ -8,15 +8,16 @@ search works in steps that each shuffle a small part of the texts:
 2. Each window is represented by its anchor, the short run of symbols in it with
    the smallest hash. Equal windows have equal anchors. Anchors meet by hash, which
    shows those that more than one document has.
-3. For shared anchors, the stretch of text that holds all their windows goes to
-   the bucket of that anchor. A block sends each stretch once, for its smallest
-   doc_id; the block's other documents with the same stretch repeat it anyway.
-4. Each bucket settles equal stretches at once. Where stretches of one anchor
-   differ, a resolver finds the windows they have in common.
+3. For shared anchors, the stretch of text that holds all their windows is told to the
+   bucket of that anchor by a hash. A block tells each stretch once, for its smallest
+   doc_id; the block's other documents with the same stretch repeat it anyway. Each
+   bucket settles equal stretches at once.
+4. Where stretches of one anchor differ, each is sent once, and a resolver finds the
+   windows they have in common.
 5. The answers return to the blocks, which cover the repeated windows.
 
 An anchor that very many stretches have, such as a common phrase, is split: each of its
-windows goes to a task by a hash of the whole window. Equal windows still meet there, and
+windows goes to a bucket by a hash of the whole window. Equal windows still meet there, and
 no task or resolver gets all surroundings of a phrase.
 
 Buckets hold a bounded amount of text each, so their number grows with the texts. The
@@ -40,7 +41,6 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from dabba.llm.batches import materialise, offsets, text_slices
 from dabba.llm.storage import open_input, open_output
@@ -93,6 +93,17 @@ def run_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
     return total ^ (total >> np.uint64(31))
 
 
+def stretch_hashes(symbols: np.ndarray, first: np.ndarray, windows: np.ndarray, window: int) -> np.ndarray:
+    """A hash of each stretch, from those of its first and last window: all its windows have one anchor, so these two cover it."""
+    if not len(first):
+        return np.zeros(0, dtype=np.uint64)
+    whole = np.concatenate([run_hashes(symbols[a : a + PIECE + window - 1], window) for a in range(0, len(symbols) - window + 1, PIECE)])
+    total = whole[first] * FACTORS[2]
+    total = ((total ^ (total >> np.uint64(31))) + whole[first + windows - 1]) * FACTORS[3]
+    total = ((total ^ (total >> np.uint64(29))) + windows.astype(np.uint64)) * FACTORS[4]
+    return total ^ (total >> np.uint64(32))
+
+
 def anchors(symbols: np.ndarray, starts: np.ndarray, alphabet: Alphabet) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Anchors of all windows: hash, text, first window and number of windows of each anchor."""
     window, length = alphabet.window, alphabet.anchor
@@ -170,6 +181,11 @@ def in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
     return rows.repartition(min(buckets, PARTITIONS), "bucket").sortWithinPartitions("bucket")
 
 
+def by_block(rows: DataFrame, buckets: int) -> DataFrame:
+    """``rows`` dealt by block, so that a task reads the texts of a few blocks however small their rows are."""
+    return rows.repartition(min(-(-buckets // 8), PARTITIONS), "block")
+
+
 def each_bucket(batches) -> Iterator[Iterator[dict]]:
     """The rows of one bucket after another."""
     for _, rows in groupby((r for b in batches for r in b.to_pylist()), itemgetter("bucket")):
@@ -239,33 +255,43 @@ def shared_anchors(blocks: DataFrame, alphabet: Alphabet, buckets: int) -> DataF
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["block", "shared", "crowded"])
 
     return (
-        in_buckets(blocks.mapInArrow(send, "bucket long, block long, hashes binary, crowds binary"), buckets)
+        in_buckets(by_block(blocks, buckets).mapInArrow(send, "bucket long, block long, hashes binary, crowds binary"), buckets)
         .mapInArrow(match, "block long, shared binary, crowded binary")
         .groupBy("block").agg(F.collect_list("shared").alias("shared"), F.collect_list("crowded").alias("crowded"))
     )
 
 
-def _packed(packer: zstandard.ZstdCompressor, values: np.ndarray) -> bytes:
-    """Numbers that mostly rise, as compressed differences."""
-    return packer.compress(np.diff(values, prepend=0).astype(np.int64).tobytes())
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers, or rows of them, that mostly rise, as compressed differences."""
+    return zstandard.ZstdCompressor(level=1).compress(np.diff(values.astype(np.int64), axis=0, prepend=0).tobytes())
+
+
+def _unpacked(data: bytes, width: int = 1) -> np.ndarray:
+    steps = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), dtype=np.int64)
+    return np.cumsum(steps.reshape(-1, width), axis=0) if width > 1 else np.cumsum(steps)
+
+
+def _tables(parts: list[bytes] | None, width: int) -> np.ndarray:
+    return np.concatenate([np.zeros((0, width), dtype=np.int64), *(_unpacked(p, width) for p in parts or [])])
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(zstandard.ZstdDecompressor().decompress(data), dtype=np.int64))
+def _rows(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
+    """Rows of whole numbers and of binary columns; the latter come last and may be null."""
+    columns = [pa.array(c, pa.int64() if isinstance(c[0], int) else pa.binary()) for c in zip(*rows)]
+    return pa.RecordBatch.from_arrays(columns, names)
 
 
-STRETCHES = "bucket long, block long, anchors binary, numbers binary, docs binary, sizes binary, symbols binary"
+TOLD = ["bucket", "block", "anchors", "contents", "numbers", "docs", "windows"]
 
 
-def stretches(blocks: DataFrame, shared: DataFrame, alphabet: Alphabet, buckets: int) -> DataFrame:
-    """Stretches around shared anchors by ``bucket``, and a row per block, without ``symbols``, that tells where they stand.
+def tell_stretches(blocks: DataFrame, shared: DataFrame, alphabet: Alphabet, buckets: int) -> DataFrame:
+    """Hashes of the stretches around shared anchors by ``bucket``, and a row per block, without ``anchors``, that tells where they stand.
 
     That row holds windows repeated within the block (``docs``: first and end),
-    and for each stretch sent its number and first window (``numbers``). It may go to any bucket.
+    and for each stretch told its number and first window (``numbers``). It may go to any bucket.
     """
 
     def run(batches):
-        packer = zstandard.ZstdCompressor(level=1)
         for row, texts, ids in open_blocks(batches):
             known, crowded = (np.frombuffer(b"".join(row[c].as_py()), dtype=np.uint32) for c in ("shared", "crowded"))
             symbols, counts = alphabet.symbols(texts)
@@ -280,47 +306,100 @@ def stretches(blocks: DataFrame, shared: DataFrame, alphabet: Alphabet, buckets:
                 first = first[whole] + np.arange(len(whole)) - np.repeat(np.cumsum(parts) - parts, parts)
                 windows = np.where(split, 1, windows)[whole]
                 hashes, owner, split = hashes[whole], owner[whole], split[whole]
-            data, size = symbols.tobytes(), symbols.dtype.itemsize
-            begin, end = (first * size).tolist(), ((first + windows + alphabet.window - 1) * size).tolist()
-            numbers: dict[bytes, int] = {}
-            sent, owners, places, repeats = [], [], [], []
-            for i, (a, b, d) in enumerate(zip(begin, end, owner.tolist())):
-                stretch = data[a:b]
-                number = numbers.setdefault(stretch, len(numbers))
-                if number == len(sent):
-                    sent.append(i), owners.append(d)
-                if owners[number] < d:
-                    repeats.append(i)
-                else:
-                    places += (number, first[i])
-            repeats = np.array(repeats, dtype=np.int64)
+            contents = stretch_hashes(symbols, first, windows, alphabet.window)
+            hashes = np.where(split, contents, hashes)
+            # Equal stretches get one number, in the order in which they first come; the first has the smallest doc_id.
+            _, told, number = np.unique(contents, return_index=True, return_inverse=True)
+            place = np.argsort(told)
+            number, told = np.argsort(place)[number], told[place]
+            repeat = owner[told[number]] < owner
             block = row["block"].as_py()
-            local = np.column_stack([first[repeats], first[repeats] + windows[repeats]]).astype(np.int64)
+            places = np.column_stack([number, first])[~repeat]
+            repeats = np.column_stack([first, first + windows])[repeat]
             anywhere = int(_bucket(np.array([block], dtype=np.uint64) * FACTORS[0], buckets)[0])
-            out = [(anywhere, block, None, np.array(places, dtype=np.int64).tobytes(), local.tobytes(), None, None)]
+            out = [(anywhere, block, None, None, _packed(places), _packed(repeats), None)]
+            bucket = _bucket(hashes[told], buckets)
+            order = np.argsort(bucket, kind="stable")
+            for b, own in _by_bucket(bucket[order]):
+                chosen = order[own]
+                at = told[chosen]
+                out.append((b, block, hashes[at].astype(np.uint32).tobytes(), contents[at].tobytes(),
+                            _packed(chosen), _packed(owner[at]), _packed(windows[at])))
+            yield _rows(out, TOLD)
+
+    known = by_block(blocks, buckets).join(by_block(shared, buckets), "block")
+    return known.mapInArrow(run, "bucket long, block long, " + ", ".join(f"{c} binary" for c in TOLD[2:]))
+
+
+def settle_equal(told: DataFrame, buckets: int) -> DataFrame:
+    """``block`` with ``places`` and ``repeats`` as told, or with an ``answer`` and ``differing``.
+
+    An answer holds stretches by number, and the first and end of windows that a smaller
+    doc_id has too: here all windows. ``differing`` holds bucket, anchor, number,
+    windows and doc_id of stretches whose anchor has others too.
+    """
+
+    def run(batches):
+        for rows in each_bucket(batches):
+            sent, out = [], []
+            for r in rows:
+                if r["anchors"] is None:
+                    out.append((r["block"], None, None, r["numbers"], r["docs"]))
+                else:
+                    sent.append(r)
             if sent:
-                sent, owners, contents = np.array(sent), np.array(owners, dtype=np.int64), list(numbers)
-                for c in np.flatnonzero(split[sent]).tolist():
-                    hashes[sent[c]] = xxh64_intdigest(contents[c])
-                bucket = _bucket(hashes[sent], buckets)
-                order = np.argsort(bucket, kind="stable")
-                for b, own in _by_bucket(bucket[order]):
-                    chosen = order[own]
-                    out.append((
-                        b, block, hashes[sent[chosen]].tobytes(), _packed(packer, chosen), _packed(packer, owners[chosen]),
-                        _packed(packer, np.array([len(contents[c]) for c in chosen])),
-                        packer.compress(b"".join(contents[c] for c in chosen)),
-                    ))
-            kinds = [pa.int64(), pa.int64()] + [pa.binary()] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*out), kinds)],
-                                             ["bucket", "block", "anchors", "numbers", "docs", "sizes", "symbols"])
-
-    return blocks.join(shared, "block").mapInArrow(run, STRETCHES)
+                key = np.concatenate([np.frombuffer(r["anchors"], dtype=np.uint32) for r in sent]).astype(np.int64)
+                content = np.concatenate([np.frombuffer(r["contents"], dtype=np.uint64) for r in sent])
+                number, doc, windows = (np.concatenate([_unpacked(r[c]) for r in sent]) for c in ("numbers", "docs", "windows"))
+                source = np.repeat(np.arange(len(sent)), [len(r["anchors"]) // 4 for r in sent])
+                order = np.lexsort((doc, content, key))
+                new_key = np.diff(key[order], prepend=-1) != 0
+                new = new_key | np.concatenate([[True], content[order[1:]] != content[order[:-1]]])
+                least = doc[order[new]][np.cumsum(new) - 1]
+                kinds = np.add.reduceat(new.astype(np.int64), np.flatnonzero(new_key))[np.cumsum(new_key) - 1]
+                repeated, several = np.zeros(len(key), dtype=bool), np.zeros(len(key), dtype=bool)
+                repeated[order], several[order] = least < doc[order], kinds > 1
+                several &= ~repeated
+                answer = np.column_stack([number, np.zeros_like(number), windows])
+                differing = np.column_stack([np.full(len(key), sent[0]["bucket"]), key, number, windows, doc])
+                ends = np.searchsorted(source, np.arange(len(sent) + 1))
+                for r, a, b in zip(sent, ends, ends[1:]):
+                    whole, open_ = answer[a:b][repeated[a:b]], differing[a:b][several[a:b]]
+                    if len(whole) or len(open_):
+                        out.append((r["block"], _packed(whole) if len(whole) else None, _packed(open_) if len(open_) else None, None, None))
+            if out:
+                yield _rows(out, ["block", "answer", "differing", "places", "repeats"])
+
+    return in_buckets(told, buckets).mapInArrow(run, "block long, answer binary, differing binary, places binary, repeats binary")
+
+
+STRETCHES = ["bucket", "block", "anchors", "numbers", "docs", "sizes", "symbols"]
+
+
+def differing_stretches(blocks: DataFrame, alphabet: Alphabet) -> DataFrame:
+    """The symbols of stretches that differ from others of their anchor, by ``bucket``."""
+
+    def run(batches):
+        for row, texts, _ in open_blocks(batches):
+            symbols, _ = alphabet.symbols(texts)
+            places = _unpacked(row["places"].as_py(), 2)
+            numbers, at = np.unique(places[:, 0], return_index=True)
+            wanted = _tables(row["differing"].as_py(), 5)
+            wanted = wanted[np.argsort(wanted[:, 0], kind="stable")]
+            first = places[at[np.searchsorted(numbers, wanted[:, 2])], 1]
+            data, size, out = symbols.tobytes(), symbols.dtype.itemsize, []
+            begin, end = first * size, (first + wanted[:, 3] + alphabet.window - 1) * size
+            for b, own in _by_bucket(wanted[:, 0]):
+                _, anchor, number, _, doc = wanted[own].T
+                out.append((b, row["block"].as_py(), anchor.astype(np.uint64).tobytes(), _packed(number), _packed(doc), _packed(end[own] - begin[own]),
+                            zstandard.ZstdCompressor(level=1).compress(b"".join(data[x:y] for x, y in zip(begin[own].tolist(), end[own].tolist())))))
+            yield _rows(out, STRETCHES)
+
+    return blocks.where("size(differing) > 0").mapInArrow(run, "bucket long, block long, " + ", ".join(f"{c} binary" for c in STRETCHES[2:]))
 
 
 def settle(found: DataFrame, alphabet: Alphabet, resolver: Resolver, buckets: int) -> DataFrame:
-    """``block`` with ``places`` and ``repeats`` as found there, or with an ``answer``: for
-    stretches by number, the first and end of windows that a smaller doc_id has too."""
+    """``block`` and ``answer``: for differing stretches by number, the first and end of windows that a smaller doc_id has too."""
 
     def answers_of(rows: list[dict]) -> dict[int, list[int]]:
         blocks, numbers, docs, keys, contents = [], [], [], [], []
@@ -360,21 +439,11 @@ def settle(found: DataFrame, alphabet: Alphabet, resolver: Resolver, buckets: in
         return answers
 
     def run(batches):
-        for bucket in each_bucket(batches):
-            sent, out = [], []
-            for row in bucket:
-                if row["symbols"] is None:
-                    out.append((row["block"], None, row["numbers"], row["docs"]))
-                else:
-                    sent.append(row)
-            if sent:
-                out += [(b, np.array(a, dtype=np.int64).tobytes(), None, None) for b, a in answers_of(sent).items()]
-            if out:
-                kinds = [pa.int64()] + [pa.binary()] * 3
-                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*out), kinds)],
-                                                 ["block", "answer", "places", "repeats"])
+        for rows in each_bucket(batches):
+            if answers := answers_of(list(rows)):
+                yield _rows([(b, _packed(np.array(a).reshape(-1, 3))) for b, a in answers.items()], ["block", "answer"])
 
-    return in_buckets(found, buckets).mapInArrow(run, "block long, answer binary, places binary, repeats binary")
+    return in_buckets(found, buckets).mapInArrow(run, "block long, answer binary")
 
 
 def repeated_passages(docs: DataFrame, alphabet: Alphabet, resolver: Resolver) -> DataFrame:
@@ -383,21 +452,25 @@ def repeated_passages(docs: DataFrame, alphabet: Alphabet, resolver: Resolver) -
     total = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     buckets = max(1, -(-total // BUCKET_BYTES))
     shared = materialise(shared_anchors(blocks, alphabet, buckets), "shared_anchors")
-    settled = materialise(settle(stretches(blocks, shared, alphabet, buckets), alphabet, resolver, buckets), "answers")
-    answers = settled.groupBy("block").agg(
-        F.collect_list("answer").alias("answers"), F.first("places", True).alias("places"), F.first("repeats", True).alias("repeats")
+    equal = materialise(settle_equal(tell_stretches(blocks, shared, alphabet, buckets), buckets), "equal_stretches")
+    known = by_block(blocks, buckets).join(
+        by_block(equal, buckets).groupBy("block").agg(
+            F.collect_list("answer").alias("answers"), F.collect_list("differing").alias("differing"),
+            F.first("places", True).alias("places"), F.first("repeats", True).alias("repeats"),
+        ), "block", "left",
+    )
+    partly = materialise(settle(differing_stretches(known, alphabet), alphabet, resolver, buckets), "answers")
+    return known.drop("differing").join(
+        by_block(partly, buckets).groupBy("block").agg(F.collect_list("answer").alias("partly")), "block", "left"
     )
-    return blocks.join(answers, "block", "left")
 
 
 def covered(row: dict, count: int, window: int) -> np.ndarray:
     """Which of a block's ``count`` symbols lie in a repeated window."""
 
-    def table(data: bytes | None, width: int) -> np.ndarray:
-        return np.frombuffer(data or b"", dtype=np.int64).reshape(-1, width)
-
-    places, spans = table(row["places"].as_py(), 2), [table(row["repeats"].as_py(), 2)]
-    answers = table(b"".join(row["answers"].as_py() or []), 3)
+    places, repeats = ([row[c].as_py()] if row[c].is_valid else [] for c in ("places", "repeats"))
+    places, spans = _tables(places, 2), [_tables(repeats, 2)]
+    answers = _tables([*(row["answers"].as_py() or []), *(row["partly"].as_py() or [])], 3)
     if len(answers):
         places = places[np.argsort(places[:, 0], kind="stable")]
         low, high = (np.searchsorted(places[:, 0], answers[:, 0], side=s) for s in ("left", "right"))
