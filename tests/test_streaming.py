@@ -113,7 +113,10 @@ def test_of_two_copies_the_first_appended_counts(spark, scratch, batches):
     for part in [rows] if batches == 1 else [rows[:1], rows[1:]]:
         spark.createDataFrame(part, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
         jobs.RevenueByCity().run(stream_parquet(spark, f"{scratch}/in", RECORD_SCHEMA), f"{scratch}/state")
+        jobs.run_windowed_counts(stream_parquet(spark, f"{scratch}/in", RECORD_SCHEMA), f"{scratch}/windows")
     assert [tuple(r) for r in jobs.RevenueByCity().result(spark, f"{scratch}/state").collect()] == [("pune", 1, 10.0)]
+    counts = jobs.windowed_order_counts(spark, f"{scratch}/windows").select("city_key", "orders", "gross")
+    assert [tuple(r) for r in counts.collect()] == [("pune", 1, 10.0)]
 
 
 def test_alerts_wait_for_their_deadline(spark, scratch):
