@@ -18,7 +18,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from dabba.llm.batches import materialise
 from dabba.sources.tables import read_table
@@ -77,60 +77,104 @@ def hilbert_index(levels: Sequence[Column], bits: int) -> Column:
     return _let(gray, interleave)
 
 
-def _ordinal(df: DataFrame, name: str) -> Column:
-    """A number that orders a column's values; text counts by its first six bytes."""
-    if isinstance(df.schema[name].dataType, StringType):
-        start = F.substring(F.encode(name, "UTF-8"), 1, 6)
-        return F.conv(F.rpad(F.hex(start), 12, "0"), 16, 10).cast("double")
-    return F.col(name).cast("double")
+def _started(placed: DataFrame, amount: Column) -> DataFrame:
+    """Rows of a range-partitioned table with the ``start`` of their ``part``: the ``amount`` of all parts before it."""
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy("part").agg(F.sum(amount).alias("n"))
+    starts = parts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    return placed.join(F.broadcast(starts), "part")
+
+
+def _text_bounds(rows: DataFrame, name: str, levels: int) -> list[str]:
+    """The values at which a text column's rows, in order of value, pass each of ``levels`` equal shares.
+
+    Whole values are counted, so those that begin alike are still told apart.
+    """
+    counts = materialise(
+        rows.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+        .repartitionByRange("value").withColumn("part", F.spark_partition_id()),
+        "text_levels",
+    )
+    total = counts.agg(F.sum("rows")).first()[0] or 1
+    upto = F.col("start") + F.sum("rows").over(Window.partitionBy("part").orderBy("value"))
+    running = _started(counts, F.col("rows")).withColumn("upto", upto)
+    passes = F.expr(f"upto * {levels} div {total} > (upto - rows) * {levels} div {total}")
+    return [r.value for r in running.where(passes).select("value").collect()]
 
 
-def with_levels(df: DataFrame, dimensions: Sequence[str], bits: int = BITS) -> tuple[DataFrame, list[Column]]:
-    """``df`` with a number per dimension, and the level of each: how many of 2**bits - 1 quantiles lie below it."""
-    numbered = df.withColumns({f"_at_{d}": _ordinal(df, d) for d in dimensions})
-    shares = [k / (1 << bits) for k in range(1, 1 << bits)]
-    cuts = numbered.agg(*(F.percentile_approx(f"_at_{d}", shares, 10_000).alias(d) for d in dimensions)).first()
+def with_levels(rows: DataFrame, dimensions: Sequence[str], bits: int = BITS) -> list[Column]:
+    """The level of each dimension: how many of its 2**bits - 1 quantiles lie below a row's value.
+
+    Numbers, dates and times have approximate quantiles, text has exact ones. Other types
+    are ordered as the text they cast to.
+    """
+    levels = 1 << bits
+    measured = [d for d in dimensions if isinstance(rows.schema[d].dataType, (NumericType, DateType, TimestampType, TimestampNTZType))]
+    shares = [k / levels for k in range(1, levels)]
+    number = {d: F.col(d).cast("timestamp").cast("double") if not isinstance(rows.schema[d].dataType, NumericType)
+              else F.col(d).cast("double") for d in measured}
+    cuts = rows.agg(F.lit(0), *(F.percentile_approx(number[d], shares, 10_000).alias(d) for d in measured)).first()
 
     def level(d: str) -> Column:
-        bounds = F.array(*map(F.lit, sorted(set(cuts[d] or [])))).cast("array<double>")
-        return F.when(F.col(f"_at_{d}").isNull(), 0).otherwise(F.size(F.filter(bounds, lambda c: c < F.col(f"_at_{d}"))))
+        if d in number:
+            value, bounds, kind = number[d], cuts[d] or [], "array<double>"
+        else:
+            value, kind = F.col(d).cast("string"), "array<string>"
+            bounds = _text_bounds(rows.select(value.alias(d)), d, levels)
+        cut_points = F.array(*map(F.lit, sorted(set(bounds)))).cast(kind)
+        return F.when(value.isNull(), 0).otherwise(F.size(F.filter(cut_points, lambda c: c < value)))
 
-    return numbered, [level(d) for d in dimensions]
+    return [level(d) for d in dimensions]
 
 
-def assign_shards(docs: DataFrame, dimensions: Sequence[str], shards: int = SHARDS, bits: int = BITS) -> DataFrame:
-    """``doc_id``, ``size``, ``text_crc32``, Hilbert index, ``shard`` and ``slot`` of every document.
+def _in_order(docs: DataFrame, dimensions: Sequence[str], shards: int, bits: int, carried: Sequence[Column] = ()) -> DataFrame:
+    """Documents with ``shard`` and ``slot``, and the ``carried`` columns.
 
-    The order is a range-partitioned sort of a few numbers per document. A row's
-    rank is its place in its partition plus the rows of the partitions before.
+    The order is a range-partitioned sort. A row's rank is its place in its
+    partition plus the rows of the partitions before.
     """
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    names = [f"dimension_{i}" for i in range(len(dimensions))]  # a dimension may be called as one of the result's columns
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"), *dimensions,
+        F.crc32(text).alias("text_crc32"), *(F.col(f"`{d}`").alias(n) for d, n in zip(dimensions, names)), *carried,
     )
-    numbered, levels = with_levels(rows, dimensions, bits)
     order = ["curve", "doc_id", "text_crc32"]
+    kept = [c for c in rows.columns if c not in names]
     placed = materialise(
-        numbered.select("doc_id", "size", "text_crc32", hilbert_index(levels, bits).alias("curve"))
+        rows.select(*kept, hilbert_index(with_levels(rows.select(*names), names, bits), bits).alias("curve"))
         .repartitionByRange(*order).sortWithinPartitions(*order)
         .withColumn("at", F.monotonically_increasing_id()),
         "hilbert_order",
     ).withColumns({"part": F.expr("shiftright(at, 33)"), "place": F.expr("at & 8589934591L")})
-    parts = placed.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = parts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
     total = placed.count()
     # Shard s begins at rank ceil(s * total / shards).
     return (
-        placed.join(F.broadcast(starts), "part")
+        _started(placed, F.lit(1))
         .withColumn("rank", F.col("start") + F.col("place"))
         .withColumn("shard", F.expr(f"int(rank * {shards} div {max(1, total)})"))
         .withColumn("slot", F.expr(f"rank - (shard * {total}L + {shards - 1}) div {shards}"))
-        .select("doc_id", "size", "text_crc32", "curve", "shard", "slot")
+        .select(*kept, "curve", "shard", "slot")
     )
 
 
+def assign_shards(docs: DataFrame, dimensions: Sequence[str], shards: int = SHARDS, bits: int = BITS) -> DataFrame:
+    """``doc_id``, ``size``, ``text_crc32``, Hilbert index, ``shard`` and ``slot`` of every document."""
+    return _in_order(docs, dimensions, shards, bits)
+
+
+def write_shards(docs: DataFrame, dimensions: Sequence[str], path: str, shards: int = SHARDS, bits: int = BITS) -> None:
+    """Write whole documents to ``path``, one folder ``shard=N`` each, in the order of the curve.
+
+    The lowest and highest values that Parquet keeps for each file then let a reader
+    skip most files for a filter on any dimension. A column of ``docs`` that is
+    named ``shard`` gives way to the shard's number.
+    """
+    placed = _in_order(docs, dimensions, shards, bits, [F.struct("*").alias("document")])
+    columns = [F.col("document")[c].alias(c) for c in docs.columns if c.lower() != "shard"]
+    placed.sortWithinPartitions("shard", "slot").select(*columns, "shard").write.partitionBy("shard").parquet(path)
+
+
 def shard_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's shard, ordered by source, language and length."""
     assigned = assign_shards(read_table(spark, base_dir, "documents"), ["source", "lang", "n_chars"])

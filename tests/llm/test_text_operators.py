@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
+from datetime import date, timedelta
 from itertools import takewhile
 
 import numpy as np
@@ -15,7 +16,7 @@ import corpus_pipeline
 from dabba.llm import passages, simple8b
 from dabba.llm.components import component_roots
 from dabba.llm.decontamination import drop_leaks, find_leaks
-from dabba.llm.hilbert_shards import assign_shards, hilbert_index
+from dabba.llm.hilbert_shards import assign_shards, hilbert_index, write_shards
 from dabba.llm.merge_dropout import STEPS, DropoutEncoder, default_model, encode_documents
 from dabba.llm.passages import repeated_passages
 from dabba.llm.quality_rules import QualityModel, keep_good, quality_report, rule_statistics
@@ -242,6 +243,23 @@ def test_shards_have_equal_rows(docs, no_docs):
     assert assign_shards(no_docs, ["print"]).count() == 0
 
 
+def test_filter_on_any_dimension_reads_few_shards(spark, scratch):
+    # Made up: sources with a long common beginning, days, and columns named like those of the result.
+    rows = [(i, f"text {i}", f"https://example.org/{i * 7 % 8}", date(2026, 1, 1) + timedelta(i * 11 % 64), i % 3, "old") for i in range(4096)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, day date, size int, shard string")
+    write_shards(docs, ["source", "day"], f"{scratch}/shards", shards=64)
+    written = spark.read.parquet(f"{scratch}/shards")
+    assert sorted((r.doc_id, r.text, r.source, r.day, r.size) for r in written.collect()) == [r[:5] for r in rows]
+    ranges = written.groupBy("shard").agg(*(f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in ("source", "day"))).collect()
+    assert len(ranges) == 64
+    for column in ("source", "day"):
+        values = {r[2 if column == "source" else 3] for r in rows}
+        read = [sum(s[f"min_{column}"] <= v <= s[f"max_{column}"] for s in ranges) for v in values]
+        assert max(read) <= 16
+    for dimensions in (["size", "doc_id"], ["shard", "day"]):
+        assert assign_shards(docs, dimensions, shards=5).count() == len(rows)
+
+
 def test_secrets_are_found_and_redacted(spark, no_docs):
     # Credentials made up for the test.
     keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(60)]
