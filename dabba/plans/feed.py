@@ -11,7 +11,8 @@ from dabba.operators.dedupe import first_per_key
 from dabba.schema import EVENT_TYPES, ORDER_FEED_COLUMNS, STEP_TIME_COLUMNS
 from dabba.session import job_dir, run_dir, use_utc
 from dabba.sources.tables import read_table
-from dabba.streaming.state import latest_snapshot, snapshot_path
+from dabba.streaming.runner import write_batch
+from dabba.streaming.state import compact_grown, merged_log, next_batch
 
 STEP_TIMES = tuple(STEP_TIME_COLUMNS[t] for t in EVENT_TYPES)
 
@@ -47,23 +48,29 @@ def merge_orders(table: DataFrame | None, feed: DataFrame) -> DataFrame:
     return current_orders(rows)
 
 
-def _merge_feed(feed: DataFrame, root: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
+def merge_feed(feed: DataFrame, root: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
     """Merge feed rows into the table below ``root`` and return it. Rows without
-    an order id go to a quarantine. Every run writes a new version of the table,
-    so readers of the last one are not disturbed."""
-    spark = feed.sparkSession
-    last = latest_snapshot(spark, f"{root}/current")
-    version = last[1] + 1 if last else 0
+    an order id go to a quarantine.
+
+    A run adds its merged rows to the table's log. The whole table is written
+    anew only once those added have become as large as the rest, so a small feed
+    leaves a large table's files alone. Readers of older files are not disturbed."""
+    spark, log = feed.sparkSession, f"{root}/current"
+    batch = next_batch(spark, log)
     unnamed = feed.where(F.col("order_id").isNull()).withColumn("error", F.lit("no_order_id"))
-    unnamed.write.mode("overwrite").parquet(f"{root}/quarantine/version={version}")
-    path = snapshot_path(f"{root}/current", version)
-    merge(spark.read.parquet(last[0]) if last else None, feed).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*ORDER_FEED_COLUMNS)
+    unnamed.write.mode("overwrite").parquet(f"{root}/quarantine/version={batch}")
+    write_batch(merge(None, feed), log, batch)
+
+    def table() -> DataFrame:
+        return merged_log(spark, log, lambda rows: merge(None, rows)).select(*ORDER_FEED_COLUMNS)
+
+    compact_grown(spark, log, table)
+    return table()
 
 
 def upsert_order_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the order feed into the current-orders table and return the table."""
-    return _merge_feed(_feed(spark, base_dir), job_dir(spark, "upsert_order_feed"), merge_orders)
+    return merge_feed(_feed(spark, base_dir), job_dir(spark, "upsert_order_feed"), merge_orders)
 
 
 #: What a version says of its order.
@@ -97,7 +104,7 @@ def order_feed_history(spark: SparkSession, base_dir: str) -> DataFrame:
     The table kept holds all versions, also those that changed nothing: a late
     version between two equal ones makes the second count.
     """
-    return order_history(_merge_feed(_feed(spark, base_dir), job_dir(spark, "order_feed_history"), merge_versions))
+    return order_history(merge_feed(_feed(spark, base_dir), job_dir(spark, "order_feed_history"), merge_versions))
 
 
 def feed_errors():

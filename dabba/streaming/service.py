@@ -16,7 +16,7 @@ from dabba.schema import EVENT_TOPICS, ORDER_FEED_SCHEMA, RECORD_SCHEMA
 from dabba.session import job_dir, use_utc
 from dabba.sources.tables import KAFKA_TOPICS, make_folder, path_exists, read_table, stream_parquet, stream_table
 from dabba.sources.topics import delivery_report, kafka_from_environment, subscribe_kafka
-from dabba.streaming.jobs import compact_landed, landed_table, start_landing
+from dabba.streaming.jobs import grown_table, start_landing
 from dabba.streaming.publish import publish_stream
 from dabba.streaming.runner import finish, runs_on
 
@@ -64,8 +64,7 @@ class EventFlow:
 
     def events(self) -> DataFrame:
         """The landed events, one row per event id."""
-        compact_landed(self.spark, f"{self.root}/log")
-        return landed_table(self.spark, f"{self.root}/log")
+        return grown_table(self.spark, f"{self.root}/log")
 
 
 def account(feed: DataFrame, landed: DataFrame | None) -> DataFrame:

@@ -4,12 +4,15 @@ and a newer version replaces the row."""
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from dabba.plans.consumer import STORED_COLUMNS, land_events, merge_events
-from dabba.plans.feed import current_orders, merge_orders
-from dabba.schema import ORDER_FEED_COLUMNS
+from dabba.plans.feed import current_orders, merge_feed, merge_orders
+from dabba.schema import ORDER_FEED_COLUMNS, RECORD_SCHEMA
+from dabba.sources.tables import stream_parquet
+from dabba.streaming import jobs
 from tests.oracle import assert_same_rows, spark_rows
 
 
@@ -39,3 +42,35 @@ def test_order_merge_is_idempotent_and_takes_newer_versions(spark, sf001):
     row = merged.where(F.col("order_id") == one["order_id"]).collect()
     assert len(row) == 1 and row[0]["price"] == 1.0
     assert merged.count() == table.count()
+
+
+def _files(folder: str) -> dict[str, int]:
+    return {str(p): p.stat().st_mtime_ns for p in Path(folder).rglob("*.parquet")}
+
+
+def test_small_runs_leave_the_files_of_a_large_table_alone(spark, sf001, scratch):
+    feed = spark.read.parquet(f"{sf001}/placed_orders.parquet")
+    merge_feed(feed, scratch, merge_orders)
+    first = _files(f"{scratch}/current")
+    few = feed.where("order_id IS NOT NULL").orderBy("order_id", "updated_at").limit(20).withColumns(
+        {"updated_at": F.lit(dt.datetime(2030, 1, 1)), "price": F.lit(1.0)})
+    table = merge_feed(few, scratch, merge_orders)
+    after = _files(scratch + "/current")
+    assert first.items() <= after.items() and not _files(f"{scratch}/current_snapshots")
+    assert sum(Path(p).stat().st_size for p in after.keys() - first.keys()) < 0.1 * sum(Path(p).stat().st_size for p in first)
+    assert_same_rows(spark_rows(table.select("order_id", "price")), spark_rows(current_orders(feed.unionByName(few)).select("order_id", "price")))
+    # A feed as large as the table has it written anew, and the rows stay the same.
+    again = merge_feed(feed, scratch, merge_orders)
+    assert _files(f"{scratch}/current_snapshots")
+    assert_same_rows(spark_rows(again.select("order_id", "price")), spark_rows(table.select("order_id", "price")))
+
+
+def test_landing_few_records_writes_little(spark, sf001, scratch):
+    records = spark.read.parquet(f"{sf001}/topic_records.parquet")
+    few = records.where("topic = 'orders' AND value IS NOT NULL").orderBy("offset").limit(20)
+    for part in (records, few.withColumn("offset", F.col("offset") + 10**9)):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        jobs.land_stream(stream_parquet(spark, f"{scratch}/in", RECORD_SCHEMA), f"{scratch}/log", f"{scratch}/bad", f"{scratch}/checkpoint")
+        table = jobs.grown_table(spark, f"{scratch}/log")
+    assert not _files(f"{scratch}/log_snapshots") and len({Path(p).parent for p in _files(f"{scratch}/log")}) == 2
+    assert_same_rows(spark_rows(table.select("event_id")), spark_rows(land_events(records)[0].select("event_id")))

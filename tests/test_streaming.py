@@ -101,6 +101,12 @@ def test_order_state_restarts_equal_batch(spark, sf0001, scratch, job):
     _same(got, want, got.columns)
 
 
+def _payment(event_id: str, order_id: str, at: str, amount: float, appended: str, offset: int):
+    """A record of an order paid at ``at``, made up for the tests."""
+    value = {"event_id": event_id, "event_type": "payment_done", "timestamp": f"2026-09-01T{at}Z", "order_id": order_id, "amount": amount}
+    return (b"k", json.dumps(value).encode(), "payments", 0, offset, datetime.fromisoformat(f"2026-09-01T{appended}+00:00"), 0)
+
+
 def _placement(event_id: str, order_id: str, at: str, price: float, appended: str, offset: int):
     """A record of an order placed at ``at``, made up for the tests."""
     value = {"event_id": event_id, "event_type": "order_placed", "timestamp": f"2026-09-01T{at}Z", "order_id": order_id, "city": "Pune", "price": price}
@@ -110,10 +116,14 @@ def _placement(event_id: str, order_id: str, at: str, price: float, appended: st
 @pytest.mark.parametrize("batches", [1, 2])
 def test_of_two_copies_the_first_appended_counts(spark, scratch, batches):
     rows = [_placement("e", "o", "10:00:00", 99.0, "10:05:00", 2), _placement("e", "o", "10:00:00", 10.0, "10:01:00", 1)]
-    for part in [rows] if batches == 1 else [rows[:1], rows[1:]]:
+    # The copy of the payment that counts lies within the hour, the later one does not.
+    paid = [_payment("p", "o", "12:00:00", 99.0, "12:05:00", 2), _payment("p", "o", "10:02:00", 10.0, "10:03:00", 1)]
+    for part in [rows + paid] if batches == 1 else [[rows[0], paid[0]], [rows[1], paid[1]]]:
         spark.createDataFrame(part, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
         jobs.RevenueByCity().run(stream_parquet(spark, f"{scratch}/in", RECORD_SCHEMA), f"{scratch}/state")
         jobs.run_windowed_counts(stream_parquet(spark, f"{scratch}/in", RECORD_SCHEMA), f"{scratch}/windows")
+        jobs.PaidOrders().run(stream_parquet(spark, f"{scratch}/in", RECORD_SCHEMA), f"{scratch}/pairs")
+    assert [(r.price, r.amount) for r in jobs.PaidOrders().result(spark, f"{scratch}/pairs").collect()] == [(10.0, 10.0)]
     assert [tuple(r) for r in jobs.RevenueByCity().result(spark, f"{scratch}/state").collect()] == [("pune", 1, 10.0)]
     counts = jobs.windowed_order_counts(spark, f"{scratch}/windows").select("city_key", "orders", "gross")
     assert [tuple(r) for r in counts.collect()] == [("pune", 1, 10.0)]
@@ -221,7 +231,7 @@ def test_join_restarts_equal_batch(spark, sf0001, scratch):
     inbox, root = f"{scratch}/inbox", f"{scratch}/join"
     for upto in (1, 2, 3, 3):
         _feed_in(spark, scratch, inbox, parts, upto)
-        jobs.run_join(stream_parquet(spark, inbox, RECORD_SCHEMA, max_files_per_trigger=1), root)
-    got = spark.read.parquet(f"{root}/pairs")
+        jobs.PaidOrders().run(stream_parquet(spark, inbox, RECORD_SCHEMA, max_files_per_trigger=1), root)
+    got = jobs.PaidOrders().result(spark, root)
     want = jobs.join_orders_payments(jobs.decoded_events(recs, ["orders"]), jobs.decoded_events(recs, ["payments"]))
     _same(got, want, want.columns)
