@@ -14,6 +14,9 @@ leaves a half as it was. So no key gathers the words that merely share a bigram.
 ``LONG`` letters or more meet by their halves alone. Every candidate is then verified.
 
 Null and empty texts have no words, and repeated rows count each time.
+
+Tables of words take little room in files but many times that in memory, so all joins
+are merge joins: a table judged by its files would be broadcast and fill the driver.
 """
 
 from __future__ import annotations
@@ -203,7 +206,7 @@ def near_words(words: DataFrame) -> DataFrame:
     pivot = _meeting_points(words, uses, pivots=True).toDF("key", "p", "n_p", "last_p")
     other = _meeting_points(words, uses, pivots=False).toDF("key", "q", "n_q", "last_q")
     near = (F.col("last_p") <= F.col("last_q")) & (F.abs(F.length("p") - F.length("q")) <= 1) & (F.levenshtein("p", "q", 1) == 1)
-    pairs = pivot.join(other, "key").where(near)
+    pairs = pivot.hint("merge").join(other, "key").where(near)
     ahead = F.col("p") < F.col("q")
     return pairs.select(
         F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b"),
@@ -217,7 +220,7 @@ def _last_forms(forms: DataFrame) -> DataFrame:
     while True:
         roots = materialise(roots, "roots")
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        joined = roots.join(further, "root", "left")
+        joined = roots.join(further.hint("merge"), "root", "left")
         if joined.where(F.col("next").isNotNull()).isEmpty():
             return roots
         roots = joined.select("word", F.coalesce("next", "root").alias("root"))
@@ -239,7 +242,7 @@ def group_variants(words: DataFrame, ratio: int = RATIO) -> DataFrame:
         "word", "n_near", F.when(common, F.col("best.other")).alias("form"), F.when(common, -F.col("best.less")).alias("form_n")
     ), "forms")
     roots = _last_forms(forms.where(F.col("form").isNotNull()))
-    return words.join(forms, "word", "left").join(roots, "word", "left").select(
+    return words.join(forms.hint("merge"), "word", "left").join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), "form_n"
     )
 

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from dabba.llm import spelling_variants as module
 from dabba.llm.spelling_variants import count_words, group_variants, spelling_variants
 
 
@@ -62,3 +63,20 @@ def test_words_of_odd_texts(spark):
     assert {r.word: r.n for r in count_words(docs).collect()} == counts
     assert found(spelling_variants(docs).collect())["color"] == ("colour", "colour", 3, 1, 6)
     assert spelling_variants(docs.limit(0)).count() == 0
+
+
+def test_no_table_of_words_is_broadcast(spark, monkeypatch):
+    """However small its files are."""
+    plans, write = [], module.materialise
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(module, "materialise", noted)
+    chain = [("colours", 100), ("colour", 40), ("color", 20), ("colr", 9), ("coler", 4)]
+    result = group_variants(spark.createDataFrame(chain, "word string, n long"))
+    plans.append(result._jdf.queryExecution().executedPlan().toString())
+    assert {r.word: r.root for r in result.collect()} == {w: "colours" for w, _ in chain}
+    assert sum("SortMergeJoin" in p for p in plans) >= 3
+    assert not any("Broadcast" in p for p in plans)
