@@ -132,6 +132,35 @@ def test_delivery_model_beats_city_median(spark, sf001):
     assert mae <= 0.95 * base
 
 
+def test_models_build_orders_from_events_once(spark, sf0001, monkeypatch):
+    """Training and scoring read finished order features, not the events again."""
+    inputs, fit = [], models.Pipeline.fit
+
+    def noted(self, rows, params=None):
+        inputs.append(rows)
+        return fit(self, rows, params)
+
+    monkeypatch.setattr(models.Pipeline, "fit", noted)
+    for job in (models.rating_model, models.delivery_time_model):
+        inputs.append(job(spark, sf0001))
+    assert len(inputs) == 4
+    assert not any("event_log" in file for rows in inputs for file in rows.inputFiles())
+
+
+def test_order_features_match_the_order_summary(spark, odd_dir, sf0001):
+    from dabba.plans.quality import order_summary
+
+    for folder in (sf0001, odd_dir):
+        found = models._order_features(spark, folder)
+        s = order_summary(spark, folder).select(
+            "order_id", F.col("item_count").cast("double").alias("items"), F.coalesce("price", F.lit(0.0)).alias("price"),
+            "delivery_minutes", "rating", "placed_at", "delivered_at",
+        )
+        found = found.select(s.columns)
+        assert found.count() == s.count() > 0
+        assert found.exceptAll(s).isEmpty()
+
+
 def test_models_after_observed_metrics(spark, sf0001, scratch):
     """Models still score in a session that has used observed metrics."""
     from dabba.sources.topics import write_records
