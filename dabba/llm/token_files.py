@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import uuid
 import zlib
 from array import array
@@ -38,9 +39,9 @@ READ_IDS = 1 << 20
 
 #: Letters up to here are letters to every Unicode version.
 LAST_LATIN = "\u024f"
-MARKS = ".,;:!?"
-INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
-LINE_BREAK = re.compile(r"(?<=\S)\n(?=[A-Za-zÀ-ÖØ-öø-ÿ])")
+#: Patterns begin with the character they look for, which is quick to find.
+INNER_SPACE = re.compile(r" (?<=\S )(?=\S)")
+LINE_BREAK = re.compile(r"\n(?<=\S\n)(?=[A-Za-zÀ-ÖØ-öø-ÿ])")
 
 
 def _byte_symbols() -> dict[int, str]:
@@ -56,10 +57,12 @@ class KnownParts(dict):
     ``before`` is what stands before each part: a space or nothing. Most parts
     are letters, perhaps with punctuation marks or a line break behind. The
     split pattern of the vocabulary cuts there, so they go straight to the model.
+    Parts in ``older`` are taken over when they are asked for again.
     """
 
-    def __init__(self, tokenizer, before: str):
+    def __init__(self, tokenizer, before: str, older: dict[str, bytes | None] | None = None):
         super().__init__()
+        self.older = older or {}
         self.tokenizer, self.model, self.before = tokenizer, tokenizer.model, before
         self.symbols = _byte_symbols()
         self.space = self.symbols[32] if before else ""
@@ -71,7 +74,10 @@ class KnownParts(dict):
         return array("I", [t.id for t in self.model.tokenize(space + symbols)]).tobytes()
 
     def __missing__(self, part: str) -> bytes | None:
-        word = part.rstrip(MARKS)
+        if part in self.older:
+            self[part] = ids = self.older.pop(part)
+            return ids
+        word = part.rstrip(string.punctuation)
         if word.isalpha() and (word.isascii() or max(word) <= LAST_LATIN):
             behind = part[len(word) :]
             if behind not in self.marks:
@@ -91,7 +97,7 @@ class BatchTokenizer:
     No token spans a single space between two other characters and the character
     before it, and none a single line break and the letter behind it, so a
     text's ids are those of its parts cut there. Ids of up to ``most_parts``
-    parts are kept between batches.
+    parts are kept between batches; those not used for longest go first.
     """
 
     def __init__(self, path: str, most_parts: int = 800_000):
@@ -116,11 +122,15 @@ class BatchTokenizer:
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _renewed(self, known: KnownParts) -> KnownParts:
+        """``known``, or once it is half full an empty one that takes over what is used again."""
+        if len(known) <= self.most_parts // 2:
+            return known
+        return KnownParts(self.tokenizer, known.before, dict(known))
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the number of ids of each."""
-        for known in (self.bare, self.spaced):
-            if len(known) > self.most_parts:
-                known.clear()
+        self.bare, self.spaced = self._renewed(self.bare), self._renewed(self.spaced)
         ids = [self._text(t) for t in texts]
         return np.frombuffer(b"".join(ids), dtype=np.uint32), np.array([len(x) // 4 for x in ids], dtype=np.int64)
 

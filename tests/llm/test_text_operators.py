@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import zlib
 from datetime import date, timedelta
 from itertools import takewhile
@@ -24,7 +25,7 @@ from dabba.llm.secret_scan import SecretModel, known_values, learn_from_texts, l
 from dabba.llm.simhash import keep_one, near_duplicates, simhash
 from dabba.llm.suffix_arrays import BYTES, common_strings, remove_repeated_strings
 from dabba.llm.suffix_automata import WORDS, matched_windows, remove_repeated_words
-from dabba.llm.token_files import batch_tokenizer, read_token_files, write_token_files
+from dabba.llm.token_files import BatchTokenizer, KnownParts, batch_tokenizer, read_token_files, write_token_files
 from dabba.llm.warc_bundles import fetch_pages, read_bundles, write_bundles
 from dabba.session import run_dir
 
@@ -141,6 +142,29 @@ def test_token_files_hold_the_tokenizers_ids_in_order(spark, docs, no_docs):
     assert read_token_files(write_token_files(no_docs, path, run_dir(spark, "tokens"))).count() == 0
 
 
+def test_words_in_use_are_tokenised_once(monkeypatch):
+    """Also when there are more words than are kept, and with any punctuation behind them."""
+    tokenizer = BatchTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), most_parts=40)
+    asked, one_split = [], KnownParts._one_split
+    monkeypatch.setattr(KnownParts, "_one_split", lambda self, text, space="": asked.append(text) or one_split(self, text, space))
+    for i in range(30):
+        tokenizer.encode([f"so often$$$ {' '.join('abcdefghij'[i % 10] * n for n in range(i + 1, i + 9))}"])
+    assert asked.count("often") == 1
+    assert len(tokenizer.spaced) + len(tokenizer.spaced.older) <= 60
+
+
+def test_parts_of_texts_have_the_ids_of_the_whole():
+    tokenizer = BatchTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), most_parts=500)
+    pieces = ["word", "don't", "It's", "s", "é", "Straße", "ǆ", "中", "7", "'", "''", "$$$", "_", "<|endoftext|>", "-", ".", "\\", " ", " ", " ", "  ", "\n", "\n\n", "\t", "\r", "\xa0", "\u0301"]
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(4_000)]
+    for k in range(0, len(texts), 100):
+        ids, counts = tokenizer.encode(texts[k : k + 100])
+        whole = [e.ids for e in tokenizer.tokenizer.encode_batch(texts[k : k + 100], add_special_tokens=False)]
+        assert counts.tolist() == [*map(len, whole)]
+        assert ids.tolist() == [i for w in whole for i in w]
+
+
 def test_quality_rules(docs, no_docs, odd_dir, spark):
     stats = {r.doc_id: r for r in rule_statistics(docs.where("doc_id > 3")).collect()}
     assert (stats[7].n_words, stats[7].n_repeat_words, stats[7].word_chars) == (160, 160, 560)
